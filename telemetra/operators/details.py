@@ -63,29 +63,30 @@ def motors(frames: DataFrame) -> DataFrame:
     return frames.where(F.col("car_status") == RUNNING).select(*MOTOR_COLUMNS)
 
 
-def _electric(frames: DataFrame) -> DataFrame:
+def _electric(frames: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return frames.select(
         "vin",
         "timestamp",
         "voltage",
         "electric_current",
         F.col("insulation_resistance").cast("long").alias("insulation_resistance"),
+        *(extra or []),
     )
 
 
-def charging(frames: DataFrame) -> DataFrame:
+def charging(frames: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Charging frames (status 1, 2 or 4); insulation widened to 64 bits."""
-    return _electric(frames.where(F.col("charge_status").isin(*CHARGING_CODES)))
+    return _electric(frames.where(F.col("charge_status").isin(*CHARGING_CODES)), extra)
 
 
-def discharging(frames: DataFrame) -> DataFrame:
+def discharging(frames: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Frames driving on electric power and not charging."""
     cond = (
         (F.col("car_status") == RUNNING)
         & (F.col("execution_mode") != FUEL_MODE)
         & (F.col("charge_status") == NOT_CHARGING)
     )
-    return _electric(frames.where(cond))
+    return _electric(frames.where(cond), extra)
 
 
 def cell_voltages(frames: DataFrame, at_pile: bool = False) -> DataFrame:

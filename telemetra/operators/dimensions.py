@@ -10,7 +10,7 @@ no ordering window, no driver-side replay.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.operators.scan import PREV_NONNULL, Scan, ordered_scan
@@ -82,16 +82,17 @@ def change_images(changes: DataFrame, table: str) -> DataFrame:
     )
 
 
-def _state_aggregates(attrs: list[str]) -> list[Column]:
+def _state_aggregates(attrs: list[str]) -> list[tuple[str, Column]]:
+    """(name, aggregate) pairs that fold a key's envelopes into its state."""
     is_del = F.col("op") == "d"
     aggs = [
-        F.max("seq").alias("_last_seq"),
-        F.max(F.when(is_del, F.col("seq"))).alias("_last_del"),
+        ("_last_seq", F.max("seq")),
+        ("_last_del", F.max(F.when(is_del, F.col("seq")))),
     ]
     for a in attrs:
         writes = ~is_del & F.col(a).isNotNull()
-        aggs.append(F.max_by(F.col(a), F.when(writes, F.col("seq"))).alias(a))
-        aggs.append(F.max(F.when(writes, F.col("seq"))).alias(f"_seq_{a}"))
+        aggs.append((a, F.max_by(F.col(a), F.when(writes, F.col("seq")))))
+        aggs.append((f"_seq_{a}", F.max(F.when(writes, F.col("seq")))))
     return aggs
 
 
@@ -107,7 +108,7 @@ def _present_state(key: str, attrs: list[str]) -> tuple[Column, list[Column]]:
 
 def sync_dimension(images: DataFrame, key: str, attrs: list[str]) -> DataFrame:
     """Current table: one row per live key with its latest non-null values."""
-    g = images.groupBy(key).agg(*_state_aggregates(attrs))
+    g = images.groupBy(key).agg(*[agg.alias(n) for n, agg in _state_aggregates(attrs)])
     present, cols = _present_state(key, attrs)
     return g.where(present).select(*cols)
 
@@ -134,18 +135,13 @@ def register_history(changes: DataFrame) -> DataFrame:
     fold of the envelopes captured by then.
     """
     images = change_images(changes, "car_info")
-    from pyspark.sql import Window
-
     w = (
         Window.partitionBy("id")
         .orderBy("src_ts")
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = [agg.over(w) for agg in _state_aggregates(DIM5)]
-    names = ["_last_seq", "_last_del"]
-    for a in DIM5:
-        names += [a, f"_seq_{a}"]
-    h = images.select("id", "src_ts", *[c.alias(n) for c, n in zip(running, names)])
+    running = [agg.over(w).alias(n) for n, agg in _state_aggregates(DIM5)]
+    h = images.select("id", "src_ts", *running)
     h = h.dropDuplicates(["id", "src_ts"])
     present, cols = _present_state("id", DIM5)
     return h.select(*cols, F.col("src_ts").alias("valid_from"), present.alias("present"))
@@ -181,11 +177,13 @@ def enrich_as_of(summary: DataFrame, history: DataFrame, attrs: list[str], at: s
         F.col("id").alias("_k"), F.col("valid_from").alias("_hit"), *attrs
     )
     lookup = found.join(state, on=["_k", "_hit"], how="inner").select(
-        F.col("_k").alias("vin"), F.timestamp_millis(F.col("_at")).alias("_at_ts"), *attrs
+        F.col("_k").alias("_lk_vin"),
+        F.timestamp_millis(F.col("_at")).alias("_lk_at"),
+        *[F.col(a).alias(f"_lk_{a}") for a in attrs],
     )
-    cond = (summary["vin"] == lookup["vin"]) & (summary[at] == lookup["_at_ts"])
+    cond = (F.col("vin") == F.col("_lk_vin")) & (F.col(at) == F.col("_lk_at"))
     return summary.join(lookup, on=cond, how="left").select(
-        summary["*"], *[lookup[a] for a in attrs]
+        *summary.columns, *[F.col(f"_lk_{a}").alias(a) for a in attrs]
     )
 
 
@@ -207,7 +205,7 @@ def compact_changelog(changes: DataFrame) -> DataFrame:
         F.get_json_object("before", "$.id")
     )
     keyed = env.select(key.alias("id"), "seq", "after").where(F.col("id").isNotNull())
-    newest = keyed.groupBy("id").agg(F.max_by(F.col("after"), F.col("seq")).alias("value"), F.max("seq").alias("_s"))
+    newest = keyed.groupBy("id").agg(F.max_by(F.col("after"), F.col("seq")).alias("value"))
     # max_by returns the winner's value, null when the winner is a delete.
     return newest.where(F.col("value").isNotNull()).select("id", "value")
 

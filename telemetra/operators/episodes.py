@@ -35,18 +35,29 @@ def _nonnull(df: DataFrame, *cols: str) -> DataFrame:
     return df.where(cond)
 
 
-def alert_onsets(frames: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def _seq(seq: list[str] | None) -> tuple[str, list[str]]:
+    """Slicing column and order prefix: event time by default, or an explicit
+    sequence (such as arrival) followed by event time."""
+    if seq:
+        return seq[0], [*seq, "timestamp"]
+    return "timestamp", ["timestamp"]
+
+
+def alert_onsets(
+    frames: DataFrame, keep: list[str] | None = None, seq: list[str] | None = None
+) -> DataFrame:
     """``alert_ct`` = 1 on a vehicle's first alert frame and whenever the alarm
     sign differs from its previous alert frame's; frames without an alert are
     never seen, so a sign repeated after a quiet spell is not new."""
-    cols = ["vin", "timestamp", "alarm_level", "alarm_sign", *(keep or [])]
+    cols = ["vin", "timestamp", "alarm_level", "alarm_sign", *(keep or []), *(seq or [])]
     f = _nonnull(frames.where(F.col("alarm_level") > 0), "vin", "timestamp", "alarm_sign")
     f = f.select(*dict.fromkeys(cols))
+    tcol, order = _seq(seq)
     s = ordered_scan(
         f,
         ["vin"],
-        "timestamp",
-        ["timestamp", "alarm_sign", "alarm_level"],
+        tcol,
+        [*order, "alarm_sign", "alarm_level"],
         [Scan(PREV, "alarm_sign", "_prev_sign")],
     )
     new = F.col("_prev_sign").isNull() | (F.col("_prev_sign") != F.col("alarm_sign"))
@@ -54,15 +65,19 @@ def alert_onsets(frames: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def overheat_onsets(
-    frames: DataFrame, limit: int = OVERHEAT_LIMIT, keep: list[str] | None = None
+    frames: DataFrame,
+    limit: int = OVERHEAT_LIMIT,
+    keep: list[str] | None = None,
+    seq: list[str] | None = None,
 ) -> DataFrame:
     """``battery_abnormal_ct`` = 1 when ``max_temperature`` rises above the limit
     after a frame at or below it (or as the vehicle's first frame)."""
-    cols = ["vin", "timestamp", "max_temperature", *(keep or [])]
+    cols = ["vin", "timestamp", "max_temperature", *(keep or []), *(seq or [])]
     f = _nonnull(frames, "vin", "timestamp", "max_temperature").select(*dict.fromkeys(cols))
     f = f.withColumn("_hot", (F.col("max_temperature") > limit).cast("int"))
+    tcol, order = _seq(seq)
     s = ordered_scan(
-        f, ["vin"], "timestamp", ["timestamp", "max_temperature"], [Scan(PREV, "_hot", "_prev_hot")]
+        f, ["vin"], tcol, [*order, "max_temperature"], [Scan(PREV, "_hot", "_prev_hot")]
     )
     onset = (F.col("_hot") == 1) & (F.coalesce(F.col("_prev_hot"), F.lit(0)) == 0)
     return s.select(*[c for c in f.columns if c != "_hot"], onset.cast("int").alias("battery_abnormal_ct"))
@@ -73,6 +88,7 @@ def overvoltage_onsets(
     ttl_ms: int | None = None,
     limit: int = OVERVOLTAGE_LIMIT,
     keep: list[str] | None = None,
+    seq: list[str] | None = None,
 ) -> DataFrame:
     """``battery_voltage_warn_times`` = 1 at an over-voltage onset.
 
@@ -81,14 +97,15 @@ def overvoltage_onsets(
     ``ttl_ms``, a trigger ``ttl_ms`` or more after the previous one since the
     last re-arm also counts, so long episodes are counted again.
     """
-    cols = ["vin", "timestamp", "max_voltage", *(keep or [])]
+    cols = ["vin", "timestamp", "max_voltage", *(keep or []), *(seq or [])]
     f = _nonnull(frames, "vin", "timestamp", "max_voltage").select(*dict.fromkeys(cols))
     v = F.col("max_voltage")
+    tcol, order = _seq(seq)
     return latch_onsets(
         f,
         ["vin"],
-        "timestamp",
-        ["timestamp", "max_voltage"],
+        tcol,
+        [*order, "max_voltage"],
         rearm=v < limit,
         candidate=v > limit,
         ttl=ttl_ms,
@@ -101,6 +118,7 @@ def charge_onsets(
     ttl_ms: int | None = None,
     fast_current: int = FAST_CHARGE_CURRENT,
     keep: list[str] | None = None,
+    seq: list[str] | None = None,
 ) -> DataFrame:
     """Charge-cycle starts with fast/slow split by the starting frame's current.
 
@@ -108,16 +126,17 @@ def charge_onsets(
     when the last start since the last re-arm is ``ttl_ms`` or more before);
     status 3 or 4 re-arms; other codes change nothing.
     """
-    cols = ["vin", "timestamp", "charge_status", "electric_current", *(keep or [])]
+    cols = ["vin", "timestamp", "charge_status", "electric_current", *(keep or []), *(seq or [])]
     f = _nonnull(frames, "vin", "timestamp", "charge_status", "electric_current").select(
         *dict.fromkeys(cols)
     )
     st = F.col("charge_status")
+    tcol, order = _seq(seq)
     x = latch_onsets(
         f,
         ["vin"],
-        "timestamp",
-        ["timestamp", "charge_status", "electric_current"],
+        tcol,
+        [*order, "charge_status", "electric_current"],
         rearm=st.isin(*CHARGE_REARM_CODES),
         candidate=st.isin(*CHARGE_START_CODES),
         ttl=ttl_ms,
@@ -132,17 +151,20 @@ def charge_onsets(
     )
 
 
-def odometer_deltas(frames: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def odometer_deltas(
+    frames: DataFrame, keep: list[str] | None = None, seq: list[str] | None = None
+) -> DataFrame:
     """Distance gained over the vehicle's highest earlier reading.
 
     The first frame gains 0. A dip or a zero reading gains 0 and never lowers
     the high-water mark ``mileage``; ``raw_mileage`` is the frame's reading.
     """
-    cols = ["vin", "timestamp", "mileage", *(keep or [])]
+    cols = ["vin", "timestamp", "mileage", *(keep or []), *(seq or [])]
     f = _nonnull(frames.where(F.col("car_status") == 1), "vin", "timestamp", "mileage")
     f = f.select(*dict.fromkeys(cols))
+    tcol, order = _seq(seq)
     s = ordered_scan(
-        f, ["vin"], "timestamp", ["timestamp", "mileage"], [Scan(MAX_BEFORE, "mileage", "_high")]
+        f, ["vin"], tcol, [*order, "mileage"], [Scan(MAX_BEFORE, "mileage", "_high")]
     )
     m, high = F.col("mileage").cast("long"), F.col("_high").cast("long")
     gain = F.when(high.isNull(), F.lit(0).cast("long")).otherwise(

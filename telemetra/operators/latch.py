@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from telemetra.operators.scan import MIN_AFTER, PREV_NONNULL, SUM_THROUGH, Scan, ordered_scan
 from telemetra.session import cut_lineage
@@ -33,13 +34,15 @@ def latch_onsets(
     candidate: Column,
     ttl: int | None,
     out: str,
+    event_time: str = "timestamp",
 ) -> DataFrame:
     """Add ``out`` (int 0/1): whether each row triggers the latch.
 
     The latch starts armed, ``rearm`` rows re-arm it, and an armed
     ``candidate`` row triggers and disarms it. With ``ttl`` set, a candidate
     also triggers when the last trigger since the last re-arm lies ``ttl`` or
-    more before it. Rows that are neither change nothing.
+    more before it. Rows that are neither change nothing. Expiry compares
+    ``event_time`` values; rows are taken in ``order``.
     """
     state = F.when(candidate, F.lit(1)).when(rearm, F.lit(0))
     if ttl is None:
@@ -52,6 +55,8 @@ def latch_onsets(
     x = x.withColumn("_cand", F.coalesce(candidate, F.lit(False)))
     x = ordered_scan(x, keys, time_col, order, [Scan(SUM_THROUGH, "_rearm", "_ep")])
     ek = [*keys, "_ep"]
+    if order[0] != event_time:
+        return _fold_in_sequence(x, ek, order, event_time, ttl, out).select(*df.columns, out)
 
     cands = x.where(F.col("_cand")).select(*ek, F.col(time_col).alias("_t")).distinct()
     cands = cut_lineage(cands)
@@ -126,3 +131,33 @@ def trigger_chain(cands: DataFrame, ek: list[str], ttl: int) -> DataFrame:
                 F.col("b._nxt").alias("_nxt"),
             )
         )
+
+
+def _fold_in_sequence(
+    x: DataFrame, ek: list[str], order: list[str], event_time: str, ttl: int, out: str
+) -> DataFrame:
+    """Triggers when rows are taken in an order other than event time.
+
+    Event times then need not rise along the sequence, so the sorted chain
+    lookup does not apply; each episode's candidate rows are folded in order
+    by one Arrow-batched pandas function. Only candidate rows of one episode
+    (one vehicle, between two re-arms) meet in a group.
+    """
+    cand = x.where(F.col("_cand"))
+    schema = T.StructType([*cand.schema.fields, T.StructField(out, T.IntegerType())])
+
+    def fold(pdf):
+        pdf = pdf.sort_values(order, kind="mergesort")
+        fired, last = [], None
+        for t in pdf[event_time].tolist():
+            if last is None or t - last >= ttl:
+                fired.append(1)
+                last = t
+            else:
+                fired.append(0)
+        pdf[out] = fired
+        return pdf
+
+    fired = cand.groupBy(*ek).applyInPandas(fold, schema)
+    rest = x.where(~F.col("_cand")).withColumn(out, F.lit(0))
+    return fired.unionByName(rest)

@@ -7,6 +7,11 @@ frames adds rows to a map-side buffer, not to one reducer's input. Register
 attributes are attached after aggregation (``dimensions.enrich``).
 
 Empty windows give no row; a window whose flags are all 0 does.
+
+Every summary also runs in arrival order for the continuous jobs: pass
+``live=True`` on frames carrying ``_arrival`` and ``watermark``
+(``streaming.replay``). State then follows arrival order, and rows whose
+window has closed under the watermark feed the state but no window.
 """
 
 from __future__ import annotations
@@ -15,9 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.functions.motors import mean_current, motor_fold_columns
-from telemetra.functions.timefmt import minutes, window_bounds
+from telemetra.functions.timefmt import minutes, window_bounds, window_start_ms
 from telemetra.operators import details, episodes
 
+ARRIVAL = "_arrival"
+LIVE_COLUMNS = [ARRIVAL, "watermark"]
+
 ALERT_WINDOW = minutes(30)
 BATTERY_HEAT_WINDOW = minutes(30)
 MOTOR_HEAT_WINDOW = minutes(30)
@@ -29,26 +37,48 @@ CYCLE_WINDOW = minutes(10)
 DISTANCE_WINDOW = minutes(3)
 
 
-def tumble(rows: DataFrame, size_ms: int, measures: list[Column], keys: list[Column] | None = None) -> DataFrame:
-    """Group ``rows`` by window of ``timestamp`` and ``vin`` (plus ``keys``)."""
+def tumble(
+    rows: DataFrame,
+    size_ms: int,
+    measures: list[Column],
+    keys: list[Column] | None = None,
+    live: bool = False,
+) -> DataFrame:
+    """Group ``rows`` by window of ``timestamp`` and ``vin`` (plus ``keys``).
+
+    With ``live``, rows whose window ends at or before their watermark are
+    left out.
+    """
+    if live:
+        end = window_start_ms(F.col("timestamp"), size_ms) + F.lit(size_ms)
+        rows = rows.where(~F.coalesce(end <= F.col("watermark"), F.lit(False)))
     groups = [*window_bounds(F.col("timestamp"), size_ms), F.col("vin"), *(keys or [])]
     return rows.groupBy(*groups).agg(*measures)
 
 
-def alert_counts(frames: DataFrame, size_ms: int = ALERT_WINDOW) -> DataFrame:
+def _rule_args(live: bool) -> dict:
+    return {"keep": ["watermark"], "seq": [ARRIVAL]} if live else {}
+
+
+def _live_columns(live: bool) -> list[str]:
+    return LIVE_COLUMNS if live else []
+
+
+def alert_counts(frames: DataFrame, size_ms: int = ALERT_WINDOW, live: bool = False) -> DataFrame:
     """New alerts per vehicle, alarm level (as text) and window."""
-    k = episodes.alert_onsets(frames)
+    k = episodes.alert_onsets(frames, **_rule_args(live))
     return tumble(
         k,
         size_ms,
         [F.sum("alert_ct").cast("long").alias("alert_ct")],
         [F.col("alarm_level").cast("string").alias("alert_level")],
+        live,
     )
 
 
-def battery_heat(frames: DataFrame, size_ms: int = BATTERY_HEAT_WINDOW) -> DataFrame:
+def battery_heat(frames: DataFrame, size_ms: int = BATTERY_HEAT_WINDOW, live: bool = False) -> DataFrame:
     """Highest battery temperature and overheating onsets per window."""
-    k = episodes.overheat_onsets(frames)
+    k = episodes.overheat_onsets(frames, **_rule_args(live))
     return tumble(
         k,
         size_ms,
@@ -56,21 +86,22 @@ def battery_heat(frames: DataFrame, size_ms: int = BATTERY_HEAT_WINDOW) -> DataF
             F.max("max_temperature").alias("max_temperature"),
             F.sum("battery_abnormal_ct").cast("long").alias("battery_abnormal_ct"),
         ],
+        live=live,
     )
 
 
-def motor_rows(frames: DataFrame) -> DataFrame:
+def motor_rows(frames: DataFrame, live: bool = False) -> DataFrame:
     """Running frames with a non-empty motor list, folded per frame."""
-    m = details.motors(frames).where(
+    m = frames.where(F.col("car_status") == details.RUNNING).where(
         F.col("vin").isNotNull() & F.col("timestamp").isNotNull() & (F.size("motor_list") > 0)
     )
-    return m.select("vin", "timestamp", *motor_fold_columns())
+    return m.select("vin", "timestamp", *motor_fold_columns(), *_live_columns(live))
 
 
-def motor_heat(frames: DataFrame, size_ms: int = MOTOR_HEAT_WINDOW) -> DataFrame:
+def motor_heat(frames: DataFrame, size_ms: int = MOTOR_HEAT_WINDOW, live: bool = False) -> DataFrame:
     """Motor and controller temperature maxima and sums over all motors."""
     return tumble(
-        motor_rows(frames),
+        motor_rows(frames, live),
         size_ms,
         [
             F.max("motor_max_temperature").alias("motor_max_temperature"),
@@ -79,30 +110,34 @@ def motor_heat(frames: DataFrame, size_ms: int = MOTOR_HEAT_WINDOW) -> DataFrame
             F.sum("control_acc_temperature").cast("long").alias("control_acc_temperature"),
             F.sum("motor_acc_ct").cast("long").alias("motor_acc_ct"),
         ],
+        live=live,
     )
 
 
-def mean_current_rows(frames: DataFrame) -> DataFrame:
+def mean_current_rows(frames: DataFrame, live: bool = False) -> DataFrame:
     """Running frames with two leading motors, and their mean current."""
-    m = details.motors(frames).where(F.col("vin").isNotNull() & F.col("timestamp").isNotNull())
-    return m.select("vin", "timestamp", mean_current().alias("mean_current")).where(
-        F.col("mean_current").isNotNull()
+    m = frames.where(F.col("car_status") == details.RUNNING).where(
+        F.col("vin").isNotNull() & F.col("timestamp").isNotNull()
     )
+    return m.select(
+        "vin", "timestamp", mean_current().alias("mean_current"), *_live_columns(live)
+    ).where(F.col("mean_current").isNotNull())
 
 
-def motor_current(frames: DataFrame, size_ms: int = MOTOR_CURRENT_WINDOW) -> DataFrame:
+def motor_current(frames: DataFrame, size_ms: int = MOTOR_CURRENT_WINDOW, live: bool = False) -> DataFrame:
     """Sum of the two-motor mean currents and the number of frames summed."""
     return tumble(
-        mean_current_rows(frames),
+        mean_current_rows(frames, live),
         size_ms,
         [
             F.sum("mean_current").alias("sum_electric"),
             F.count(F.lit(1)).cast("int").alias("electric_count"),
         ],
+        live=live,
     )
 
 
-def _electric_totals(rows: DataFrame, size_ms: int) -> DataFrame:
+def _electric_totals(rows: DataFrame, size_ms: int, live: bool = False) -> DataFrame:
     rows = rows.where(
         F.col("vin").isNotNull()
         & F.col("timestamp").isNotNull()
@@ -119,24 +154,32 @@ def _electric_totals(rows: DataFrame, size_ms: int) -> DataFrame:
             F.sum(F.col("insulation_resistance").cast("long")).alias("total_insulation_resistance"),
             F.count(F.lit(1)).alias("num"),
         ],
+        live=live,
     )
 
 
-def charge_totals(frames: DataFrame, size_ms: int = CHARGE_WINDOW) -> DataFrame:
+def charge_totals(frames: DataFrame, size_ms: int = CHARGE_WINDOW, live: bool = False) -> DataFrame:
     """Sums of voltage, current and insulation and the count while charging."""
-    return _electric_totals(details.charging(frames), size_ms)
+    rows = details.charging(frames, extra=_live_columns(live))
+    return _electric_totals(rows, size_ms, live)
 
 
-def discharge_totals(frames: DataFrame, size_ms: int = DISCHARGE_WINDOW) -> DataFrame:
+def discharge_totals(frames: DataFrame, size_ms: int = DISCHARGE_WINDOW, live: bool = False) -> DataFrame:
     """The same totals while driving on electric power."""
-    return _electric_totals(details.discharging(frames), size_ms)
+    rows = details.discharging(frames, extra=_live_columns(live))
+    return _electric_totals(rows, size_ms, live)
 
 
 def voltage_spread(
-    frames: DataFrame, size_ms: int = VOLTAGE_WINDOW, ttl_ms: int | None = episodes.LATCH_TTL_MS
+    frames: DataFrame,
+    size_ms: int = VOLTAGE_WINDOW,
+    ttl_ms: int | None = episodes.LATCH_TTL_MS,
+    live: bool = False,
 ) -> DataFrame:
     """Highest cell voltage, window spread (max - min) and over-voltage onsets."""
-    k = episodes.overvoltage_onsets(frames, ttl_ms=ttl_ms, keep=["min_voltage"])
+    args = _rule_args(live)
+    args["keep"] = ["min_voltage", *args.get("keep", [])]
+    k = episodes.overvoltage_onsets(frames, ttl_ms=ttl_ms, **args)
     return tumble(
         k,
         size_ms,
@@ -145,14 +188,18 @@ def voltage_spread(
             (F.max("max_voltage") - F.min("min_voltage")).alias("battery_max_diff_voltage"),
             F.sum("battery_voltage_warn_times").cast("int").alias("battery_voltage_warn_times"),
         ],
+        live=live,
     )
 
 
 def charge_cycles(
-    frames: DataFrame, size_ms: int = CYCLE_WINDOW, ttl_ms: int | None = episodes.LATCH_TTL_MS
+    frames: DataFrame,
+    size_ms: int = CYCLE_WINDOW,
+    ttl_ms: int | None = episodes.LATCH_TTL_MS,
+    live: bool = False,
 ) -> DataFrame:
     """Charge-cycle starts per window, split fast and slow."""
-    k = episodes.charge_onsets(frames, ttl_ms=ttl_ms)
+    k = episodes.charge_onsets(frames, ttl_ms=ttl_ms, **_rule_args(live))
     return tumble(
         k,
         size_ms,
@@ -161,12 +208,13 @@ def charge_cycles(
             F.sum("charge_slow_cycles").cast("int").alias("charge_slow_cycles"),
             F.sum("charge_fast_cycles").cast("int").alias("charge_fast_cycles"),
         ],
+        live=live,
     )
 
 
-def distance(frames: DataFrame, size_ms: int = DISTANCE_WINDOW) -> DataFrame:
+def distance(frames: DataFrame, size_ms: int = DISTANCE_WINDOW, live: bool = False) -> DataFrame:
     """Odometer high-water mark and distance gained per window."""
-    k = episodes.odometer_deltas(frames)
+    k = episodes.odometer_deltas(frames, **_rule_args(live))
     return tumble(
         k,
         size_ms,
@@ -174,4 +222,5 @@ def distance(frames: DataFrame, size_ms: int = DISTANCE_WINDOW) -> DataFrame:
             F.max("mileage").cast("long").alias("mileage"),
             F.sum("one_count").cast("long").alias("one_count"),
         ],
+        live=live,
     )
