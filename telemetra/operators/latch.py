@@ -60,7 +60,13 @@ def latch_onsets(
 
     cands = x.where(F.col("_cand")).select(*ek, F.col(time_col).alias("_t")).distinct()
     cands = cut_lineage(cands)
-    fires = trigger_chain(cands, ek, ttl)
+    # An episode whose candidates all lie within ``ttl`` of its first one only
+    # triggers once; only longer episodes need the chain.
+    spans = cands.groupBy(*ek).agg(F.min("_t").alias("_t"), F.max("_t").alias("_last"))
+    roots = spans.select(*ek, "_t")
+    long_eps = spans.where(F.col("_last") - F.col("_t") >= F.lit(ttl)).select(*ek)
+    chained = trigger_chain(cands.join(long_eps, on=ek, how="left_semi"), ek, ttl)
+    fires = roots.unionByName(chained).distinct()
 
     # Among candidates sharing a timestamp only the first in order can trigger.
     first = (
@@ -109,8 +115,9 @@ def trigger_chain(cands: DataFrame, ek: list[str], ttl: int) -> DataFrame:
         lookup.where(F.col("_kind") == 0).select(*ek, F.col("_src").alias("_t"), "_nxt")
     )
 
-    reached = cut_lineage(cands.groupBy(*ek).agg(F.min("_t").alias("_t")))
+    parts = [cut_lineage(cands.groupBy(*ek).agg(F.min("_t").alias("_t")))]
     while True:
+        reached = _union(parts)
         step = (
             reached.join(jump, on=[*ek, "_t"], how="inner")
             .where(F.col("_nxt").isNotNull())
@@ -119,7 +126,7 @@ def trigger_chain(cands: DataFrame, ek: list[str], ttl: int) -> DataFrame:
         step = cut_lineage(step)
         if step.isEmpty():
             return reached
-        reached = cut_lineage(reached.unionByName(step))
+        parts.append(step)
         a, b = jump.alias("a"), jump.alias("b")
         cond = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in ek] + [
             F.col("a._nxt") == F.col("b._t")
@@ -133,6 +140,13 @@ def trigger_chain(cands: DataFrame, ek: list[str], ttl: int) -> DataFrame:
         )
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def _fold_in_sequence(
     x: DataFrame, ek: list[str], order: list[str], event_time: str, ttl: int, out: str
 ) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.timefmt import window_start_ms
 from telemetra.operators.scan import MAX_BEFORE, Scan, ordered_scan
-from telemetra.schemas import FRAME_COLUMNS
+from telemetra.operators.frames import first_arrivals
 
 CLOCK_FAULT_MS = 10 * 60_000
 ARRIVAL = "_arrival"
@@ -38,7 +38,7 @@ ARRIVAL_SLICE_US = 3_600_000_000
 def arrivals(readings: DataFrame, fault_ms: int = CLOCK_FAULT_MS) -> DataFrame:
     """Distinct frames at their first arrival (``_arrival``, epoch µs), clock
     faults removed."""
-    first = readings.groupBy(*FRAME_COLUMNS).agg(F.min("ingest_time").alias("ingest_time"))
+    first = first_arrivals(readings)
     arrival_ms = F.unix_millis(F.col("ingest_time"))
     fault = F.col("timestamp") > arrival_ms + F.lit(fault_ms)
     return first.where(~F.coalesce(fault, F.lit(False))).withColumn(
