@@ -82,7 +82,7 @@ def change_images(changes: DataFrame, table: str) -> DataFrame:
     )
 
 
-def _state_aggregates(attrs: list[str]) -> list[tuple[str, Column]]:
+def state_aggregates(attrs: list[str]) -> list[tuple[str, Column]]:
     """(name, aggregate) pairs that fold a key's envelopes into its state."""
     is_del = F.col("op") == "d"
     aggs = [
@@ -108,7 +108,7 @@ def _present_state(key: str, attrs: list[str]) -> tuple[Column, list[Column]]:
 
 def sync_dimension(images: DataFrame, key: str, attrs: list[str]) -> DataFrame:
     """Current table: one row per live key with its latest non-null values."""
-    g = images.groupBy(key).agg(*[agg.alias(n) for n, agg in _state_aggregates(attrs)])
+    g = images.groupBy(key).agg(*[agg.alias(n) for n, agg in state_aggregates(attrs)])
     present, cols = _present_state(key, attrs)
     return g.where(present).select(*cols)
 
@@ -140,7 +140,7 @@ def register_history(changes: DataFrame) -> DataFrame:
         .orderBy("src_ts")
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = [agg.over(w).alias(n) for n, agg in _state_aggregates(DIM5)]
+    running = [agg.over(w).alias(n) for n, agg in state_aggregates(DIM5)]
     h = images.select("id", "src_ts", *running)
     h = h.dropDuplicates(["id", "src_ts"])
     present, cols = _present_state("id", DIM5)
