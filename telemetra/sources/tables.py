@@ -56,3 +56,22 @@ def alert_count_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def motor_heat_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "motor_heat_loads")
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
+def read_stream(
+    spark: SparkSession, data_dir: str, name: str, schema: str, **options: str
+) -> DataFrame:
+    """A landed table as a file stream, whether it is one Parquet file or a
+    folder of part files. New files landing there arrive as new batches."""
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(schema).options(**options)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
