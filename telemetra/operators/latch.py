@@ -58,6 +58,9 @@ def latch_onsets(
     if order[0] != event_time:
         return _fold_in_sequence(x, ek, order, event_time, ttl, out).select(*df.columns, out)
 
+    # The chain needs several passes over the candidates and the final flags
+    # one more over all rows: materialise the narrow scanned rows once.
+    x = cut_lineage(x)
     cands = x.where(F.col("_cand")).select(*ek, F.col(time_col).alias("_t")).distinct()
     cands = cut_lineage(cands)
     # An episode whose candidates all lie within ``ttl`` of its first one only
