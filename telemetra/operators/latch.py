@@ -112,7 +112,6 @@ def trigger_chain(cands: DataFrame, ek: list[str], ttl: int) -> DataFrame:
         "_at",
         ["_at", "_kind"],
         [Scan(MIN_AFTER, "_c", "_nxt")],
-        slice_width=max(ttl, 1),
     )
     jump = cut_lineage(
         lookup.where(F.col("_kind") == 0).select(*ek, F.col("_src").alias("_t"), "_nxt")

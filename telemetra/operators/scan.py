@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Width of a time slice in the units of the slicing column (milliseconds).
-SLICE_MS = 300_000
+SLICE_MS = 60_000
 
 PREV = "prev"  # value on the previous row; null on the first row
 PREV_NONNULL = "prev_nonnull"  # last non-null value among earlier rows

@@ -31,8 +31,9 @@ from telemetra.operators.frames import first_arrivals
 
 CLOCK_FAULT_MS = 10 * 60_000
 ARRIVAL = "_arrival"
-# Arrival slices for the watermark scan, in microseconds.
-ARRIVAL_SLICE_US = 3_600_000_000
+# Arrival slices for the watermark scan, in microseconds: one minute of
+# arrivals of the whole fleet per window partition.
+ARRIVAL_SLICE_US = 60_000_000
 
 
 def arrivals(readings: DataFrame, fault_ms: int = CLOCK_FAULT_MS) -> DataFrame:
