@@ -125,3 +125,9 @@ def odometer_deltas(data_dir: str) -> list[tuple]:
 
 def window_start(ts: int, size: int) -> int:
     return ts - ts % size
+
+
+def utc_day(ts_ms: int):
+    import datetime as dt
+
+    return dt.datetime.fromtimestamp(ts_ms / 1000, dt.timezone.utc).date()
