@@ -6,12 +6,13 @@ vehicle state as a live job would, and drops late frames from their window.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter, defaultdict
 
 import duckdb
 import pytest
 
-from telemetra.plans import streams
+from telemetra.plans import reference_sql, streams
 
 import models
 
@@ -137,3 +138,41 @@ def test_late_frames_dropped(spark, data):
     )
     assert got == want
     assert sum(want.values()) > 0
+
+
+def test_alert_count_stream_with_attributes_at_window_end(spark, data):
+    delay, size = 600_000, 1_800_000
+    rows = arrivals(data, ["vin", "timestamp", "alarm_level", "alarm_sign"])
+    marks = watermarks(rows, 2, delay)
+    per_vin = defaultdict(list)
+    for a, vin, ts, level, sign in rows:
+        if level is not None and level > 0 and vin is not None and ts is not None and sign is not None:
+            per_vin[vin].append((a, ts, sign, level))
+    counts: dict = defaultdict(int)
+    for vin, frames in per_vin.items():
+        frames.sort()
+        prev = None
+        for a, ts, sign, level in frames:
+            ct = 1 if prev is None or prev != sign else 0
+            prev = sign
+            if not is_late(ts, size, marks[a]):
+                counts[(vin, models.window_start(ts, size), str(level))] += ct
+    as_of_sql = reference_sql.load("car_dimension_sync").replace(
+        "where source.\"table\" = 'car_info'", "where source.\"table\" = 'car_info' and source.ts_ms <= {t}"
+    )
+    con = duckdb.connect()
+    con.execute(f"create view car_changes as select * from read_parquet('{data}/car_changes.parquet')")
+    registers = {}
+    want = {}
+    for (vin, stt, level), ct in counts.items():
+        edt = stt + size
+        if edt not in registers:
+            registers[edt] = {r[0]: r[1:] for r in con.execute(as_of_sql.format(t=edt)).fetchall()}
+        want[(vin, stt, level)] = (*registers[edt].get(vin, (None,) * 5), ct)
+    got = {
+        (r["vin"], int(r["stt"].replace(tzinfo=dt.timezone.utc).timestamp() * 1000), r["alert_level"]): (
+            r["trademark"], r["company"], r["power_type"], r["charge_type"], r["category"], r["alert_ct"]
+        )
+        for r in streams.alert_count_stream(spark, data).collect()
+    }
+    assert got == want
