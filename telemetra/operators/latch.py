@@ -12,16 +12,23 @@ are the episode's first candidate followed by ``next``, ``next(next)``, ... .
 followed by pointer doubling: jump tables ``next^(2^k)`` are built by
 self-joins and the set of reached triggers doubles every round. Rounds grow
 with the logarithm of the longest chain; no episode is ever gathered in one
-task or one row.
+task or one row. Rows taken in arrival order use the same chain over their
+sequence positions (``_chain_in_sequence``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from telemetra.operators.scan import MIN_AFTER, PREV_NONNULL, SUM_THROUGH, Scan, ordered_scan
+from telemetra.operators.scan import (
+    MAX_BEFORE,
+    MIN_AFTER,
+    PREV_NONNULL,
+    SUM_THROUGH,
+    Scan,
+    ordered_scan,
+)
 from telemetra.session import cut_lineage
 
 
@@ -55,12 +62,12 @@ def latch_onsets(
     x = x.withColumn("_cand", F.coalesce(candidate, F.lit(False)))
     x = ordered_scan(x, keys, time_col, order, [Scan(SUM_THROUGH, "_rearm", "_ep")])
     ek = [*keys, "_ep"]
-    if order[0] != event_time:
-        return _fold_in_sequence(x, ek, order, event_time, ttl, out).select(*df.columns, out)
-
     # The chain needs several passes over the candidates and the final flags
     # one more over all rows: materialise the narrow scanned rows once.
     x = cut_lineage(x)
+    if order[0] != event_time:
+        return _chain_in_sequence(x, ek, order, event_time, ttl, out).select(*df.columns, out)
+
     cands = x.where(F.col("_cand")).select(*ek, F.col(time_col).alias("_t")).distinct()
     cands = cut_lineage(cands)
     # An episode whose candidates all lie within ``ttl`` of its first one only
@@ -90,40 +97,49 @@ def latch_onsets(
     return flagged.select(*df.columns, fire.cast("int").alias(out))
 
 
-def trigger_chain(cands: DataFrame, ek: list[str], ttl: int) -> DataFrame:
-    """Distinct candidate times ``(ek, _t)`` → the times that trigger."""
+def trigger_chain(
+    cands: DataFrame, ek: list[str], ttl: int, node: str = "_t", coord: str = "_t"
+) -> DataFrame:
+    """Candidates ``(ek, node, coord, _t)`` → the nodes that trigger, as
+    ``(ek, node)``.
+
+    ``node`` identifies a candidate and orders the episode's sequence;
+    ``coord`` is non-decreasing along that sequence. ``next(c)`` is the first
+    candidate whose ``coord`` reaches ``_t(c) + ttl``.
+    """
+    node_type = cands.schema[node].dataType
     probes = cands.select(
         *ek,
         (F.col("_t") + F.lit(ttl)).alias("_at"),
         F.lit(0).alias("_kind"),
-        F.col("_t").alias("_src"),
-        F.lit(None).cast("long").alias("_c"),
+        F.col(node).alias("_src"),
+        F.lit(None).cast(node_type).alias("_c"),
     )
     marks = cands.select(
         *ek,
-        F.col("_t").alias("_at"),
+        F.col(coord).cast("long").alias("_at"),
         F.lit(1).alias("_kind"),
-        F.lit(None).cast("long").alias("_src"),
-        F.col("_t").cast("long").alias("_c"),
+        F.lit(None).cast(node_type).alias("_src"),
+        F.col(node).alias("_c"),
     )
     lookup = ordered_scan(
         probes.unionByName(marks),
         ek,
         "_at",
-        ["_at", "_kind"],
+        ["_at", "_kind", "_c"],
         [Scan(MIN_AFTER, "_c", "_nxt")],
     )
     jump = cut_lineage(
-        lookup.where(F.col("_kind") == 0).select(*ek, F.col("_src").alias("_t"), "_nxt")
+        lookup.where(F.col("_kind") == 0).select(*ek, F.col("_src").alias(node), "_nxt")
     )
 
-    parts = [cut_lineage(cands.groupBy(*ek).agg(F.min("_t").alias("_t")))]
+    parts = [cut_lineage(cands.groupBy(*ek).agg(F.min(node).alias(node)))]
     while True:
         reached = _union(parts)
         step = (
-            reached.join(jump, on=[*ek, "_t"], how="inner")
+            reached.join(jump, on=[*ek, node], how="inner")
             .where(F.col("_nxt").isNotNull())
-            .select(*ek, F.col("_nxt").alias("_t"))
+            .select(*ek, F.col("_nxt").alias(node))
         )
         step = cut_lineage(step)
         if step.isEmpty():
@@ -131,12 +147,12 @@ def trigger_chain(cands: DataFrame, ek: list[str], ttl: int) -> DataFrame:
         parts.append(step)
         a, b = jump.alias("a"), jump.alias("b")
         cond = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in ek] + [
-            F.col("a._nxt") == F.col("b._t")
+            F.col("a._nxt") == F.col(f"b.{node}")
         ]
         jump = cut_lineage(
             a.join(b, on=cond, how="left").select(
                 *[F.col(f"a.{k}").alias(k) for k in ek],
-                F.col("a._t").alias("_t"),
+                F.col(f"a.{node}").alias(node),
                 F.col("b._nxt").alias("_nxt"),
             )
         )
@@ -149,31 +165,46 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _fold_in_sequence(
+def _chain_in_sequence(
     x: DataFrame, ek: list[str], order: list[str], event_time: str, ttl: int, out: str
 ) -> DataFrame:
     """Triggers when rows are taken in an order other than event time.
 
-    Event times then need not rise along the sequence, so the sorted chain
-    lookup does not apply; each episode's candidate rows are folded in order
-    by one Arrow-batched pandas function. Only candidate rows of one episode
-    (one vehicle, between two re-arms) meet in a group.
+    Event times need not rise along the sequence, but a trigger never lies
+    ``ttl`` or more below the largest event time before it in its episode
+    (otherwise an earlier candidate would have triggered in between). So the
+    next trigger after ``c`` is the first candidate whose running maximum
+    event time reaches ``t(c) + ttl``: a lookup on a non-decreasing
+    coordinate, and the same chain walk applies with candidates keyed by
+    their position in the sequence.
     """
-    cand = x.where(F.col("_cand"))
-    schema = T.StructType([*cand.schema.fields, T.StructField(out, T.IntegerType())])
-
-    def fold(pdf):
-        pdf = pdf.sort_values(order, kind="mergesort")
-        fired, last = [], None
-        for t in pdf[event_time].tolist():
-            if last is None or t - last >= ttl:
-                fired.append(1)
-                last = t
-            else:
-                fired.append(0)
-        pdf[out] = fired
-        return pdf
-
-    fired = cand.groupBy(*ek).applyInPandas(fold, schema)
-    rest = x.where(~F.col("_cand")).withColumn(out, F.lit(0))
-    return fired.unionByName(rest)
+    cand = x.where(F.col("_cand")).select(*ek, *order)
+    cand = cand.withColumn("_pos", F.struct(*order))
+    scanned = ordered_scan(
+        cand, ek, order[0], order, [Scan(MAX_BEFORE, event_time, "_seen")]
+    )
+    nodes = scanned.select(
+        *ek,
+        "_pos",
+        F.col(event_time).alias("_t"),
+        F.greatest(F.col(event_time), F.col("_seen")).alias("_m"),
+    ).distinct()
+    nodes = cut_lineage(nodes)
+    spans = nodes.groupBy(*ek).agg(
+        F.min("_pos").alias("_pos"),
+        F.min_by("_t", "_pos").alias("_t0"),
+        F.max("_t").alias("_last"),
+    )
+    roots = spans.select(*ek, "_pos")
+    long_eps = spans.where(F.col("_last") - F.col("_t0") >= F.lit(ttl)).select(*ek)
+    chained = trigger_chain(
+        nodes.join(long_eps, on=ek, how="left_semi"), ek, ttl, node="_pos", coord="_m"
+    )
+    fires = roots.unionByName(chained).distinct().withColumn("_fire_hit", F.lit(True))
+
+    rows = x.withColumn("_pos", F.struct(*order))
+    first = Window.partitionBy(*ek, "_pos", "_cand").orderBy(*order)
+    rows = rows.withColumn("_first_at_pos", F.row_number().over(first) == 1)
+    rows = rows.join(fires, on=[*ek, "_pos"], how="left")
+    fire = F.col("_cand") & F.col("_first_at_pos") & F.coalesce(F.col("_fire_hit"), F.lit(False))
+    return rows.withColumn(out, fire.cast("int"))

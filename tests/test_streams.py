@@ -176,3 +176,34 @@ def test_alert_count_stream_with_attributes_at_window_end(spark, data):
         for r in streams.alert_count_stream(spark, data).collect()
     }
     assert got == want
+
+
+def test_arrival_ordered_latch_with_short_expiry(spark, data):
+    # A 3-minute expiry makes long trigger chains in arrival order, where
+    # event times can step back.
+    from telemetra.operators import episodes
+    from telemetra.sources import tables
+    from telemetra.streaming import replay
+
+    ttl = 180_000
+    rows = arrivals(data, ["vin", "timestamp", "max_voltage"])
+    want = Counter()
+    per_vin = defaultdict(list)
+    for a, vin, ts, v in rows:
+        if vin is not None and ts is not None and v is not None:
+            per_vin[vin].append((a, ts, v))
+    for vin, frames in per_vin.items():
+        frames.sort()
+        armed, last = True, None
+        for a, ts, v in frames:
+            flag = 0
+            if v < 35:
+                armed, last = True, None
+            elif v > 35 and (armed or (last is not None and last <= ts - ttl)):
+                flag, armed, last = 1, False, ts
+            want[(vin, ts, v, flag)] += 1
+    live = replay.arrivals(tables.readings(spark, data))
+    got = episodes.overvoltage_onsets(live, ttl_ms=ttl, seq=["_arrival"])
+    assert Counter(
+        (r["vin"], r["timestamp"], r["max_voltage"], r["battery_voltage_warn_times"]) for r in got.collect()
+    ) == want
