@@ -76,3 +76,11 @@ def dedup_with_arrival(readings: DataFrame) -> DataFrame:
         F.min("ingest_time").alias("first_ingest_time"),
         F.count(F.lit(1)).alias("copies"),
     )
+
+
+def write_clean_frames(frames: DataFrame, path: str) -> None:
+    """Write deduplicated frames as the clean telemetry table, one folder per
+    UTC day of ``timestamp``; later jobs read only the columns and days they
+    need from it."""
+    day = F.to_date(F.timestamp_millis(F.col("timestamp")))
+    frames.withColumn("day", day).write.mode("overwrite").partitionBy("day").parquet(path)

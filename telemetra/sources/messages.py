@@ -88,5 +88,7 @@ def read_published(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return from_messages(spark.read.text(path), schema)
 
 
-def schema_of(rows: DataFrame) -> T.StructType:
-    return rows.schema
+def write_quarantine(rejected: DataFrame, path: str) -> None:
+    """Append rejected messages to the quarantine table, one folder per
+    reason."""
+    rejected.write.mode("append").partitionBy("reason").parquet(path)

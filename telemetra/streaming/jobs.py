@@ -32,6 +32,7 @@ from telemetra.operators.dimensions import state_aggregates, change_images
 from telemetra.operators.frames import FP1, FP2, fingerprint
 from telemetra.schemas import DIM3, DIM5, FRAME_SCHEMA
 from telemetra.sources import summary_store
+from telemetra.sources.dimension_store import latest_snapshot, publish_snapshot
 from telemetra.streaming import state as rules
 from telemetra.streaming.replay import CLOCK_FAULT_MS
 
@@ -238,13 +239,6 @@ def summary_rows(frames: DataFrame, name: str, ttl_ms: int = 30 * 60_000) -> Dat
     )
 
 
-def latest_snapshot(spark: SparkSession, register_root: str) -> DataFrame:
-    """The newest complete register snapshot under ``register_root``."""
-    snaps = spark.read.parquet(register_root)
-    newest = snaps.agg(F.max("snapshot").alias("snapshot"))
-    return snaps.join(newest, on="snapshot", how="left_semi").drop("snapshot")
-
-
 def start_summary(
     spark: SparkSession,
     source: DataFrame,
@@ -327,16 +321,31 @@ def start_register_sync(
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
-        merged = merge_register_state(previous, batch)
-        s.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        merged.withColumn("snapshot", F.lit(batch_id).cast("long")).write.mode("overwrite").partitionBy(
-            "snapshot"
-        ).parquet(state_root)
+        publish_snapshot(merge_register_state(previous, batch), state_root, batch_id)
         stored = s.read.parquet(state_root).where(F.col("snapshot") == batch_id).drop("snapshot")
-        register_from_state(stored).withColumn("snapshot", F.lit(batch_id).cast("long")).write.mode(
-            "overwrite"
-        ).partitionBy("snapshot").parquet(register_root)
+        publish_snapshot(register_from_state(stored), register_root, batch_id)
 
     writer = changes.writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "3 seconds"}))
     return writer.foreachBatch(load).start()
+
+
+def start_detail_publisher(
+    spark: SparkSession,
+    source: DataFrame,
+    detail: Callable[[DataFrame], DataFrame],
+    target: str,
+    checkpoint: str,
+    fmt: str = "text",
+    trigger: dict | None = None,
+    **options: str,
+) -> StreamingQuery:
+    """Publish a detail stream continuously: one JSON message per row (null
+    fields written), appended to files (``fmt='text'``, ``target`` a folder)
+    or to a topic (``fmt='kafka'``, ``target`` the topic name)."""
+    from telemetra.sources.messages import to_messages
+
+    out = to_messages(detail(source))
+    writer = out.writeStream.outputMode("append").format(fmt).option("checkpointLocation", checkpoint)
+    writer = writer.option("topic" if fmt == "kafka" else "path", target).options(**options)
+    return writer.trigger(**(trigger or {"processingTime": "3 seconds"})).start()

@@ -72,3 +72,41 @@ def test_export_lines_parse_back(spark, sf001):
     )
     got = Counter((p["stt"], p["vin"], p["alert_level"], p["alert_ct"], p["trademark"]) for p in parsed)
     assert got == want
+
+
+def test_streamed_alert_messages_equal_batch_details(spark, sf0001):
+    from telemetra.streaming import jobs
+
+    root = tempfile.mkdtemp(prefix="publish-stream-")
+    source = tables.read_stream(spark, sf0001, "readings", jobs.READINGS_SCHEMA)
+    q = jobs.start_detail_publisher(
+        spark, source, details.alerts, f"{root}/out", f"{root}/ckpt", trigger={"availableNow": True}
+    )
+    q.awaitTermination()
+    back = messages.read_published(spark, f"{root}/out", FRAME_SCHEMA)
+    want = details.alerts(tables.readings(spark, sf0001))
+    assert Counter(as_key(r) for r in back.collect()) == Counter(as_key(r) for r in want.collect())
+
+
+def test_clean_table_and_quarantine_tables(spark, sf001):
+    from telemetra.operators.frames import distinct_frames, write_clean_frames
+
+    root = tempfile.mkdtemp(prefix="clean-")
+    frames = distinct_frames(tables.readings(spark, sf001))
+    write_clean_frames(frames, f"{root}/clean")
+    assert spark.read.parquet(f"{root}/clean").count() == frames.count()
+    rejected = messages.quarantine(tables.telemetry_messages(spark, sf001))
+    messages.write_quarantine(rejected, f"{root}/quarantine")
+    assert spark.read.parquet(f"{root}/quarantine").count() == rejected.count()
+
+
+def test_register_snapshots_never_overwrite_the_one_read(spark, sf001):
+    from telemetra.plans import dimensions
+    from telemetra.sources import dimension_store
+
+    root = tempfile.mkdtemp(prefix="register-")
+    dimensions.publish_car_register(spark, sf001, root, 1)
+    first = dimension_store.latest_snapshot(spark, root).count()
+    dimensions.publish_car_register(spark, sf001, root, 2)
+    assert dimension_store.latest_snapshot(spark, root).count() == first
+    assert spark.read.parquet(root).where("snapshot = 1").count() == first
