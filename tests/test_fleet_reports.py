@@ -137,3 +137,83 @@ def test_fleet_daily_summary_matches_models(spark, data):
         for r in fleet.fleet_daily_summary(spark, data).collect()
     }
     assert got == expected
+
+
+def spread_windows(data):
+    """Per (vin, 5-minute window): max of max_voltage and min of min_voltage."""
+    rows = models.distinct_frames(
+        data,
+        ["vin", "timestamp", "max_voltage", "min_voltage"],
+        "vin is not null and timestamp is not null and max_voltage is not null",
+    )
+    w = {}
+    for vin, ts, hi, lo in rows:
+        k = (vin, models.window_start(ts, 300_000))
+        cur_hi, cur_lo = w.get(k, (None, None))
+        cur_hi = hi if cur_hi is None else max(cur_hi, hi)
+        cur_lo = lo if cur_lo is None else (cur_lo if lo is None else min(cur_lo, lo))
+        w[k] = (cur_hi, cur_lo)
+    return {k: (hi, None if lo is None else hi - lo) for k, (hi, lo) in w.items()}
+
+
+def test_battery_spread_daily_max(spark, data):
+    warn = defaultdict(int)
+    for vin, ts, _, flag in models.overvoltage_onsets(data, TTL):
+        warn[(vin, models.utc_day(ts))] += flag
+    want = {}
+    for (vin, stt), (hi, diff) in spread_windows(data).items():
+        k = (vin, models.utc_day(stt))
+        d0, h0, _ = want.get(k, (None, None, 0))
+        d0 = diff if d0 is None else (d0 if diff is None else max(d0, diff))
+        want[k] = (d0, hi if h0 is None else max(h0, hi), warn[k])
+    got = {
+        (r["vin"], r["cur_date"]): (r["max_diff_voltage"], r["max_voltage"], r["warn_times"])
+        for r in fleet.battery_spread_daily_max(spark, data).collect()
+    }
+    assert got == want
+
+
+def test_vehicle_daily_charge_cycles(spark, data):
+    want = defaultdict(lambda: [0, 0, 0])
+    for vin, ts, _, _, c, slow, fast in models.charge_onsets(data, TTL):
+        g = want[(vin, models.utc_day(ts))]
+        g[0] += c
+        g[1] += fast
+        g[2] += slow
+    got = {
+        (r["vin"], r["cur_date"]): [r["charge_cycles"], r["charge_fast_cycles"], r["charge_slow_cycles"]]
+        for r in fleet.vehicle_daily_charge_cycles(spark, data).collect()
+    }
+    assert got == dict(want)
+
+
+def test_vehicle_health_daily(spark, data):
+    base = {}
+    for vin, ts, temp, ins in models.distinct_frames(
+        data, ["vin", "timestamp", "max_temperature", "insulation_resistance"], "timestamp is not null"
+    ):
+        k = (vin, models.utc_day(ts))
+        t0, i0 = base.get(k, (None, None))
+        t0 = temp if t0 is None else (t0 if temp is None else max(t0, temp))
+        i0 = ins if i0 is None else (i0 if ins is None else min(i0, ins))
+        base[k] = (t0, i0)
+    heat, volt, dist, diff = defaultdict(int), defaultdict(int), defaultdict(int), {}
+    for vin, ts, _, ct in models.overheat_onsets(data):
+        heat[(vin, models.utc_day(ts))] += ct
+    for vin, ts, _, ct in models.overvoltage_onsets(data, TTL):
+        volt[(vin, models.utc_day(ts))] += ct
+    for vin, ts, _, _, gain in models.odometer_deltas(data):
+        dist[(vin, models.utc_day(ts))] += gain
+    for (vin, stt), (_, d) in spread_windows(data).items():
+        k = (vin, models.utc_day(stt))
+        if d is not None:
+            diff[k] = d if diff.get(k) is None else max(diff[k], d)
+    want = {k: (t, i, heat[k], volt[k], diff.get(k), dist[k]) for k, (t, i) in base.items()}
+    got = {
+        (r["vin"], r["cur_date"]): (
+            r["max_temperature"], r["min_insulation_resistance"], r["overheat_onsets"],
+            r["overvoltage_onsets"], r["max_diff_voltage"], r["distance"],
+        )
+        for r in fleet.vehicle_health_daily(spark, data).collect()
+    }
+    assert got == want
