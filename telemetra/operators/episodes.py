@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telemetra.operators.frames import FP1, FP2
 from telemetra.operators.latch import latch_onsets
-from telemetra.operators.scan import MAX_BEFORE, PREV, Scan, ordered_scan
+from telemetra.operators.scan import MAX_BEFORE, PREV, Scan, drop_repeats_by, ordered_scan
 
 # Alarm limits in device units: battery overheating above 350, cell
 # over-voltage above 35 (exactly 35 neither triggers nor re-arms), fast
@@ -35,6 +36,14 @@ def _nonnull(df: DataFrame, *cols: str) -> DataFrame:
     return df.where(cond)
 
 
+def _select(frames: DataFrame, cols: list[str]) -> tuple[DataFrame, list[str] | None]:
+    """Project ``cols``, keeping the frame fingerprint when ``frames`` carries
+    one: such frames are not yet deduplicated, and the rule counts each
+    fingerprint once inside its own shuffle."""
+    fp = drop_repeats_by(frames, [FP1, FP2])
+    return frames.select(*dict.fromkeys([*cols, *(fp or [])])), fp
+
+
 def _seq(seq: list[str] | None) -> tuple[str, list[str]]:
     """Slicing column and order prefix: event time by default, or an explicit
     sequence (such as arrival) followed by event time."""
@@ -51,7 +60,7 @@ def alert_onsets(
     never seen, so a sign repeated after a quiet spell is not new."""
     cols = ["vin", "timestamp", "alarm_level", "alarm_sign", *(keep or []), *(seq or [])]
     f = _nonnull(frames.where(F.col("alarm_level") > 0), "vin", "timestamp", "alarm_sign")
-    f = f.select(*dict.fromkeys(cols))
+    f, fp = _select(f, cols)
     tcol, order = _seq(seq)
     s = ordered_scan(
         f,
@@ -59,6 +68,7 @@ def alert_onsets(
         tcol,
         [*order, "alarm_sign", "alarm_level"],
         [Scan(PREV, "alarm_sign", "_prev_sign")],
+        distinct_on=fp,
     )
     new = F.col("_prev_sign").isNull() | (F.col("_prev_sign") != F.col("alarm_sign"))
     return s.select(*f.columns, new.cast("int").alias("alert_ct"))
@@ -73,11 +83,16 @@ def overheat_onsets(
     """``battery_abnormal_ct`` = 1 when ``max_temperature`` rises above the limit
     after a frame at or below it (or as the vehicle's first frame)."""
     cols = ["vin", "timestamp", "max_temperature", *(keep or []), *(seq or [])]
-    f = _nonnull(frames, "vin", "timestamp", "max_temperature").select(*dict.fromkeys(cols))
+    f, fp = _select(_nonnull(frames, "vin", "timestamp", "max_temperature"), cols)
     f = f.withColumn("_hot", (F.col("max_temperature") > limit).cast("int"))
     tcol, order = _seq(seq)
     s = ordered_scan(
-        f, ["vin"], tcol, [*order, "max_temperature"], [Scan(PREV, "_hot", "_prev_hot")]
+        f,
+        ["vin"],
+        tcol,
+        [*order, "max_temperature"],
+        [Scan(PREV, "_hot", "_prev_hot")],
+        distinct_on=fp,
     )
     onset = (F.col("_hot") == 1) & (F.coalesce(F.col("_prev_hot"), F.lit(0)) == 0)
     return s.select(*[c for c in f.columns if c != "_hot"], onset.cast("int").alias("battery_abnormal_ct"))
@@ -98,7 +113,7 @@ def overvoltage_onsets(
     last re-arm also counts, so long episodes are counted again.
     """
     cols = ["vin", "timestamp", "max_voltage", *(keep or []), *(seq or [])]
-    f = _nonnull(frames, "vin", "timestamp", "max_voltage").select(*dict.fromkeys(cols))
+    f, fp = _select(_nonnull(frames, "vin", "timestamp", "max_voltage"), cols)
     v = F.col("max_voltage")
     tcol, order = _seq(seq)
     return latch_onsets(
@@ -110,6 +125,7 @@ def overvoltage_onsets(
         candidate=v > limit,
         ttl=ttl_ms,
         out="battery_voltage_warn_times",
+        distinct_on=fp,
     )
 
 
@@ -127,9 +143,7 @@ def charge_onsets(
     status 3 or 4 re-arms; other codes change nothing.
     """
     cols = ["vin", "timestamp", "charge_status", "electric_current", *(keep or []), *(seq or [])]
-    f = _nonnull(frames, "vin", "timestamp", "charge_status", "electric_current").select(
-        *dict.fromkeys(cols)
-    )
+    f, fp = _select(_nonnull(frames, "vin", "timestamp", "charge_status", "electric_current"), cols)
     st = F.col("charge_status")
     tcol, order = _seq(seq)
     x = latch_onsets(
@@ -141,6 +155,7 @@ def charge_onsets(
         candidate=st.isin(*CHARGE_START_CODES),
         ttl=ttl_ms,
         out="charge_cycles",
+        distinct_on=fp,
     )
     fast = F.col("electric_current") > fast_current
     return x.select(
@@ -161,17 +176,22 @@ def odometer_deltas(
     """
     cols = ["vin", "timestamp", "mileage", *(keep or []), *(seq or [])]
     f = _nonnull(frames.where(F.col("car_status") == 1), "vin", "timestamp", "mileage")
-    f = f.select(*dict.fromkeys(cols))
+    f, fp = _select(f, cols)
     tcol, order = _seq(seq)
     s = ordered_scan(
-        f, ["vin"], tcol, [*order, "mileage"], [Scan(MAX_BEFORE, "mileage", "_high")]
+        f,
+        ["vin"],
+        tcol,
+        [*order, "mileage"],
+        [Scan(MAX_BEFORE, "mileage", "_high")],
+        distinct_on=fp,
     )
     m, high = F.col("mileage").cast("long"), F.col("_high").cast("long")
     gain = F.when(high.isNull(), F.lit(0).cast("long")).otherwise(
         F.greatest(m - high, F.lit(0).cast("long"))
     )
     level = F.greatest(m, high)
-    rest = [c for c in f.columns if c not in ("vin", "timestamp", "mileage")]
+    rest = [c for c in f.columns if c not in ("vin", "timestamp", "mileage", FP1, FP2)]
     return s.select(
         "vin",
         "timestamp",

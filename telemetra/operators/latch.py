@@ -42,6 +42,7 @@ def latch_onsets(
     ttl: int | None,
     out: str,
     event_time: str = "timestamp",
+    distinct_on: list[str] | None = None,
 ) -> DataFrame:
     """Add ``out`` (int 0/1): whether each row triggers the latch.
 
@@ -49,18 +50,23 @@ def latch_onsets(
     ``candidate`` row triggers and disarms it. With ``ttl`` set, a candidate
     also triggers when the last trigger since the last re-arm lies ``ttl`` or
     more before it. Rows that are neither change nothing. Expiry compares
-    ``event_time`` values; rows are taken in ``order``.
+    ``event_time`` values; rows are taken in ``order``. ``distinct_on`` counts
+    rows repeating those columns once (see ``ordered_scan``).
     """
     state = F.when(candidate, F.lit(1)).when(rearm, F.lit(0))
     if ttl is None:
         x = df.withColumn("_state", state)
-        x = ordered_scan(x, keys, time_col, order, [Scan(PREV_NONNULL, "_state", "_before")])
+        x = ordered_scan(
+            x, keys, time_col, order, [Scan(PREV_NONNULL, "_state", "_before")], distinct_on=distinct_on
+        )
         fire = candidate & (F.coalesce(F.col("_before"), F.lit(0)) == 0)
         return x.withColumn(out, fire.cast("int")).drop("_state", "_before")
 
     x = df.withColumn("_rearm", F.when(rearm, F.lit(1)).otherwise(F.lit(0)).cast("long"))
     x = x.withColumn("_cand", F.coalesce(candidate, F.lit(False)))
-    x = ordered_scan(x, keys, time_col, order, [Scan(SUM_THROUGH, "_rearm", "_ep")])
+    x = ordered_scan(
+        x, keys, time_col, order, [Scan(SUM_THROUGH, "_rearm", "_ep")], distinct_on=distinct_on
+    )
     ek = [*keys, "_ep"]
     # The chain needs several passes over the candidates and the final flags
     # one more over all rows: materialise the narrow scanned rows once.

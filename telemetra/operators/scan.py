@@ -45,14 +45,20 @@ def ordered_scan(
     order: list[str],
     scans: list[Scan],
     slice_width: int = SLICE_MS,
+    distinct_on: list[str] | None = None,
 ) -> DataFrame:
     """Add the requested scans to ``df``.
 
     ``keys`` and ``time_col`` must be non-null; ``order`` starts with
-    ``time_col`` and lists ascending sort columns.
+    ``time_col`` and lists ascending sort columns. With ``distinct_on``,
+    rows repeating those columns count once: the rows are hash-partitioned
+    by (keys, slice) a single time, and both the dedup and the scan reuse
+    that partitioning (repeats share keys and time, hence the slice).
     """
     sl = "_slice"
     x = df.withColumn(sl, F.floor(F.col(time_col) / F.lit(slice_width)))
+    if distinct_on:
+        x = x.repartition(*keys, sl).dropDuplicates([*keys, sl, *distinct_on])
     inner = Window.partitionBy(*keys, sl).orderBy(*order)
     before = inner.rowsBetween(Window.unboundedPreceding, -1)
     through = inner.rowsBetween(Window.unboundedPreceding, 0)
@@ -128,3 +134,8 @@ def ordered_scan(
             val = first_in_slice & (F.coalesce(F.col("_rows_before"), F.lit(0)) == 0)
         outputs.append(val.alias(s.out))
     return joined.select(*df.columns, *outputs)
+
+
+def drop_repeats_by(df: DataFrame, fingerprint_cols: list[str]) -> list[str] | None:
+    """The fingerprint columns to deduplicate on, when ``df`` carries them."""
+    return fingerprint_cols if all(c in df.columns for c in fingerprint_cols) else None

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from telemetra.operators.dimensions import car_register
-from telemetra.operators.frames import distinct_frames
+from telemetra.operators.frames import distinct_frames, fingerprint
+from telemetra.schemas import FRAME_COLUMNS
 from telemetra.sources import tables
 
 
@@ -14,6 +15,15 @@ def frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_frames(tables.readings(spark, data_dir))
 
 
+def keyed_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed frames with their content fingerprint, not yet deduplicated.
+
+    The per-vehicle rules deduplicate inside the shuffle that also orders
+    each vehicle's rows, so frames cross the network once.
+    """
+    return tables.readings(spark, data_dir).select(*FRAME_COLUMNS, *fingerprint())
+
+
 def register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicle register after the whole change log."""
     return car_register(tables.car_changes(spark, data_dir))

@@ -15,7 +15,7 @@ from telemetra.functions.timefmt import utc_day
 from telemetra.operators import reports, windows
 from telemetra.operators.dimensions import enrich
 from telemetra.plans import summaries
-from telemetra.plans.common import frames, register
+from telemetra.plans.common import frames, keyed_frames, register
 from telemetra.sources import tables
 
 
@@ -136,7 +136,7 @@ def fleet_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("vehicles"),
         F.sum("_n").cast("long").alias("frames"),
     )
-    fr = frames(spark, data_dir)
+    fr = keyed_frames(spark, data_dir)
 
     def measure(rows: DataFrame, col: str, name: str, has_power_type: bool) -> DataFrame:
         if not has_power_type:
@@ -166,7 +166,7 @@ def fleet_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """One battery and drive health row per vehicle and day."""
-    fr = frames(spark, data_dir)
+    fr = keyed_frames(spark, data_dir)
     base = _day_frames(spark, data_dir).groupBy("vin", "cur_date").agg(
         F.max("max_temperature").alias("max_temperature"),
         F.min("insulation_resistance").alias("min_insulation_resistance"),

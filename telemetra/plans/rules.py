@@ -11,26 +11,26 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.timefmt import local_text, minutes, window_bounds
 from telemetra.operators import episodes, windows
-from telemetra.plans.common import frames
+from telemetra.plans.common import frames, keyed_frames
 
 
 def alert_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """New-alert flag per alert frame."""
-    return episodes.alert_onsets(frames(spark, data_dir)).select(
+    return episodes.alert_onsets(keyed_frames(spark, data_dir)).select(
         "vin", "timestamp", "alarm_level", "alarm_sign", "alert_ct"
     )
 
 
 def overheat_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overheating onset flag per frame."""
-    return episodes.overheat_onsets(frames(spark, data_dir)).select(
+    return episodes.overheat_onsets(keyed_frames(spark, data_dir)).select(
         "vin", "timestamp", "max_temperature", "battery_abnormal_ct"
     )
 
 
 def overvoltage_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Over-voltage onsets with a latch that never expires."""
-    return episodes.overvoltage_onsets(frames(spark, data_dir), ttl_ms=None).select(
+    return episodes.overvoltage_onsets(keyed_frames(spark, data_dir), ttl_ms=None).select(
         "vin", "timestamp", "max_voltage", "battery_voltage_warn_times"
     )
 
@@ -39,7 +39,7 @@ def overvoltage_onsets_expiring(
     spark: SparkSession, data_dir: str, ttl_ms: int = episodes.LATCH_TTL_MS
 ) -> DataFrame:
     """Over-voltage onsets whose latch also re-arms ``ttl_ms`` after a trigger."""
-    return episodes.overvoltage_onsets(frames(spark, data_dir), ttl_ms=ttl_ms).select(
+    return episodes.overvoltage_onsets(keyed_frames(spark, data_dir), ttl_ms=ttl_ms).select(
         "vin", "timestamp", "max_voltage", "battery_voltage_warn_times"
     )
 
@@ -57,19 +57,19 @@ CHARGE_COLUMNS = [
 
 def charge_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charge-cycle starts split fast and slow, latch without expiry."""
-    return episodes.charge_onsets(frames(spark, data_dir), ttl_ms=None).select(*CHARGE_COLUMNS)
+    return episodes.charge_onsets(keyed_frames(spark, data_dir), ttl_ms=None).select(*CHARGE_COLUMNS)
 
 
 def charge_onsets_expiring(
     spark: SparkSession, data_dir: str, ttl_ms: int = episodes.LATCH_TTL_MS
 ) -> DataFrame:
     """Charge-cycle starts whose latch also re-arms ``ttl_ms`` after a start."""
-    return episodes.charge_onsets(frames(spark, data_dir), ttl_ms=ttl_ms).select(*CHARGE_COLUMNS)
+    return episodes.charge_onsets(keyed_frames(spark, data_dir), ttl_ms=ttl_ms).select(*CHARGE_COLUMNS)
 
 
 def odometer_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance gained per running frame and the odometer high-water mark."""
-    return episodes.odometer_deltas(frames(spark, data_dir)).select(
+    return episodes.odometer_deltas(keyed_frames(spark, data_dir)).select(
         "vin", "timestamp", "raw_mileage", "mileage", "one_count"
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemetra.operators import windows
 from telemetra.operators.dimensions import enrich
-from telemetra.plans.common import frames, register
+from telemetra.plans.common import frames, keyed_frames, register
 from telemetra.schemas import DIM3, DIM5, WINDOW_KEY
 
 ALERT_COUNT_COLUMNS = [*WINDOW_KEY, *DIM5, "alert_level", "alert_ct"]
@@ -46,13 +46,13 @@ DISTANCE_COLUMNS = [*WINDOW_KEY, "mileage", "one_count"]
 
 def alert_count_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """New alert onsets per vehicle, alarm level and 30-minute window."""
-    s = windows.alert_counts(frames(spark, data_dir))
+    s = windows.alert_counts(keyed_frames(spark, data_dir))
     return enrich(s, register(spark, data_dir), DIM5).select(*ALERT_COUNT_COLUMNS)
 
 
 def battery_heat_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest battery temperature and overheating onsets per 30 minutes."""
-    s = windows.battery_heat(frames(spark, data_dir))
+    s = windows.battery_heat(keyed_frames(spark, data_dir))
     return enrich(s, register(spark, data_dir), DIM5).select(*BATTERY_HEAT_COLUMNS)
 
 
@@ -81,14 +81,14 @@ def discharge_totals_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def voltage_spread_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell-voltage maximum, spread and over-voltage onsets per 5 minutes."""
-    return windows.voltage_spread(frames(spark, data_dir)).select(*VOLTAGE_SPREAD_COLUMNS)
+    return windows.voltage_spread(keyed_frames(spark, data_dir)).select(*VOLTAGE_SPREAD_COLUMNS)
 
 
 def charge_cycles_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charge-cycle starts (fast and slow) per vehicle and 10 minutes."""
-    return windows.charge_cycles(frames(spark, data_dir)).select(*CHARGE_CYCLE_COLUMNS)
+    return windows.charge_cycles(keyed_frames(spark, data_dir)).select(*CHARGE_CYCLE_COLUMNS)
 
 
 def distance_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Odometer high-water mark and distance per running vehicle and 3 minutes."""
-    return windows.distance(frames(spark, data_dir)).select(*DISTANCE_COLUMNS)
+    return windows.distance(keyed_frames(spark, data_dir)).select(*DISTANCE_COLUMNS)
