@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from telemetra.operators.frames import FP1, FP2
 from telemetra.operators.latch import latch_onsets
-from telemetra.operators.scan import MAX_BEFORE, PREV, Scan, drop_repeats_by, ordered_scan
+from telemetra.operators.scan import MAX_BEFORE, PREV, SUM_THROUGH, Scan, drop_repeats_by, ordered_scan
 
 # Alarm limits in device units: battery overheating above 350, cell
 # over-voltage above 35 (exactly 35 neither triggers nor re-arms), fast
@@ -200,3 +200,42 @@ def odometer_deltas(
         gain.alias("one_count"),
         *rest,
     )
+
+
+def charge_sessions(frames: DataFrame, fast_current: int = FAST_CHARGE_CURRENT) -> DataFrame:
+    """Charging sessions per vehicle.
+
+    A session runs from a cycle start (status 1 or 2 while the latch is armed)
+    to the next status 3 or 4, and covers the status 1 and 2 frames in
+    between. Each is one grouped aggregate over (vehicle, episode), combined
+    map-side, so a long session is never gathered in one place.
+    """
+    cols = ["vin", "timestamp", "charge_status", "electric_current", "voltage"]
+    f = _nonnull(frames, "vin", "timestamp", "charge_status", "electric_current")
+    f, fp = _select(f, cols)
+    st = F.col("charge_status")
+    f = f.withColumn("_rearm", st.isin(*CHARGE_REARM_CODES).cast("long"))
+    order = ["timestamp", "charge_status", "electric_current"]
+    s = ordered_scan(f, ["vin"], "timestamp", order, [Scan(SUM_THROUGH, "_rearm", "_ep")], distinct_on=fp)
+    charging = s.where(st.isin(*CHARGE_START_CODES))
+    first = F.struct(*order)
+    g = charging.groupBy("vin", "_ep").agg(
+        F.min("timestamp").alias("session_start"),
+        F.max("timestamp").alias("session_end"),
+        F.count(F.lit(1)).alias("frames"),
+        F.min_by("electric_current", first).alias("_start_current"),
+        F.max("electric_current").alias("max_current"),
+        F.sum(F.col("voltage").cast("long") * F.col("electric_current").cast("long")).alias(
+            "energy_proxy"
+        ),
+    )
+    return g.select(
+        "vin",
+        F.to_date(F.timestamp_millis(F.col("session_start"))).alias("cur_date"),
+        "session_start",
+        "session_end",
+        "frames",
+        (F.col("_start_current") > fast_current).alias("fast"),
+        "max_current",
+        "energy_proxy",
+    )

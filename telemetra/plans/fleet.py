@@ -250,3 +250,11 @@ def cell_voltage_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFra
     return g.select(
         "vin", "cur_date", "cells", F.col("_q")[0].alias("p05"), F.col("_q")[1].alias("p95"), "max_cell"
     )
+
+
+def charge_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charging sessions per vehicle: start, end, frames, fast or slow start,
+    highest current and the sum of voltage × current in device units."""
+    from telemetra.operators import episodes
+
+    return episodes.charge_sessions(keyed_frames(spark, data_dir))

@@ -217,3 +217,32 @@ def test_vehicle_health_daily(spark, data):
         for r in fleet.vehicle_health_daily(spark, data).collect()
     }
     assert got == want
+
+
+def test_charge_sessions_match_model(spark, data):
+    rows = models.distinct_frames(
+        data,
+        ["vin", "timestamp", "charge_status", "electric_current", "voltage"],
+        "vin is not null and timestamp is not null and charge_status is not null "
+        "and electric_current is not null",
+    )
+    want = []
+    for vin, frames in models.by_vehicle(rows, lambda r: (r[1], r[2], r[3])).items():
+        cur = None
+        for _, ts, st, c, v in frames + [(vin, None, 3, 0, None)]:
+            if st in (3, 4):
+                if cur:
+                    want.append((vin, cur[0], cur[1], cur[2], cur[3] > 180, cur[4], cur[5]))
+                cur = None
+            elif st in (1, 2):
+                e = None if v is None else v * c
+                if cur is None:
+                    cur = [ts, ts, 1, c, c, e]
+                else:
+                    cur[1], cur[2], cur[4] = ts, cur[2] + 1, max(cur[4], c)
+                    cur[5] = e if cur[5] is None else (cur[5] if e is None else cur[5] + e)
+    got = [
+        (r["vin"], r["session_start"], r["session_end"], r["frames"], r["fast"], r["max_current"], r["energy_proxy"])
+        for r in fleet.charge_sessions(spark, data).collect()
+    ]
+    assert sorted(got, key=str) == sorted(want, key=str)

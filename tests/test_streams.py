@@ -16,8 +16,6 @@ from telemetra.plans import reference_sql, streams
 
 import models
 
-FRAME_EXCLUDE = "ingest_time"
-
 
 def arrivals(data_dir: str, columns: list[str]) -> list[tuple]:
     """(arrival_us, *columns) per distinct frame, clock faults removed."""
