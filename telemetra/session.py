@@ -54,6 +54,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir"
     )
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError(
+                "set spark.checkpoint.dir to a folder shared by all executors; "
+                "jobs that cut lineage write there"
+            )
         configured = tempfile.mkdtemp(prefix="telemetra-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
