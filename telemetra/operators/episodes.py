@@ -239,3 +239,29 @@ def charge_sessions(frames: DataFrame, fast_current: int = FAST_CHARGE_CURRENT)
         "max_current",
         "energy_proxy",
     )
+
+
+def level_escalations(frames: DataFrame) -> DataFrame:
+    """Per vehicle and UTC day: frames whose alarm level rises above the
+    vehicle's previous frame's level, the highest level and the first rise.
+
+    Every frame with a level counts, alert or not, in order of timestamp then
+    level; the previous frame may lie on an earlier day.
+    """
+    f = _nonnull(frames, "vin", "timestamp", "alarm_level")
+    f, fp = _select(f, ["vin", "timestamp", "alarm_level"])
+    s = ordered_scan(
+        f,
+        ["vin"],
+        "timestamp",
+        ["timestamp", "alarm_level"],
+        [Scan(PREV, "alarm_level", "_prev_level")],
+        distinct_on=fp,
+    )
+    rises = F.col("_prev_level").isNotNull() & (F.col("alarm_level") > F.col("_prev_level"))
+    day = F.to_date(F.timestamp_millis(F.col("timestamp")))
+    return s.groupBy("vin", day.alias("cur_date")).agg(
+        F.count(F.when(rises, F.lit(1))).alias("escalations"),
+        F.max("alarm_level").alias("max_level"),
+        F.min(F.when(rises, F.col("timestamp"))).alias("first_escalation"),
+    )

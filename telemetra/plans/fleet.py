@@ -258,3 +258,11 @@ def charge_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     from telemetra.operators import episodes
 
     return episodes.charge_sessions(keyed_frames(spark, data_dir))
+
+
+def alert_level_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle and day, how often the alarm level rose, the highest level
+    and when it first rose: worsening faults."""
+    from telemetra.operators import episodes
+
+    return episodes.level_escalations(keyed_frames(spark, data_dir))

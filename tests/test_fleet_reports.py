@@ -246,3 +246,27 @@ def test_charge_sessions_match_model(spark, data):
         for r in fleet.charge_sessions(spark, data).collect()
     ]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_alert_level_escalations_match_model(spark, data):
+    rows = models.distinct_frames(
+        data, ["vin", "timestamp", "alarm_level"], "vin is not null and timestamp is not null and alarm_level is not null"
+    )
+    want = {}
+    for vin, frames in models.by_vehicle(rows, lambda r: (r[1], r[2])).items():
+        prev = None
+        for _, ts, level in frames:
+            k = (vin, models.utc_day(ts))
+            n, hi, first = want.get(k, (0, None, None))
+            rose = prev is not None and level > prev
+            want[k] = (
+                n + (1 if rose else 0),
+                level if hi is None else max(hi, level),
+                ts if rose and first is None else first,
+            )
+            prev = level
+    got = {
+        (r["vin"], r["cur_date"]): (r["escalations"], r["max_level"], r["first_escalation"])
+        for r in fleet.alert_level_escalations(spark, data).collect()
+    }
+    assert got == want
