@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job relies on: UTC session time (window bounds and days are UTC),
@@ -65,6 +66,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to reliable storage so later plans start from it."""
+    """Materialise ``df`` to reliable storage so later plans start from it.
+
+    The rows are kept while the checkpoint is written, so the plan runs once
+    rather than once for the action and again for the checkpoint files.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
