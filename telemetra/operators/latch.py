@@ -75,14 +75,15 @@ def latch_onsets(
         return _chain_in_sequence(x, ek, order, event_time, ttl, out).select(*df.columns, out)
 
     cands = x.where(F.col("_cand")).select(*ek, F.col(time_col).alias("_t")).distinct()
-    cands = cut_lineage(cands)
     # An episode whose candidates all lie within ``ttl`` of its first one only
     # triggers once; only longer episodes need the chain.
     spans = cands.groupBy(*ek).agg(F.min("_t").alias("_t"), F.max("_t").alias("_last"))
     roots = spans.select(*ek, "_t")
     long_eps = spans.where(F.col("_last") - F.col("_t") >= F.lit(ttl)).select(*ek)
-    chained = trigger_chain(cands.join(long_eps, on=ek, how="left_semi"), ek, ttl)
-    fires = roots.unionByName(chained).distinct()
+    fires = roots
+    if not long_eps.isEmpty():
+        chained = trigger_chain(cands.join(long_eps, on=ek, how="left_semi"), ek, ttl)
+        fires = roots.unionByName(chained).distinct()
 
     # Among candidates sharing a timestamp only the first in order can trigger.
     first = (
@@ -139,7 +140,7 @@ def trigger_chain(
         lookup.where(F.col("_kind") == 0).select(*ek, F.col("_src").alias(node), "_nxt")
     )
 
-    parts = [cut_lineage(cands.groupBy(*ek).agg(F.min(node).alias(node)))]
+    parts = [cands.groupBy(*ek).agg(F.min(node).alias(node))]
     while True:
         reached = _union(parts)
         step = (
@@ -203,10 +204,13 @@ def _chain_in_sequence(
     )
     roots = spans.select(*ek, "_pos")
     long_eps = spans.where(F.col("_last") - F.col("_t0") >= F.lit(ttl)).select(*ek)
-    chained = trigger_chain(
-        nodes.join(long_eps, on=ek, how="left_semi"), ek, ttl, node="_pos", coord="_m"
-    )
-    fires = roots.unionByName(chained).distinct().withColumn("_fire_hit", F.lit(True))
+    fires = roots
+    if not long_eps.isEmpty():
+        chained = trigger_chain(
+            nodes.join(long_eps, on=ek, how="left_semi"), ek, ttl, node="_pos", coord="_m"
+        )
+        fires = roots.unionByName(chained).distinct()
+    fires = fires.withColumn("_fire_hit", F.lit(True))
 
     rows = x.withColumn("_pos", F.struct(*order))
     first = Window.partitionBy(*ek, "_pos", "_cand").orderBy(*order)
