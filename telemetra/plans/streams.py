@@ -116,3 +116,45 @@ def late_frame_counts(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Window size and watermark delay of each continuous summary job.
+JOB_TIMING = {
+    "alert_count": (minutes(30), ALERT_DELAY),
+    "battery_heat": (minutes(30), BATTERY_HEAT_DELAY),
+    "motor_heat": (minutes(30), MOTOR_HEAT_DELAY),
+    "motor_current": (minutes(10), MOTOR_CURRENT_DELAY),
+    "charge_totals": (minutes(3), CHARGE_DELAY),
+    "discharge_totals": (minutes(3), DISCHARGE_DELAY),
+    "voltage_spread": (minutes(5), VOLTAGE_DELAY),
+    "charge_cycles": (minutes(10), CYCLE_DELAY),
+    "distance": (minutes(3), DISTANCE_DELAY),
+}
+
+
+def late_frames_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per continuous summary job, the frames its window size and watermark
+    delay leave out as late (before the job's own filter), and the largest
+    lag behind the watermark: what each delay costs."""
+    frames = replay.arrivals(tables.readings(spark, data_dir)).where(
+        F.col("vin").isNotNull() & F.col("timestamp").isNotNull()
+    )
+    parts = []
+    for job, (size, delay) in JOB_TIMING.items():
+        w = replay.with_watermark(frames, delay).where(replay.late_flag(size))
+        parts.append(
+            w.agg(
+                F.count(F.lit(1)).alias("late_frames"),
+                F.max(F.col("watermark") + F.lit(delay) - F.col("timestamp")).alias("max_lag_ms"),
+            ).select(
+                F.lit(job).alias("job"),
+                F.lit(size).cast("long").alias("size_ms"),
+                F.lit(delay).cast("long").alias("delay_ms"),
+                "late_frames",
+                "max_lag_ms",
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

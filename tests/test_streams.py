@@ -205,3 +205,14 @@ def test_arrival_ordered_latch_with_short_expiry(spark, data):
     assert Counter(
         (r["vin"], r["timestamp"], r["max_voltage"], r["battery_voltage_warn_times"]) for r in got.collect()
     ) == want
+
+
+def test_late_frames_by_job_counts_each_jobs_late_frames(spark, data):
+    rows = arrivals(data, ["vin", "timestamp"])
+    rows = [r for r in rows if r[1] is not None and r[2] is not None]
+    got = {r["job"]: (r["late_frames"], r["max_lag_ms"]) for r in streams.late_frames_by_job(spark, data).collect()}
+    assert set(got) == set(streams.JOB_TIMING)
+    for job, (size, delay) in streams.JOB_TIMING.items():
+        marks = watermarks(rows, 2, delay)
+        lags = [marks[a] + delay - ts for a, _, ts in rows if is_late(ts, size, marks[a])]
+        assert got[job] == (len(lags), max(lags) if lags else None)
