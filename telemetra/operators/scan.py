@@ -127,7 +127,10 @@ def ordered_scan(
         elif s.kind == MAX_BEFORE:
             val = F.greatest(inn, car)
         elif s.kind == SUM_THROUGH:
-            val = inn + F.coalesce(car, F.lit(0))
+            zero = F.lit(0)
+            val = F.when(inn.isNull() & car.isNull(), F.lit(None)).otherwise(
+                F.coalesce(inn, zero) + F.coalesce(car, zero)
+            )
         elif s.kind == MIN_AFTER:
             val = F.least(inn, car)
         else:
