@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm import exact_dedup, language_id, licenses, mixing, packing, quality_classifier, quality_rules
+from telemetra.llm import exact_dedup, language_id, licenses, mixing, near_dedup, packing, quality_classifier, quality_rules
 from telemetra.llm.store import held_out
 
 
@@ -57,3 +57,8 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and detected licenses of each document."""
     return licenses.scan(table(spark, folder, "documents")).drop("detections")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, its group of similar texts and whether it stays."""
+    return near_dedup.near_duplicates(table(spark, folder, "documents"))
