@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm import exact_dedup, language_id, licenses, mixing, near_dedup, packing, quality_classifier, quality_rules
+from telemetra.llm import (
+    exact_dedup,
+    language_id,
+    licenses,
+    mixing,
+    near_dedup,
+    packing,
+    quality_classifier,
+    quality_rules,
+    substring_dedup,
+)
 from telemetra.llm.store import held_out
 
 
@@ -62,3 +72,8 @@ def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, its group of similar texts and whether it stays."""
     return near_dedup.near_duplicates(table(spark, folder, "documents"))
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when strings that occur again are removed."""
+    return substring_dedup.remove_repeats(table(spark, folder, "documents"), with_bytes=False)
