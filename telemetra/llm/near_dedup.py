@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.llm.components import connected_components
-from telemetra.llm.store import written
+from telemetra.llm.store import possibly_in, written
 from telemetra.llm.text import mixed, slices, windows, word_hashes
 
 #: Words in a shingle.
@@ -81,42 +82,53 @@ def minhashes(shingles: np.ndarray) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_hash`` (null for an empty set), ``minwise``."""
-    schema = "doc_id long, n_shingles long, set_hash binary, minwise binary"
+    """``doc_id``, ``n_shingles``, ``set_hash``, ``minwise`` and ``sketch``.
+
+    The last three are null for an empty set.
+    """
+    schema = "doc_id long, n_shingles long, set_hash binary, minwise binary, sketch binary"
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in slices(batch):
                 sets = shingle_sets(texts)
                 digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-                minima = [minhashes(s).astype("<u4").tobytes() if len(s) else None for s in sets]
+                minima = [minhashes(s) if len(s) else None for s in sets]
+                columns = (
+                    digests,
+                    [None if m is None else m.astype("<u4").tobytes() for m in minima],
+                    [None if m is None else m.astype(np.uint8).tobytes() for m in minima],
+                )
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary()), pa.array(minima, pa.binary())],
-                    names=["doc_id", "n_shingles", "set_hash", "minwise"],
+                    [part.column("doc_id"), pa.array(map(len, sets), pa.int64()), *(pa.array(c, pa.binary()) for c in columns)],
+                    names=["doc_id", "n_shingles", "set_hash", "minwise", "sketch"],
                 )
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(describe, schema)
 
 
-def tree_nodes(representatives: DataFrame, level: int) -> DataFrame:
-    """The node of each text at a level of each tree, and the node above it."""
-    schema = "doc_id long, above long, node long, sketch binary"
+def branch(rows: DataFrame, level: int) -> DataFrame:
+    """The node of each text at a level of its tree: ``doc_id``, ``tree``, ``node``.
+
+    At level 0 ``rows`` has ``doc_id`` and ``minwise``, and each text enters all trees.
+    Further down it has the ``tree`` and ``node`` that a text comes from as well.
+    """
     # The coordinates that a tree branches by, one for each level.
     order = np.array([np.random.default_rng(tree).permutation(COORDINATES)[:LEVELS] for tree in range(TREES)])
 
-    def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             minima = np.frombuffer(b"".join(batch.column("minwise").to_pylist()), "<u4").reshape(-1, COORDINATES)
-            sketches = pa.array([r.tobytes() for r in (minima & 0xFF).astype(np.uint8)], pa.binary())
-            for tree, coordinates in enumerate(order):
-                path = np.full(len(minima), tree + 1, np.uint64)
-                for k in range(level):
-                    above, path = path, mixed(path * np.uint64(0x9E3779B97F4A7C15) + minima[:, coordinates[k]])
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(above.view(np.int64)), pa.array(path.view(np.int64)), sketches], names=["doc_id", "above", "node", "sketch"])
+            each = np.arange(len(minima))
+            for start in range(TREES) if level == 0 else [None]:
+                tree = batch.column("tree").to_numpy() if start is None else np.full(len(minima), start, np.int32)
+                above = batch.column("node").to_numpy().view(np.uint64) if start is None else mixed(tree.astype(np.uint64) + np.uint64(1))
+                node = mixed(above * np.uint64(0x9E3779B97F4A7C15) + minima[each, order[tree, level]])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(tree), pa.array(node.view(np.int64))], names=["doc_id", "tree", "node"])
 
-    return representatives.select("doc_id", "minwise").mapInArrow(branch, schema)
+    return rows.mapInArrow(step, "doc_id long, tree int, node long")
 
 
 def sketch_links(ids: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -171,28 +183,26 @@ def compare_nodes(nodes: DataFrame) -> DataFrame:
 def candidate_links(representatives: DataFrame) -> DataFrame:
     """Links whose connected components hold every similar pair.
 
-    Nodes that are still large at the last level hold texts that agree in ``LEVELS``
-    coordinates. Their members are all linked to the first, without a look at their
-    sketches, which adds candidates and drops none.
+    Texts that are alone in a node are done with there. Only ids and nodes are shuffled
+    to find that out; sketches follow for the texts that are left. Nodes that are still
+    large at the last level hold texts that agree in ``LEVELS`` coordinates. Their members
+    are all linked to the first, without a look at their sketches, which adds candidates
+    and drops none.
     """
-    found, heavy = [], None
-    for level in range(1, LEVELS + 1):
-        nodes = tree_nodes(representatives, level)
-        if heavy is not None:
-            nodes = nodes.join(heavy.withColumnRenamed("node", "above"), "above", "left_semi")
-        sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"))
-        heavy = written(sizes.where(F.col("n") > NODE_TEXTS))
-        none = heavy.isEmpty()
-        found.append(written(compare_nodes(nodes if none else nodes.join(heavy, "node", "left_anti"))))
-        if none:
+    rows, found = representatives.select("doc_id", "minwise"), []
+    for level in range(LEVELS):
+        nodes = written(branch(rows, level))
+        sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")).where("n > 1")
+        members = written(nodes.join(sizes, "node"))
+        small = members.where(F.col("n") <= NODE_TEXTS).select("doc_id", "node")
+        found.append(compare_nodes(small.join(representatives.select("doc_id", "sketch"), "doc_id")))
+        large = members.where(F.col("n") > NODE_TEXTS)
+        if large.isEmpty():
             break
-        if level == LEVELS:
-            found.append(nodes.join(heavy, "node").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
-        heavy = heavy.select("node")
-    out = found[0]
-    for more in found[1:]:
-        out = out.union(more)
-    return out
+        if level == LEVELS - 1:
+            found.append(large.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+        rows = large.select("doc_id", "tree", "node").join(representatives.select("doc_id", "minwise"), "doc_id")
+    return reduce(DataFrame.union, found)
 
 
 def set_links(ids: list[int], sets: list[np.ndarray], percent: int = SIMILARITY) -> Iterator[tuple[int, int]]:
@@ -265,7 +275,8 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(tasks, "doc_id").select("component", "pair.x", "pair.y", "doc_id", "text")
+    texts = possibly_in(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id", clusters.select("id"))
+    texts = texts.join(tasks, "doc_id").select("component", "pair.x", "pair.y", "doc_id", "text")
     return texts.mapInArrow(shingle, schema).repartition("component", "x", "y").sortWithinPartitions("component", "x", "y").mapInArrow(confirm, "a long, b long")
 
 
@@ -278,8 +289,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     row without one is never linked; its ``component_id`` is null and it is kept.
     """
     sets = written(describe_sets(docs))
-    same = sets.where("set_hash is not null and doc_id is not null").groupBy("set_hash").agg(F.min(F.struct("doc_id", "minwise")).alias("least"))
-    representatives = written(same.select("set_hash", "least.doc_id", "least.minwise"))
+    same = sets.where("set_hash is not null and doc_id is not null").groupBy("set_hash").agg(F.min(F.struct("doc_id", "minwise", "sketch")).alias("least"))
+    representatives = written(same.select("set_hash", "least.*"))
     clusters = written(connected_components(candidate_links(representatives)))
     linked = written(confirmed_links(docs, clusters))
     copies = sets.join(representatives.select("set_hash", F.col("doc_id").alias("b")), "set_hash").select(F.col("doc_id").alias("a"), "b")
