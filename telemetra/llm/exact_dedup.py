@@ -46,7 +46,7 @@ def exact_duplicates(docs: DataFrame, support: float = 0.001) -> DataFrame:
     rows = written(
         docs.select(
             F.col("doc_id").cast("long").alias("doc_id"),
-            F.unhex(F.sha2(squeezed(F.col("text")), 256)).alias("digest"),
+            F.sha2(squeezed(F.col("text")), 256).alias("digest"),
             F.struct(
                 F.char_length(F.coalesce("text", F.lit(""))).alias("points"),
                 F.bitwise_not(F.col("doc_id").cast("long")).alias("reversed_id"),
@@ -55,7 +55,7 @@ def exact_duplicates(docs: DataFrame, support: float = 0.001) -> DataFrame:
         )
     )
     candidates = rows.stat.freqItems(["digest"], support).select(
-        F.explode("digest_freqItems").alias("digest")
+        F.explode(F.array_distinct("digest_freqItems")).alias("digest")
     )
     best = [F.max("rank").alias("best"), F.count(F.lit(1)).alias("group_size")]
     frequent = rows.join(F.broadcast(candidates), "digest").groupBy("digest").agg(*best)
@@ -77,7 +77,7 @@ def exact_duplicates(docs: DataFrame, support: float = 0.001) -> DataFrame:
             F.bitwise_not("best.reversed_id").alias("keep_id"),
             "group_size",
             (F.col("rank.row") == F.col("best.row")).alias("kept"),
-            F.lower(F.hex("digest")).alias("text_sha256"),
+            F.col("digest").alias("text_sha256"),
         )
     )
 
