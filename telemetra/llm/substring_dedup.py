@@ -97,7 +97,7 @@ def segments(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.nda
 
 
 def _rows(schema: str, columns: list) -> pa.RecordBatch:
-    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "string": pa.string()}
+    kinds = {"long": pa.int64(), "array<long>": pa.list_(pa.int64()), "binary": pa.binary(), "string": pa.string()}
     fields = [x.split() for x in schema.split(", ")]
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, kinds[k]) for c, (_, k) in zip(columns, fields)], names=[n for n, _ in fields])
 
@@ -142,11 +142,12 @@ def repeated_marks(texts: DataFrame) -> DataFrame:
 
 
 def suffix_buckets(texts: DataFrame) -> DataFrame:
-    """The segments whose marks are repeated: ``mark``, ``row``, ``start``, ``bytes``.
+    """The segments whose marks are repeated: ``mark``, ``row``, ``starts``, ``bytes``.
 
-    ``texts`` has ``row``, ``text`` and ``marks``, the repeated marks of the text.
+    ``texts`` has ``row``, ``text`` and ``marks``, the repeated marks of the text. A
+    segment that a text has again and again is given once, with all its starts.
     """
-    schema = "mark long, row long, start long, bytes binary"
+    schema = "mark long, row long, starts array<long>, bytes binary"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,7 +159,10 @@ def suffix_buckets(texts: DataFrame) -> DataFrame:
                     mark = mark.view(np.int64)
                     chosen = np.flatnonzero(np.isin(mark, np.array(wanted, np.int64)))
                     ends = last[chosen] + LENGTH
-                    out += [(m, row, a, raw[a:b]) for m, a, b in zip(mark[chosen].tolist(), first[chosen].tolist(), ends.tolist())]
+                    starts: dict[tuple[int, bytes], list[int]] = {}
+                    for m, a, b in zip(mark[chosen].tolist(), first[chosen].tolist(), ends.tolist()):
+                        starts.setdefault((m, raw[a:b]), []).append(a)
+                    out += [(m, row, places, content) for (m, content), places in starts.items()]
                 if out:
                     yield _rows(schema, list(zip(*out)))
 
@@ -204,14 +208,14 @@ def sort_buckets(buckets: DataFrame) -> DataFrame:
         block: dict[bytes, set[tuple[int, int]]] = {}
         held, mark = 0, None
         for batch in batches:
-            for now, row, start, part in zip(*(c.to_pylist() for c in batch.columns)):
+            for now, row, starts, part in zip(*(c.to_pylist() for c in batch.columns)):
                 if now != mark and held >= BLOCK_BYTES:
                     yield from flush(block)
                     block, held = {}, 0
                 mark = now
                 if part not in block:
                     block[part], held = set(), held + len(part)
-                block[part].add((row, start))
+                block[part].update((row, start) for start in starts)
         yield from flush(block)
 
     def flush(block: dict[bytes, set[tuple[int, int]]]) -> Iterator[pa.RecordBatch]:
@@ -226,7 +230,7 @@ def sort_buckets(buckets: DataFrame) -> DataFrame:
         if out:
             yield _rows(schema, list(zip(*out)))
 
-    return buckets.repartition("mark").sortWithinPartitions("mark").select("mark", "row", "start", "bytes").mapInArrow(sort, schema)
+    return buckets.repartition("mark").sortWithinPartitions("mark").select("mark", "row", "starts", "bytes").mapInArrow(sort, schema)
 
 
 def cut_texts(texts: DataFrame, with_bytes: bool) -> DataFrame:
