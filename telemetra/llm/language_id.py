@@ -115,18 +115,26 @@ def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     return LanguageModel(rows.astype(np.float32), found["lang"].tolist())
 
 
-def identify(docs: DataFrame, learn_from: Column, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``; other columns stay as they are.
+def predictor(docs: DataFrame, learn_from: Column, sample_rows: int = SAMPLE_ROWS) -> Column:
+    """``lang_pred`` and ``score`` of the column ``text``, as one column.
 
-    The model learns from rows where ``learn_from`` holds, and predicts from the text
-    alone. A text that is null or has no letter, and every text if there is nothing
-    to learn from, gives ``und`` with score 0. Repeated rows get the same answer.
+    The model learns from rows of ``docs`` where ``learn_from`` holds, and predicts from
+    the text alone. A text that is null or has no letter, and every text if there is
+    nothing to learn from, gives ``und`` with score 0.
     """
-    spark = docs.sparkSession
-    model = spark.sparkContext.broadcast(fit(docs.where(learn_from), sample_rows))
+    model = docs.sparkSession.sparkContext.broadcast(fit(docs.where(learn_from), sample_rows))
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.value.predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    return docs.withColumn("_found", predict("text")).select(*docs.columns, "_found.lang_pred", "_found.score")
+    return predict("text")
+
+
+def identify(docs: DataFrame, learn_from: Column, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score`` of each row, see ``predictor``.
+
+    These two replace columns of the same names; others stay as they are.
+    """
+    others = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    return docs.withColumn("_found", predictor(docs, learn_from, sample_rows)).select(*others, "_found.lang_pred", "_found.score")
