@@ -127,7 +127,7 @@ def test_events_fold_into_final_messages(spark):
         (1, 1, 0, "start", "assistant", ""), (1, 1, 1, "delta", None, "draft"), (1, 1, 2, "regenerate", None, None),
         (1, 1, 3, "delta", None, "<|im_end|>"), (1, 2, 0, "start", "assistant", "x"), (1, 2, 1, "edit", None, "y"),
         (2, 0, 5, "delta", None, "no start"), (None, None, 0, "start", "a\nb%", "t"),
-    ]
+    ]
     random.Random(1).shuffle(log)
     events = spark.createDataFrame(log, "conv_id long, turn long, seq long, kind string, role string, text string")
     formatted = chat.format_conversations(events)
