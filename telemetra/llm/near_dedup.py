@@ -250,34 +250,30 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
     # With several blocks, a block is searched along with each other one, not alone.
     apart = F.when(F.col("blocks") > 1, F.filter(others, lambda p: p["x"] != p["y"])).otherwise(others)
     tasks = clusters.join(sizes, "component").withColumn("block", block).select(F.col("id").alias("doc_id"), "component", F.explode(apart).alias("pair"))
-    schema = "component long, x int, y int, doc_id long, shingles binary"
-
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, texts in slices(batch):
-                sets = pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("component", "x", "y", "doc_id")), sets], names=["component", "x", "y", "doc_id", "shingles"])
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, ids, sets = None, [], []
         for batch in batches:
-            found = []
-            for *now, doc_id, shingles in zip(*(batch.column(c).to_pylist() for c in ("component", "x", "y", "doc_id", "shingles"))):
-                if now != key:
-                    if len(ids) > 1:
-                        found += set_links(ids, sets)
-                    key, ids, sets = now, [], []
-                ids.append(doc_id)
-                sets.append(np.frombuffer(shingles, np.uint64))
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
+            for part, texts in slices(batch):
+                found = []
+                keys = zip(*(part.column(c).to_pylist() for c in ("component", "x", "y")))
+                for now, doc_id, shingles in zip(keys, part.column("doc_id").to_pylist(), shingle_sets(texts)):
+                    if now != key:
+                        if len(ids) > 1:
+                            found += set_links(ids, sets)
+                        key, ids, sets = now, [], []
+                    if len(shingles):
+                        ids.append(doc_id)
+                        sets.append(shingles)
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
         found = list(set_links(ids, sets)) if len(ids) > 1 else []
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
 
     texts = possibly_in(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id", clusters.select("id"))
     texts = texts.join(tasks, "doc_id").select("component", "pair.x", "pair.y", "doc_id", "text")
-    return texts.mapInArrow(shingle, schema).repartition("component", "x", "y").sortWithinPartitions("component", "x", "y").mapInArrow(confirm, "a long, b long")
+    return texts.repartition("component", "x", "y").sortWithinPartitions("component", "x", "y").mapInArrow(confirm, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

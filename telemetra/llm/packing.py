@@ -33,7 +33,7 @@ SEQUENCE = 4096
 #: The id that ends each document.
 END_ID = 1
 #: Words of which a task remembers the tokens.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 600_000
 #: Parts into which pieces of one length are dealt for ranking.
 RANK_PARTS = 64
 #: Partial fillings that the search looks at for one longest piece.
@@ -94,7 +94,8 @@ class WordTokens:
         seen = set().union(*words)
         new = seen.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known, new = {"": b""}, seen
+            # Words that come again here are the frequent ones; the others go.
+            self.known = {w: self.known[w] for w in seen.difference(new)} | {"": b""}
         if new:
             self._learn(new)
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
