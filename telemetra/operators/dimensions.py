@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from telemetra.functions.json_text import is_object
 from telemetra.operators.scan import PREV_NONNULL, Scan, ordered_scan
 from telemetra.schemas import CAR_INFO_FIELDS, DATE_CODE_FIELDS, DIM5
 
@@ -40,10 +41,6 @@ def _image(op: Column, before: Column, after: Column) -> Column:
     return F.when(op == "d", before).otherwise(after)
 
 
-def _is_object(text: Column) -> Column:
-    return F.json_object_keys(text).isNotNull()
-
-
 def normalise_changes(changes: DataFrame) -> DataFrame:
     """Row image, op, row key and target table (``dim_`` + table) per seq."""
     routed = route_changes(changes).dropDuplicates(["seq"])
@@ -54,7 +51,7 @@ def normalise_changes(changes: DataFrame) -> DataFrame:
     return routed.select(
         "seq",
         "op",
-        F.when(_is_object(data), key).alias("row_key"),
+        F.when(is_object(data), key).alias("row_key"),
         F.concat(F.lit("dim_"), F.col("source_table")).alias("sink_table"),
         data.alias("data"),
     )
@@ -71,7 +68,7 @@ def change_images(changes: DataFrame, table: str) -> DataFrame:
     schema = ", ".join(f"`{f}` string" for f in fields)
     env = changes.where(F.col("source.table") == table).dropDuplicates(["seq"])
     image = _image(F.col("op"), F.col("before"), F.col("after"))
-    parsed = env.where(_is_object(image)).select(
+    parsed = env.where(is_object(image)).select(
         "seq",
         "op",
         F.col("source.ts_ms").alias("src_ts"),

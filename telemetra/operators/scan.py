@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 # Width of a time slice in the units of the slicing column (milliseconds).
 SLICE_MS = 60_000
+# Arrival order counts microseconds; its slices are a minute long as well.
+SLICE_WIDTHS = {"_arrival": 60_000_000}
 
 PREV = "prev"  # value on the previous row; null on the first row
 PREV_NONNULL = "prev_nonnull"  # last non-null value among earlier rows
@@ -44,7 +46,7 @@ def ordered_scan(
     time_col: str,
     order: list[str],
     scans: list[Scan],
-    slice_width: int = SLICE_MS,
+    slice_width: int | None = None,
     distinct_on: list[str] | None = None,
 ) -> DataFrame:
     """Add the requested scans to ``df``.
@@ -56,6 +58,7 @@ def ordered_scan(
     that partitioning (repeats share keys and time, hence the slice).
     """
     sl = "_slice"
+    slice_width = slice_width or SLICE_WIDTHS.get(time_col, SLICE_MS)
     x = df.withColumn(sl, F.floor(F.col(time_col) / F.lit(slice_width)))
     if distinct_on:
         x = x.repartition(*keys, sl).dropDuplicates([*keys, sl, *distinct_on])

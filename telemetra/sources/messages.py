@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from telemetra.functions.json_text import has_text_field, is_json, is_object
 from telemetra.schemas import FRAME_SCHEMA
 
 NOT_JSON = "not_json"
@@ -24,14 +25,10 @@ NO_VIN = "no_vin"
 
 
 def _classify(value: Column) -> Column:
-    parsed = F.try_parse_json(value)
-    is_object = F.json_object_keys(value).isNotNull()
-    is_json = parsed.isNotNull() | is_object
-    vin_type = F.schema_of_variant(F.try_variant_get(parsed, "$.vin", "variant"))
     return (
-        F.when(~is_json, F.lit(NOT_JSON))
-        .when(~is_object, F.lit(NOT_OBJECT))
-        .when(F.coalesce(vin_type, F.lit("")) != "STRING", F.lit(NO_VIN))
+        F.when(~is_json(value), F.lit(NOT_JSON))
+        .when(~is_object(value), F.lit(NOT_OBJECT))
+        .when(~has_text_field(value, "vin"), F.lit(NO_VIN))
     )
 
 

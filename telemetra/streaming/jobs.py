@@ -8,9 +8,10 @@ Pipeline of a summary job::
       → foreachBatch: attach register attributes from a fresh read of the
         register, load into the day-partitioned table replacing by key
 
-The load id of a micro-batch is its batch id, which a restart from the same
-checkpoint repeats for a retried batch, so a replay overwrites exactly what
-the failed attempt wrote. The register job folds each batch of change
+The load id of a micro-batch is its batch id, counted on from the table's
+highest load id when the checkpoint was new. A restart from the same checkpoint
+repeats it for a retried batch, so a replay overwrites exactly what the failed
+attempt wrote, and a job with a new checkpoint overwrites nothing. The register job folds each batch of change
 envelopes into the previous state and publishes a new snapshot folder per
 batch; readers take the newest complete snapshot, never one being written.
 """
@@ -33,6 +34,7 @@ from telemetra.operators.frames import FP1, FP2, fingerprint
 from telemetra.schemas import DIM3, DIM5, FRAME_SCHEMA
 from telemetra.sources import summary_store
 from telemetra.sources.dimension_store import latest_snapshot, publish_snapshot
+from telemetra.sources.messages import accepted
 from telemetra.streaming import state as rules
 from telemetra.streaming.replay import CLOCK_FAULT_MS
 
@@ -53,11 +55,14 @@ def read_kafka_frames(spark: SparkSession, servers: str, topic: str) -> DataFram
         .option("startingOffsets", "latest")
         .load()
     )
-    parsed = raw.select(
-        F.from_json(F.col("value").cast("string"), FRAME_SCHEMA).alias("_f"),
-        F.col("timestamp").alias("ingest_time"),
-    )
-    return parsed.select("_f.*", "ingest_time").where(F.col("vin").isNotNull())
+    return typed_frames(raw)
+
+
+def typed_frames(raw: DataFrame) -> DataFrame:
+    """Frames of a topic (``value``, ``timestamp``) that batch reads accept too."""
+    messages = raw.select(F.col("value").cast("string").alias("value"), F.col("timestamp").alias("ingest_time"))
+    parsed = accepted(messages).select(F.from_json("value", FRAME_SCHEMA).alias("_f"), "ingest_time")
+    return parsed.select("_f.*", "ingest_time")
 
 
 def arrived(stream: DataFrame, fault_ms: int = CLOCK_FAULT_MS) -> DataFrame:
@@ -252,6 +257,7 @@ def start_summary(
     windows into ``table_path``, replacing by key."""
     spec = _specs(30 * 60_000)[name]
     rows = summary_rows(arrived(source), name)
+    first = summary_store.first_number(spark, table_path, "load_id", checkpoint)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         out = batch
@@ -260,7 +266,7 @@ def start_summary(
             out = out.join(
                 reg.select(F.col("id").alias("_id"), *spec.attrs), F.col("vin") == F.col("_id"), "left"
             ).drop("_id")
-        summary_store.write_load(out, table_path, load_id=batch_id)
+        summary_store.write_load(out, table_path, load_id=first + batch_id)
 
     writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "3 seconds"}))
@@ -307,23 +313,26 @@ def start_register_sync(
     """Keep the vehicle register current from a change-log stream.
 
     Each batch folds its envelopes into the state of the previous batch and
-    writes state and register as new ``snapshot=<batch id>`` folders; a
-    retried batch rewrites its own folders only.
+    writes state and register as new ``snapshot=<number>`` folders; a
+    retried batch rewrites its own folders only, and a new checkpoint counts
+    on from the newest snapshot.
     """
+    first = summary_store.first_number(spark, state_root, "snapshot", checkpoint)
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        number = first + batch_id
         s = batch.sparkSession
         previous = None
         try:
-            prior = s.read.parquet(state_root).where(F.col("snapshot") < batch_id)
+            prior = s.read.parquet(state_root).where(F.col("snapshot") < number)
             newest = prior.agg(F.max("snapshot").alias("snapshot"))
             previous = prior.join(newest, on="snapshot", how="left_semi").drop("snapshot")
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
-        publish_snapshot(merge_register_state(previous, batch), state_root, batch_id)
-        stored = s.read.parquet(state_root).where(F.col("snapshot") == batch_id).drop("snapshot")
-        publish_snapshot(register_from_state(stored), register_root, batch_id)
+        publish_snapshot(merge_register_state(previous, batch), state_root, number)
+        stored = s.read.parquet(state_root).where(F.col("snapshot") == number).drop("snapshot")
+        publish_snapshot(register_from_state(stored), register_root, number)
 
     writer = changes.writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "3 seconds"}))
