@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from telemetra.operators.dimensions import car_register
 from telemetra.operators.frames import distinct_frames, fingerprint
@@ -10,9 +10,14 @@ from telemetra.schemas import FRAME_COLUMNS
 from telemetra.sources import tables
 
 
-def frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct telemetry frames of the landed readings."""
-    return distinct_frames(tables.readings(spark, data_dir))
+def frames(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    """Distinct telemetry frames of the landed readings.
+
+    Equal frames pass ``where`` alike, so it is applied at the scan and only the
+    frames that a job needs are shuffled.
+    """
+    readings = tables.readings(spark, data_dir)
+    return distinct_frames(readings if where is None else readings.where(where))
 
 
 def keyed_frames(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ Columns come in the order of the summary tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from telemetra.operators import windows
+from telemetra.operators import details, windows
 from telemetra.operators.dimensions import enrich
 from telemetra.plans.common import frames, keyed_frames, register
 from telemetra.schemas import DIM3, DIM5, WINDOW_KEY
@@ -58,24 +59,24 @@ def battery_heat_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def motor_heat_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Motor and controller temperatures per running vehicle and 30 minutes."""
-    s = windows.motor_heat(frames(spark, data_dir))
+    s = windows.motor_heat(frames(spark, data_dir, F.col("car_status") == details.RUNNING))
     return enrich(s, register(spark, data_dir), DIM5).select(*MOTOR_HEAT_COLUMNS)
 
 
 def motor_current_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of two-motor mean currents per running vehicle and 10 minutes."""
-    return windows.motor_current(frames(spark, data_dir)).select(*MOTOR_CURRENT_COLUMNS)
+    return windows.motor_current(frames(spark, data_dir, F.col("car_status") == details.RUNNING)).select(*MOTOR_CURRENT_COLUMNS)
 
 
 def charge_totals_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charging sums and frame count per vehicle and 3 minutes."""
-    s = windows.charge_totals(frames(spark, data_dir))
+    s = windows.charge_totals(frames(spark, data_dir, F.col("charge_status").isin(*details.CHARGING_CODES)))
     return enrich(s, register(spark, data_dir), DIM3).select(*ELECTRIC_TOTAL_COLUMNS)
 
 
 def discharge_totals_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Electric-driving sums and frame count per vehicle and 3 minutes."""
-    s = windows.discharge_totals(frames(spark, data_dir))
+    s = windows.discharge_totals(frames(spark, data_dir, F.col("car_status") == details.RUNNING))
     return enrich(s, register(spark, data_dir), DIM3).select(*ELECTRIC_TOTAL_COLUMNS)
 
 
