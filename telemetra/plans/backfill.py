@@ -4,24 +4,44 @@ day partitions.
 Vehicle state needs each vehicle's earlier history, so the rules run over all
 frames before the range end; frames at or after the end cannot change
 earlier windows and are pruned at the scan. Frames are deduplicated once and
-materialised, and all summaries read that copy.
+materialised with the columns that the summaries use, and all summaries read that
+copy.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.operators import windows
+from telemetra.operators import details, windows
 from telemetra.operators.dimensions import enrich
-from telemetra.operators.frames import distinct_frames
 from telemetra.plans import summaries as cols
-from telemetra.plans.common import register
+from telemetra.plans.common import frames, register
 from telemetra.schemas import DIM3, DIM5
-from telemetra.session import cut_lineage
-from telemetra.sources import summary_store, tables
+from telemetra.session import checkpoint_dir, cut_lineage
+from telemetra.sources import summary_store
+
+# Frame fields that the nine summaries read.
+SUMMARY_INPUTS = [
+    "vin",
+    "timestamp",
+    "car_status",
+    "charge_status",
+    "execution_mode",
+    "mileage",
+    "voltage",
+    "electric_current",
+    "insulation_resistance",
+    "motor_list",
+    "alarm_level",
+    "alarm_sign",
+    "max_voltage",
+    "min_voltage",
+    "max_temperature",
+]
 
 
 def _day_ms(day: str) -> int:
@@ -29,16 +49,8 @@ def _day_ms(day: str) -> int:
     return int(d.timestamp() * 1000)
 
 
-def _frames_before(spark: SparkSession, data_dir: str, end_day: str) -> DataFrame:
-    r = tables.readings(spark, data_dir).where(F.col("timestamp") < F.lit(_day_ms(end_day)))
-    return distinct_frames(r)
-
-
-def _in_days(df: DataFrame, start_day: str, end_day: str) -> DataFrame:
-    return df.where(
-        (F.col("cur_date") >= F.lit(start_day).cast("date"))
-        & (F.col("cur_date") < F.lit(end_day).cast("date"))
-    )
+def _before(end_day: str) -> Column:
+    return F.col("timestamp") < F.lit(_day_ms(end_day))
 
 
 def distance_backfill(
@@ -46,15 +58,17 @@ def distance_backfill(
 ) -> DataFrame:
     """Distance summary rows of ``[start_day, end_day)``, equal to a full
     recomputation: the odometer mark uses every earlier frame."""
-    d = windows.distance(_frames_before(spark, data_dir, end_day))
-    return _in_days(d, start_day, end_day).select(*cols.DISTANCE_COLUMNS)
+    running = F.col("car_status") == details.RUNNING
+    d = windows.distance(frames(spark, data_dir, _before(end_day) & running))
+    return summary_store.in_days(d, start_day, end_day).select(*cols.DISTANCE_COLUMNS)
 
 
 def replace_distance_days(
     spark: SparkSession, data_dir: str, table_path: str, start_day: str, end_day: str
 ) -> None:
-    """Rewrite only the range's day partitions of a distance summary table."""
-    summary_store.replace_days(distance_backfill(spark, data_dir, start_day, end_day), table_path)
+    """Replace only the range's days in a distance summary table."""
+    rows = distance_backfill(spark, data_dir, start_day, end_day)
+    summary_store.replace_days(rows, table_path, start_day, end_day)
 
 
 def all_summaries(
@@ -62,7 +76,7 @@ def all_summaries(
 ) -> dict[str, DataFrame]:
     """The nine summaries for ``[start_day, end_day)`` from one deduplicated,
     materialised copy of the frames."""
-    f = cut_lineage(_frames_before(spark, data_dir, end_day))
+    f = cut_lineage(frames(spark, data_dir, _before(end_day)).select(*SUMMARY_INPUTS))
     reg = register(spark, data_dir)
     out = {
         "alert_count": enrich(windows.alert_counts(f), reg, DIM5).select(*cols.ALERT_COUNT_COLUMNS),
@@ -77,29 +91,42 @@ def all_summaries(
         "charge_cycles": windows.charge_cycles(f).select(*cols.CHARGE_CYCLE_COLUMNS),
         "distance": windows.distance(f).select(*cols.DISTANCE_COLUMNS),
     }
-    return {name: _in_days(df, start_day, end_day) for name, df in out.items()}
+    return {name: summary_store.in_days(df, start_day, end_day) for name, df in out.items()}
 
 
 def reload_all_summaries(
     spark: SparkSession, data_dir: str, out_root: str, start_day: str, end_day: str
-) -> None:
-    """Rebuild the nine summaries for the range and replace their day
-    partitions under ``out_root/<summary>``."""
-    for name, df in all_summaries(spark, data_dir, start_day, end_day).items():
-        summary_store.replace_days(df, f"{out_root.rstrip('/')}/{name}")
+) -> list[str]:
+    """Rebuild the nine summaries for the range and replace its days in the tables
+    ``out_root/<summary>``; returns the summaries' names."""
+    rebuilt = all_summaries(spark, data_dir, start_day, end_day)
+    for name, df in rebuilt.items():
+        summary_store.replace_days(df, f"{out_root.rstrip('/')}/{name}", start_day, end_day)
+    return list(rebuilt)
 
 
 def all_summaries_backfill(
-    spark: SparkSession, data_dir: str, start_day: str = "2025-06-01", end_day: str = "2025-06-04"
+    spark: SparkSession,
+    data_dir: str,
+    start_day: str = "2025-06-01",
+    end_day: str = "2025-06-04",
+    out_root: str | None = None,
 ) -> DataFrame:
-    """Rows per summary and day that a rebuild of the range loads."""
-    parts = [
-        df.groupBy("cur_date")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(name).alias("summary"), "cur_date", "rows")
-        for name, df in all_summaries(spark, data_dir, start_day, end_day).items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Reload the nine summary tables for a range of days; returns the rows that each
+    table then holds per day.
+
+    The tables lie under ``out_root``, by default a new folder in the session's
+    checkpoint folder.
+    """
+    root = out_root or f"{checkpoint_dir(spark)}/summaries-{uuid.uuid4().hex}"
+    counts = None
+    for name in reload_all_summaries(spark, data_dir, root, start_day, end_day):
+        loads = summary_store.read_loads(spark, f"{root.rstrip('/')}/{name}", "cur_date date, load_id long")
+        rows = (
+            summary_store.in_days(loads, start_day, end_day)
+            .groupBy("cur_date")
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(name).alias("summary"), "cur_date", "rows")
+        )
+        counts = rows if counts is None else counts.unionByName(rows)
+    return counts

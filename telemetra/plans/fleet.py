@@ -16,6 +16,7 @@ from telemetra.operators import reports, windows
 from telemetra.operators.dimensions import enrich
 from telemetra.plans import summaries
 from telemetra.plans.common import frames, keyed_frames, register
+from telemetra.session import cut_lineage
 from telemetra.sources import tables
 
 
@@ -119,89 +120,104 @@ def _power_type(df: DataFrame, reg: DataFrame) -> DataFrame:
 
 
 def _day_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (
-        frames(spark, data_dir)
-        .where(F.col("timestamp").isNotNull())
-        .withColumn("cur_date", utc_day(F.col("timestamp")))
-    )
+    dated = frames(spark, data_dir, F.col("timestamp").isNotNull())
+    return dated.withColumn("cur_date", utc_day(F.col("timestamp")))
+
+
+def _shared_frames(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Distinct frames with the ``columns`` of a report, materialised: the report's
+    measures all start from them, and the landed log is read and hashed once."""
+    dated = frames(spark, data_dir, F.col("timestamp").isNotNull())
+    return cut_lineage(dated.select("vin", "timestamp", *columns))
+
+
+def _per_vehicle_day(parts: list[DataFrame], sums: list[str], others: list[Column]) -> DataFrame:
+    """One row per vehicle and day from measures of several summaries: their rows are
+    stacked, so one shuffle brings all measures together. Missing sums are 0."""
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    totals = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in sums]
+    return stacked.groupBy("vin", "cur_date").agg(*totals, *others)
 
 
 def fleet_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and power type: vehicles, frames, distance, new alerts,
     overheating onsets and charge cycles."""
-    reg = register(spark, data_dir)
-    f = _power_type(_day_frames(spark, data_dir).select("vin", "cur_date"), reg)
-    per_vehicle = f.groupBy("cur_date", "power_type", "vin").agg(F.count(F.lit(1)).alias("_n"))
-    base = per_vehicle.groupBy("cur_date", "power_type").agg(
-        F.count(F.lit(1)).cast("long").alias("vehicles"),
-        F.sum("_n").cast("long").alias("frames"),
+    fr = _shared_frames(
+        spark,
+        data_dir,
+        ["car_status", "mileage", "alarm_level", "alarm_sign", "max_temperature", "charge_status", "electric_current"],
     )
-    fr = keyed_frames(spark, data_dir)
-
-    def measure(rows: DataFrame, col: str, name: str, has_power_type: bool) -> DataFrame:
-        if not has_power_type:
-            rows = _power_type(rows, reg)
-        return rows.groupBy("cur_date", "power_type").agg(F.sum(col).cast("long").alias(name))
-
-    parts = [
-        measure(windows.distance(fr), "one_count", "distance", False),
-        measure(enrich(windows.alert_counts(fr), reg, ["power_type"]), "alert_ct", "alert_onsets", True),
-        measure(windows.battery_heat(fr), "battery_abnormal_ct", "overheat_onsets", False),
-        measure(windows.charge_cycles(fr), "charge_cycles", "charge_cycles", False),
-    ]
-    out = base
-    for p in parts:
-        p = p.withColumnRenamed("cur_date", "_d").withColumnRenamed("power_type", "_pt")
-        cond = (F.col("cur_date") == F.col("_d")) & F.col("power_type").eqNullSafe(F.col("_pt"))
-        out = out.join(p, on=cond, how="left").drop("_d", "_pt")
-    zero = F.lit(0).cast("long")
-    return out.select(
-        "cur_date",
-        "power_type",
-        "vehicles",
-        "frames",
-        *[F.coalesce(F.col(c), zero).alias(c) for c in ("distance", "alert_onsets", "overheat_onsets", "charge_cycles")],
+    day = ["vin", "cur_date"]
+    counted = fr.select("vin", utc_day(F.col("timestamp")).alias("cur_date")).groupBy(*day)
+    sums = ["frames", "distance", "alert_onsets", "overheat_onsets", "charge_cycles"]
+    per_vehicle = _per_vehicle_day(
+        [
+            counted.agg(F.count(F.lit(1)).alias("frames")),
+            windows.distance(fr).select(*day, F.col("one_count").alias("distance")),
+            windows.alert_counts(fr).select(*day, F.col("alert_ct").alias("alert_onsets")),
+            windows.battery_heat(fr).select(*day, F.col("battery_abnormal_ct").alias("overheat_onsets")),
+            windows.charge_cycles(fr).select(*day, "charge_cycles"),
+        ],
+        sums,
+        [],
+    )
+    return (
+        _power_type(per_vehicle, register(spark, data_dir))
+        .groupBy("cur_date", "power_type")
+        .agg(F.count(F.lit(1)).alias("vehicles"), *[F.sum(c).alias(c) for c in sums])
     )
 
 
 def vehicle_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """One battery and drive health row per vehicle and day."""
-    fr = keyed_frames(spark, data_dir)
-    base = _day_frames(spark, data_dir).groupBy("vin", "cur_date").agg(
+    fr = _shared_frames(
+        spark,
+        data_dir,
+        ["car_status", "mileage", "max_temperature", "insulation_resistance", "max_voltage", "min_voltage"],
+    )
+    day = ["vin", "cur_date"]
+    base = fr.withColumn("cur_date", utc_day(F.col("timestamp"))).groupBy(*day).agg(
         F.max("max_temperature").alias("max_temperature"),
         F.min("insulation_resistance").alias("min_insulation_resistance"),
     )
-    heat = windows.battery_heat(fr).groupBy("vin", "cur_date").agg(
-        F.sum("battery_abnormal_ct").cast("long").alias("overheat_onsets")
+    volt = windows.voltage_spread(fr).select(
+        *day,
+        F.col("battery_voltage_warn_times").alias("overvoltage_onsets"),
+        F.col("battery_max_diff_voltage").alias("max_diff_voltage"),
     )
-    volt = windows.voltage_spread(fr).groupBy("vin", "cur_date").agg(
-        F.sum("battery_voltage_warn_times").cast("long").alias("overvoltage_onsets"),
-        F.max("battery_max_diff_voltage").alias("max_diff_voltage"),
-    )
-    dist = windows.distance(fr).groupBy("vin", "cur_date").agg(
-        F.sum("one_count").cast("long").alias("distance")
+    rows = _per_vehicle_day(
+        [
+            base,
+            windows.battery_heat(fr).select(*day, F.col("battery_abnormal_ct").alias("overheat_onsets")),
+            volt,
+            windows.distance(fr).select(*day, F.col("one_count").alias("distance")),
+        ],
+        ["overheat_onsets", "overvoltage_onsets", "distance"],
+        [
+            F.max("max_temperature").alias("max_temperature"),
+            F.min("min_insulation_resistance").alias("min_insulation_resistance"),
+            F.max("max_diff_voltage").alias("max_diff_voltage"),
+        ],
     )
-    out = base
-    for p in (heat, volt, dist):
-        out = out.join(p, on=["vin", "cur_date"], how="left")
-    zero = F.lit(0).cast("long")
-    return out.select(
-        "vin",
-        "cur_date",
+    return rows.select(
+        *day,
         "max_temperature",
         "min_insulation_resistance",
-        F.coalesce("overheat_onsets", zero).alias("overheat_onsets"),
-        F.coalesce("overvoltage_onsets", zero).alias("overvoltage_onsets"),
+        "overheat_onsets",
+        "overvoltage_onsets",
         "max_diff_voltage",
-        F.coalesce("distance", zero).alias("distance"),
+        "distance",
     )
 
 
 def active_vehicles_daily_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct vehicles per day and power type (HyperLogLog++,
-    mergeable partial sketches; no exact distinct shuffle)."""
+    """Approximate distinct vehicles per day and power type (HyperLogLog++).
+
+    Frames shrink to vehicles and days before the register is joined."""
     r = tables.readings(spark, data_dir).where(F.col("timestamp").isNotNull())
-    r = r.select("vin", utc_day(F.col("timestamp")).alias("cur_date"))
+    r = r.select("vin", utc_day(F.col("timestamp")).alias("cur_date")).distinct()
     r = _power_type(r, register(spark, data_dir))
     return r.groupBy("cur_date", "power_type").agg(
         F.approx_count_distinct("vin", rsd=0.01).cast("double").alias("vehicles")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.functions.timefmt import local_text, minutes, window_bounds
-from telemetra.operators import episodes, windows
+from telemetra.operators import details, episodes, windows
 from telemetra.plans.common import frames, keyed_frames
 
 
@@ -76,12 +76,12 @@ def odometer_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def motor_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Motor temperature maxima, sums and motor count per running frame."""
-    return windows.motor_rows(frames(spark, data_dir))
+    return windows.motor_rows(frames(spark, data_dir, F.col("car_status") == details.RUNNING))
 
 
 def motor_mean_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean current of the first two motors per running frame."""
-    return windows.mean_current_rows(frames(spark, data_dir))
+    return windows.mean_current_rows(frames(spark, data_dir, F.col("car_status") == details.RUNNING))
 
 
 def window_labels_local(

@@ -4,14 +4,14 @@ Pipeline of a summary job::
 
     readings stream → drop repeated frames (fingerprint) → drop clock faults
       → job filter → per-vehicle state (applyInPandasWithState, arrival order)
-      → watermark on event time → tumbling window per vehicle (append)
+      → watermark on the event time of all arrived frames, also those that the
+        filter drops → tumbling window per vehicle (append)
       → foreachBatch: attach register attributes from a fresh read of the
         register, load into the day-partitioned table replacing by key
 
-The load id of a micro-batch is its batch id, counted on from the table's
-highest load id when the checkpoint was new. A restart from the same checkpoint
-repeats it for a retried batch, so a replay overwrites exactly what the failed
-attempt wrote, and a job with a new checkpoint overwrites nothing. The register job folds each batch of change
+The load id of a micro-batch is the time of its load, so a job with a new checkpoint
+overwrites nothing, and a retried batch replaces the rows of the failed attempt key by
+key. The register job folds each batch of change
 envelopes into the previous state and publishes a new snapshot folder per
 batch; readers take the newest complete snapshot, never one being written.
 """
@@ -69,8 +69,13 @@ def arrived(stream: DataFrame, fault_ms: int = CLOCK_FAULT_MS) -> DataFrame:
     """Frames at their first arrival, clock faults removed. Repeats are
     recognised by content fingerprint across the whole stream."""
     keyed = stream.select("*", *fingerprint()).dropDuplicates([FP1, FP2]).drop(FP1, FP2)
+    return without_faults(keyed, fault_ms)
+
+
+def without_faults(stream: DataFrame, fault_ms: int = CLOCK_FAULT_MS) -> DataFrame:
+    """Frames not stamped more than ``fault_ms`` after their arrival."""
     fault = F.col("timestamp") > F.unix_millis(F.col("ingest_time")) + F.lit(fault_ms)
-    return keyed.where(~F.coalesce(fault, F.lit(False)))
+    return stream.where(~F.coalesce(fault, F.lit(False)))
 
 
 @dataclass
@@ -212,9 +217,16 @@ def _specs(ttl_ms: int) -> dict[str, SummarySpec]:
 SUMMARIES = tuple(_specs(30 * 60_000))
 
 
-def summary_rows(frames: DataFrame, name: str, ttl_ms: int = 30 * 60_000) -> DataFrame:
-    """The windowed summary ``name`` over a stream of arrived frames (before
-    register attributes)."""
+def summary_rows(source: DataFrame, name: str, ttl_ms: int = 30 * 60_000) -> DataFrame:
+    """The windowed summary ``name`` over a stream of landed frames (before
+    register attributes).
+
+    Every arrived frame advances the watermark, also one that the summary's filter
+    drops. Such frames join the rows as bare times, and go after the watermark. Spark
+    compares a micro-batch with the watermark that the batch before it began with, so a
+    frame may still count when its window closed only one batch earlier.
+    """
+    frames = arrived(source)
     spec = _specs(ttl_ms)[name]
     rows = spec.rows(frames)
     if spec.rule is not None:
@@ -231,8 +243,14 @@ def summary_rows(frames: DataFrame, name: str, ttl_ms: int = 30 * 60_000) -> Dat
             "append",
             GroupStateTimeout.NoTimeout,
         )
-    timed = rows.withColumn("event_time", F.timestamp_millis(F.col("timestamp"))).withWatermark(
-        "event_time", f"{spec.delay_ms} milliseconds"
+    times = without_faults(source).select("timestamp", F.lit(False).alias("_counts"))
+    timed = (
+        rows.withColumn("_counts", F.lit(True))
+        .unionByName(times, allowMissingColumns=True)
+        .withColumn("event_time", F.timestamp_millis(F.col("timestamp")))
+        .withWatermark("event_time", f"{spec.delay_ms} milliseconds")
+        # Reads the event time: other filters move below the watermark.
+        .where(F.when(F.col("_counts"), F.col("event_time")).isNotNull())
     )
     w = F.window("event_time", f"{spec.size_ms // 1000} seconds")
     agg = timed.groupBy(w.alias("w"), "vin", *spec.keys()).agg(*spec.measures())
@@ -256,8 +274,7 @@ def start_summary(
     """Run summary ``name`` continuously and load each micro-batch's closed
     windows into ``table_path``, replacing by key."""
     spec = _specs(30 * 60_000)[name]
-    rows = summary_rows(arrived(source), name)
-    first = summary_store.first_number(spark, table_path, "load_id", checkpoint)
+    rows = summary_rows(source, name)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         out = batch
@@ -266,7 +283,7 @@ def start_summary(
             out = out.join(
                 reg.select(F.col("id").alias("_id"), *spec.attrs), F.col("vin") == F.col("_id"), "left"
             ).drop("_id")
-        summary_store.write_load(out, table_path, load_id=first + batch_id)
+        summary_store.write_load(out, table_path, load_id=summary_store.load_number())
 
     writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "3 seconds"}))
