@@ -13,7 +13,8 @@ are can be found without comparing all texts:
    confirmed on the full sets of shingles. A search visits the texts from link to link
    and compares each only with those not reached yet; so a group of thousands of near
    copies takes few comparisons, gives one row for each text, and loses no link. A large
-   cluster is cut into blocks, and each pair of blocks is searched by a task of its own;
+   cluster is cut into blocks that share a few texts. Texts which these searches leave
+   apart from most of their cluster are compared with all of it, block by block;
 4. the links' connected components are the groups.
 """
 
@@ -47,8 +48,8 @@ NODE_TEXTS, LEVELS = 256, 5
 #: Agreeing sketch bytes of a pair that is looked at on full sets. A pair at the least
 #: similarity has 54 on average and fewer than 42 with a chance of 1e-4.
 SKETCH_MATCHES = 42
-#: Texts in a block of a cluster.
-BLOCK_TEXTS = 4_000
+#: Texts in a block of a cluster, and texts of a large cluster that all its blocks get.
+BLOCK_TEXTS, ANCHORS = 4_000, 64
 
 _FACTORS = (mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _OFFSETS = (mixed(np.arange(101, COORDINATES + 101, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -238,18 +239,12 @@ def set_links(ids: list[int], sets: list[np.ndarray], percent: int = SIMILARITY)
         left = left[~near]
 
 
-def confirmed_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` on full sets within clusters (``id``, ``component``).
+def search_blocks(docs: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` on full sets among the texts that each task is dealt.
 
-    Clusters of more than ``BLOCK_TEXTS`` texts are cut into blocks by a hash, and each
-    text goes to one task for every block that its own is paired with.
+    ``tasks`` has a row for each text (``doc_id``) in each pair of blocks (``x``, ``y``) of
+    its cluster (``component``).
     """
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, "block").alias("x"), F.greatest(k, "block").alias("y")))
-    # With several blocks, a block is searched along with each other one, not alone.
-    apart = F.when(F.col("blocks") > 1, F.filter(others, lambda p: p["x"] != p["y"])).otherwise(others)
-    tasks = clusters.join(sizes, "component").withColumn("block", block).select(F.col("id").alias("doc_id"), "component", F.explode(apart).alias("pair"))
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, ids, sets = None, [], []
@@ -271,11 +266,63 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
 
-    texts = possibly_in(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id", clusters.select("id"))
-    texts = texts.join(tasks, "doc_id").select("component", "pair.x", "pair.y", "doc_id", "text")
+    texts = possibly_in(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id", tasks.select("doc_id"))
+    texts = texts.join(tasks, "doc_id").select("component", "x", "y", "doc_id", "text")
     return texts.repartition("component", "x", "y").sortWithinPartitions("component", "x", "y").mapInArrow(confirm, "a long, b long")
 
 
+def blocks_apart(clusters: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs of blocks that may hold links which ``links`` doesn't make needless.
+
+    In each cluster (``id``, ``component``), the texts that ``links`` join to the largest
+    group need no comparison with each other. They make up blocks of their own, and only
+    the blocks of other texts are paired, with these and among themselves.
+    """
+    groups = connected_components(links.join(clusters.select(F.col("id").alias("a")), "a"))
+    grouped = written(
+        clusters.join(groups.select("id", F.col("component").alias("joined")), "id", "left").withColumn("joined", F.coalesce("joined", "id"))
+    )
+    sizes = grouped.groupBy("component", "joined").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("component").agg(F.max(F.struct("n", "joined")).alias("most"), F.sum("n").alias("n")).where("n > most.n")
+    blocks = largest.select(
+        "component",
+        F.col("most.joined").alias("largest"),
+        F.ceil(F.col("most.n") / BLOCK_TEXTS).cast("int").alias("inner"),
+        F.ceil((F.col("n") - F.col("most.n")) / BLOCK_TEXTS).cast("int").alias("outer"),
+    )
+    inside, place = F.col("joined") == F.col("largest"), F.xxhash64("id")
+    block = F.when(inside, F.pmod(place, F.col("inner"))).otherwise(F.col("inner") + F.pmod(place, F.col("outer"))).cast("int")
+    others = F.sequence(F.when(inside, F.col("inner")).otherwise(0), F.col("inner") + F.col("outer") - 1)
+    return (
+        grouped.join(blocks, "component")
+        .withColumn("block", block)
+        .select(F.col("id").alias("doc_id"), "component", "block", F.explode(others).alias("other"))
+        .where("block <> other")
+        .select("doc_id", "component", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
+    )
+
+
+def confirmed_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` on full sets within clusters (``id``, ``component``).
+
+    Clusters of more than ``BLOCK_TEXTS`` texts are cut into blocks by a hash. Each block is
+    searched along with about ``ANCHORS`` texts of the cluster that all its blocks get,
+    which joins near copies across blocks. Texts that are still apart from most of their
+    cluster are then compared with all of it.
+    """
+    sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
+    sized = written(clusters.join(sizes, "component"))
+    blocks = F.ceil(F.col("n") / BLOCK_TEXTS).cast("int")
+    own = F.array(F.pmod(F.xxhash64("id"), blocks).cast("int"))
+    anchor = (F.col("n") > BLOCK_TEXTS) & (F.pmod(F.xxhash64("id", F.lit(1)), F.col("n")) < ANCHORS)
+    dealt = F.explode(F.when(anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(own))
+    links = written(search_blocks(docs, sized.select(F.col("id").alias("doc_id"), "component", dealt.alias("x")).withColumn("y", F.col("x"))))
+    large = sized.where(F.col("n") > BLOCK_TEXTS).select("id", "component")
+    if large.isEmpty():
+        return links
+    return links.union(search_blocks(docs, written(blocks_apart(large, links))))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Groups of similar texts, one output row for each row of ``docs``.
 
@@ -288,7 +335,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = sets.where("set_hash is not null and doc_id is not null").groupBy("set_hash").agg(F.min(F.struct("doc_id", "minwise", "sketch")).alias("least"))
     representatives = written(same.select("set_hash", "least.*"))
     clusters = written(connected_components(candidate_links(representatives)))
-    linked = written(confirmed_links(docs, clusters))
+    linked = confirmed_links(docs, clusters)
     copies = sets.join(representatives.select("set_hash", F.col("doc_id").alias("b")), "set_hash").select(F.col("doc_id").alias("a"), "b")
     groups = connected_components(linked.union(copies.where("a <> b")))
     return sets.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(

@@ -85,7 +85,7 @@ def brute_components(rows):
     return {i: (len(s), label[i], label[i] == i) for i, s in sets.items()}
 
 
-@pytest.mark.parametrize("settings", [{}, {"NODE_TEXTS": 2, "LEVELS": 2, "BLOCK_TEXTS": 3}])
+@pytest.mark.parametrize("settings", [{}, {"NODE_TEXTS": 2, "LEVELS": 2, "BLOCK_TEXTS": 3, "ANCHORS": 1}])
 def test_near_groups_match_brute_force(spark, corpus, monkeypatch, settings):
     """Also with tiny nodes and blocks, which take the ways for large groups."""
     for name, value in settings.items():
