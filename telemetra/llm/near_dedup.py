@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.llm.components import connected_components
-from telemetra.llm.store import possibly_in, written
+from telemetra.llm.store import joined_with_groups, possibly_in, written
 from telemetra.llm.text import mixed, slices, windows, word_hashes
 
 #: Words in a shingle.
@@ -193,8 +193,8 @@ def candidate_links(representatives: DataFrame) -> DataFrame:
     rows, found = representatives.select("doc_id", "minwise"), []
     for level in range(LEVELS):
         nodes = written(branch(rows, level))
-        sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")).where("n > 1")
-        members = written(nodes.join(sizes, "node"))
+        sizes = written(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")).where("n > 1"))
+        members = written(joined_with_groups(nodes, sizes, "node"))
         small = members.where(F.col("n") <= NODE_TEXTS).select("doc_id", "node")
         found.append(compare_nodes(small.join(representatives.select("doc_id", "sketch"), "doc_id")))
         large = members.where(F.col("n") > NODE_TEXTS)
@@ -311,7 +311,7 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
     cluster are then compared with all of it.
     """
     sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
-    sized = written(clusters.join(sizes, "component"))
+    sized = written(joined_with_groups(clusters, written(sizes), "component"))
     blocks = F.ceil(F.col("n") / BLOCK_TEXTS).cast("int")
     own = F.array(F.pmod(F.xxhash64("id"), blocks).cast("int"))
     anchor = (F.col("n") > BLOCK_TEXTS) & (F.pmod(F.xxhash64("id", F.lit(1)), F.col("n")) < ANCHORS)
@@ -332,18 +332,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     row without one is never linked; its ``component_id`` is null and it is kept.
     """
     sets = written(describe_sets(docs))
-    same = sets.where("set_hash is not null and doc_id is not null").groupBy("set_hash").agg(F.min(F.struct("doc_id", "minwise", "sketch")).alias("least"))
-    representatives = written(same.select("set_hash", "least.*"))
+    comparable = F.col("set_hash").isNotNull() & F.col("doc_id").isNotNull()
+    rows = sets.where(comparable).select("doc_id", "n_shingles", "set_hash")
+    same = sets.where(comparable).groupBy("set_hash").agg(F.min(F.struct("doc_id", "minwise", "sketch")).alias("least"), F.count(F.lit(1)).alias("n"))
+    representatives = written(same.select("set_hash", "n", "least.*"))
     clusters = written(connected_components(candidate_links(representatives)))
-    linked = confirmed_links(docs, clusters)
-    copies = sets.join(representatives.select("set_hash", F.col("doc_id").alias("b")), "set_hash").select(F.col("doc_id").alias("a"), "b")
-    groups = connected_components(linked.union(copies.where("a <> b")))
-    return sets.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component", "doc_id").alias("component_id"),
-        F.coalesce(F.coalesce("component", "doc_id") == F.col("doc_id"), F.lit(True)).alias("kept"),
-    )
+    # Copies follow their representative, which has the smallest id among them, so only
+    # ids that stand for several sets add links.
+    of_set = representatives.select("set_hash", "n", F.col("doc_id").alias("a"))
+    several = rows.groupBy("doc_id").agg(F.min("set_hash").alias("x"), F.max("set_hash").alias("y")).where("x <> y").select("doc_id")
+    by_id = rows.join(several, "doc_id").join(of_set, "set_hash").select("a", F.col("doc_id").alias("b"))
+    groups = connected_components(confirmed_links(docs, clusters).union(by_id)).withColumnRenamed("id", "a")
+    found = written(of_set.join(groups, "a", "left").select("set_hash", "n", F.coalesce("component", "a").alias("component_id")))
+    grouped = joined_with_groups(rows, found, "set_hash").select("doc_id", "n_shingles", "component_id")
+    alone = sets.where(~comparable).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return grouped.union(alone).withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:

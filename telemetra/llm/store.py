@@ -38,6 +38,19 @@ def held_out(by: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(by).cast("string")) % folds == fold, F.lit(False))
 
 
+def joined_with_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns of their group; rows without a group go.
+
+    ``groups`` has one row for each ``key``, and in ``n`` how many rows have that key. Keys
+    of more than a thousandth of all rows are fewer than a thousand. These are broadcast, so
+    that the rows of a very large group stay where they are; all others are shuffled.
+    """
+    least = F.lit((groups.agg(F.sum("n")).first()[0] or 0) / 1000)
+    told = rows.join(F.broadcast(groups.where(F.col("n") > least)), key, "left")
+    others = told.where("n is null").select(rows.columns).join(groups.where(F.col("n") <= least), key)
+    return told.where("n is not null").select(others.columns).union(others)
+
+
 def possibly_in(df: DataFrame, column: str, keys: DataFrame, bits: int = 26) -> DataFrame:
     """Rows of ``df`` whose long ``column`` may be in the only column of ``keys``.
 

@@ -13,7 +13,8 @@ in blocks:
    with all suffixes that lead to them. In most corpora that is nearly everything;
 3. the other suffixes are sorted bucket by bucket. A bucket holds the suffixes that lead to
    equal marks; the ties that long repeats cause are resolved within it. A task holds a
-   bounded part of its buckets at a time;
+   bounded part of its buckets at a time. A bucket that very many texts share is dealt to
+   many tasks by the strings themselves;
 4. the places found are carried back to their texts, where the bytes they cover are cut.
 
 Whole texts that occur more than once take no part in this: their copies are told by a
@@ -30,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.llm.store import possibly_in, written
+from telemetra.llm.store import joined_with_groups, possibly_in, written
 from telemetra.llm.text import mixed, slices
 
 #: Bytes of a string that may not be repeated.
@@ -39,6 +40,8 @@ LENGTH = 200
 ANCHOR = 80
 #: Bytes of segments that a task sorts at once.
 BLOCK_BYTES = 4 << 20
+#: Texts in a bucket that one task sorts.
+BUCKET_TEXTS = 10_000
 
 #: Places that fit into the low bits of a number.
 _PLACES = 1 << 24
@@ -169,24 +172,28 @@ def suffix_buckets(texts: DataFrame) -> DataFrame:
     return texts.select("row", "text", "marks").mapInArrow(cut, schema)
 
 
+def string_keys(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """What identifies each string of ``LENGTH`` bytes in the parts, and their numbers."""
+    joined = np.frombuffer(b"".join(parts), np.uint8)
+    sizes = np.array([len(p) for p in parts])
+    begins, counts = np.cumsum(sizes) - sizes, sizes - LENGTH + 1
+    places = np.arange(counts.sum()) + np.repeat(begins - (np.cumsum(counts) - counts), counts)
+    return fingerprints(joined, LENGTH)[places], counts
+
+
 def repeated_starts(parts: list[bytes], copies: np.ndarray) -> list[np.ndarray]:
     """Where in each part a string starts that is found again, in any part.
 
     ``copies`` tells how often each part itself occurs. Suffixes are sorted by what
     identifies their first ``LENGTH`` bytes; repeated ones are then neighbours.
     """
-    joined = np.frombuffer(b"".join(parts), np.uint8)
-    sizes = np.array([len(p) for p in parts])
-    begins, counts = np.cumsum(sizes) - sizes, sizes - LENGTH + 1
-    ends = np.cumsum(counts)
-    places = np.arange(ends[-1]) + np.repeat(begins - (ends - counts), counts)
-    keys = fingerprints(joined, LENGTH)[places]
+    keys, counts = string_keys(parts)
     order = np.argsort(keys, kind="stable")
     same = keys[order[1:]] == keys[order[:-1]]
     repeated = np.repeat(copies > 1, counts)
     repeated[order[1:][same]] = True
     repeated[order[:-1][same]] = True
-    return [np.flatnonzero(x) for x in np.split(repeated, ends[:-1])]
+    return [np.flatnonzero(x) for x in np.split(repeated, np.cumsum(counts)[:-1])]
 
 
 def _runs(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -233,6 +240,40 @@ def sort_buckets(buckets: DataFrame) -> DataFrame:
     return buckets.repartition("mark").sortWithinPartitions("mark").select("mark", "row", "starts", "bytes").mapInArrow(sort, schema)
 
 
+def count_strings(buckets: DataFrame) -> DataFrame:
+    """What ``sort_buckets`` returns, for buckets too large for a task.
+
+    Each string goes its own way, and equal ones are counted before they are shuffled.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):  # bounds the strings held at once
+                part = batch.slice(at, 1000)
+                found = [(row, start, content) for row, starts, content in zip(*(c.to_pylist() for c in part.columns)) for start in starts]
+                rows, starts, contents = zip(*found)
+                keys, counts = string_keys(list(contents))
+                within = np.arange(len(keys)) - np.repeat(np.cumsum(counts) - counts, counts)
+                yield _rows("key long, row long, first long", [pa.array(keys.view(np.int64)), pa.array(np.repeat(rows, counts)), pa.array(np.repeat(starts, counts) + within)])
+
+    strings = written(buckets.select("row", "starts", "bytes").mapInArrow(split, "key long, row long, first long"))
+    repeated = written(strings.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    return joined_with_groups(strings, repeated, "key").select("row", "first", F.col("first").alias("last"))
+
+
+def repeated_runs(buckets: DataFrame, marks: DataFrame) -> DataFrame:
+    """Repeated strings of all buckets: ``row``, ``first``, ``last``.
+
+    ``marks`` is what ``repeated_marks`` returns.
+    """
+    sizes = marks.select(F.explode("marks").alias("mark")).groupBy("mark").agg(F.count(F.lit(1)).alias("n"))
+    large = written(sizes.where(F.col("n") > BUCKET_TEXTS).select("mark"))
+    if large.isEmpty():
+        return sort_buckets(buckets)
+    buckets = written(buckets)
+    return sort_buckets(buckets.join(large, "mark", "left_anti")).union(count_strings(buckets.join(large, "mark", "left_semi")))
+
+
 def cut_texts(texts: DataFrame, with_bytes: bool) -> DataFrame:
     """Texts (``row``, ``text``, ``runs`` of repeated starts) without what is repeated."""
     schema = "row long, n_removed long, n_spans long, kept_sha256 string" + (", kept binary" if with_bytes else "")
@@ -268,25 +309,41 @@ def remove_repeats(docs: DataFrame, with_bytes: bool = True) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("digest", F.sha2("text", 256)).withColumn("row", F.xxhash64("digest"))
     each = written(texts.select("doc_id", "row", F.octet_length("text").cast("long").alias("n_bytes"), "digest"))
-    long_texts = texts.where(F.octet_length("text") >= LENGTH).select("row", "text")
+    groups = written(each.groupBy("row").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_id")))
+    counted = written(joined_with_groups(each, groups, "row"))
+    # Of texts with very many copies (fewer than a thousand), only the first goes on.
+    frequent = groups.where(F.col("n") > each.count() / 1000).where("n > 1").select("row", "first_id")
+    long_texts = texts.where(F.octet_length("text") >= LENGTH).join(F.broadcast(frequent), "row", "left")
+    long_texts = long_texts.where("first_id is null or first_id <=> doc_id").select("row", "text")
 
     marks = written(repeated_marks(long_texts))
     shared = possibly_in(long_texts, "row", marks.select("row")).join(marks, "row")
-    runs = written(sort_buckets(suffix_buckets(shared)))
-    copies = each.groupBy("row").agg(F.count(F.lit(1)).alias("copies"))
+    runs = written(repeated_runs(suffix_buckets(shared), marks))
     parts = runs.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     cut = cut_texts(possibly_in(long_texts, "row", runs.select("row")).join(parts, "row"), with_bytes).dropDuplicates(["row"])
 
-    whole = (F.col("copies") > 1) & (F.col("n_bytes") >= LENGTH)
-    out = each.join(copies, "row").join(cut, "row", "left").select(
+    # Long texts with copies lose everything, short texts nothing; others may have been cut.
+    single = (F.col("n") == 1) & (F.col("n_bytes") >= LENGTH)
+    whole = (F.col("n") > 1) & (F.col("n_bytes") >= LENGTH)
+    left = counted.where(single).join(cut, "row", "left").select(
+        "doc_id",
+        "row",
+        "n_bytes",
+        F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"),
+        F.coalesce("kept_sha256", "digest").alias("kept_sha256"),
+        *(["kept"] if with_bytes else []),
+    )
+    others = counted.where(~single).select(
         "doc_id",
         "row",
         "n_bytes",
-        F.when(whole, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
-        F.when(whole, 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
-        F.when(whole, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("kept_sha256", "digest")).alias("kept_sha256"),
-        *([F.when(whole, F.lit(b"")).otherwise(F.col("kept")).alias("kept")] if with_bytes else []),
+        F.when(whole, F.col("n_bytes")).otherwise(0).alias("n_removed"),
+        F.when(whole, 1).otherwise(0).cast("long").alias("n_spans"),
+        F.when(whole, F.sha2(F.lit(""), 256)).otherwise(F.col("digest")).alias("kept_sha256"),
+        *([F.when(whole, F.lit(b"")).alias("kept")] if with_bytes else []),
     )
+    out = left.union(others)
     if not with_bytes:
         return out.drop("row")
     # Texts that lost nothing come from the input.

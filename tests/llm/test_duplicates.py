@@ -99,6 +99,12 @@ def test_near_duplicates_of_rows_without_id(spark):
     assert sorted((r["doc_id"] or 0, r["component_id"], r["kept"]) for r in found) == [(0, None, True), (4, 4, True)]
 
 
+def test_near_duplicates_of_rows_that_share_an_id(spark):
+    rows = [(4, "a b c d e f"), (4, "g h i j k l"), (2, "g h i j k l"), (9, "a b c d e f"), (9, ""), (7, "m n o p q r")]
+    found = near_dedup.near_duplicates(frame(spark, rows)).collect()
+    assert sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found) == [(2, 2, 2), (4, 2, 2), (4, 2, 2), (7, 2, 7), (9, 0, 9), (9, 2, 2)]
+
+
 def test_components_of_a_long_path(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, 3), (3, 7), (5, 5), (9, 7)]
     random.Random(3).shuffle(links)
@@ -121,7 +127,10 @@ def brute_substrings(rows, length=200):
     return sorted(out)
 
 
-def test_removed_substrings_match_brute_force(spark, corpus):
+@pytest.mark.parametrize("bucket_texts", [substring_dedup.BUCKET_TEXTS, 2])
+def test_removed_substrings_match_brute_force(spark, corpus, monkeypatch, bucket_texts):
+    """Also with tiny buckets, which take the way for passages that very many texts share."""
+    monkeypatch.setattr(substring_dedup, "BUCKET_TEXTS", bucket_texts)
     rows = [x for x in corpus if x[0] != 70] + [(70, " ".join(words(7, 3_000))), (80, " ".join(words(7, 3_000)[900:1000]))]
     docs = frame(spark, rows)
     want = brute_substrings(rows)
