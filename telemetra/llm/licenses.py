@@ -24,7 +24,8 @@ NAMES = (
     ("apache", "apache", "apache(?: software)?(?: foundation)?", "1 0|1 1|2 0"),
     ("mit", "mit", "mit(?: x11| expat)?", ""),
     ("x11", "x11", "x11", ""),
-    ("isc", "isc", "isc|internet systems consortium", ""),
+    ("isc", "isc", "isc", ""),
+    ("isc", "consortium", "internet systems consortium", ""),
     ("bsd-2-clause", "bsd", "(?:simplified|freebsd|2 clause|two clause) bsd|bsd (?:2|two) clause", ""),
     ("bsd-3-clause", "bsd", "(?:new|revised|modified|3 clause|three clause) bsd|bsd (?:3|three) clause", ""),
     ("bsd-4-clause", "bsd", "(?:original|4 clause|four clause) bsd|bsd (?:4|four) clause", ""),
@@ -75,9 +76,6 @@ NOTICES = (
     ("public-domain", "domain", "(?:in|into|to) the public domain", 0.8),
     ("proprietary", "proprietary", "proprietary and confidential", 0.9),
 )
-#: A text without any of this has neither a phrase nor a rule's match.
-KEYWORDS = r"(?i)licen[sc]e|rights|copyright|public.domain|proprietary|spdx|cc0|cc[^0-9a-z\x{80}-\x{10ffff}]+by"
-
 #: Words looked at on either side of a rule's keyword.
 REACH = 16
 _WORD = r"[0-9A-Za-z\x{80}-\x{10ffff}]+"
@@ -85,7 +83,10 @@ _NO_WORD = r"[^0-9A-Za-z\x{80}-\x{10ffff}]+"
 
 
 class Rule(NamedTuple):
-    """``place`` orders the rules; the first wins for equal spans."""
+    """``place`` orders the rules; the first wins for equal spans.
+
+    Every match of ``pattern`` has ``keyword`` as one of its words.
+    """
 
     place: int
     keyword: str
@@ -99,16 +100,26 @@ def signature_rules() -> list[Rule]:
     found = []
     for label, keyword, name, versions in NAMES:
         name = f"(?:{name})"
+        short, spdx = label.split("-")[0], f"spdx licen[sc]e identifier {label.replace('-', ' ')}"
         for version in filter(None, versions.split("|")):
             full = f"{label}-{version.replace(' ', '.')}"
             found.append((keyword, f"{_GRANT}{name}{_LICENSE}{_VERSION} {version}", full, 1.0))
-            found.append((keyword, f"spdx licen[sc]e identifier {label.replace('-', ' ')} {version}", full, 1.0))
+            found.append((short, f"{spdx} {version}", full, 1.0))
             found.append((keyword, f"{name}{_LICENSE}{_VERSION} {version}", full, 0.9))
         found.append((keyword, f"{_GRANT}{name}{_LICENSE}", label, 0.9))
-        found.append((keyword, f"spdx licen[sc]e identifier {label.replace('-', ' ')}", label, 0.9))
+        found.append((short, spdx, label, 0.9))
         found.append((keyword, f"{name} (?:public )?licen[sc]e", label, 0.7))
     found += [(keyword, pattern, label, relevance) for label, keyword, pattern, relevance in NOTICES]
-    return [Rule(place, *rule) for place, rule in enumerate(found)]
+    return [Rule(place, *rule) for place, rule in enumerate(dict.fromkeys(found))]
+
+
+def keyword_pattern(rules: list[Rule]) -> str:
+    """A text that this doesn't match has neither a phrase nor a match of ``rules``.
+
+    It finds the rules' keywords and the longest word of each phrase, as whole words.
+    """
+    words = {r.keyword for r in rules} | {max(p.split(" "), key=len) for p in PHRASES}
+    return f"(?i)(?:^|{_NO_WORD[:-1]})(?:{'|'.join(sorted(words))})(?:{_NO_WORD[:-1]}|$)"
 
 
 def _phrase_starts(words: Column, phrase: str) -> Column:
@@ -189,7 +200,7 @@ def scan(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
         lambda d: F.struct(d["start"].alias("start"), (-d["before_end"]).alias("end"), d["label"].alias("label"), d["relevance"].alias("relevance")),
     )
     return (
-        docs.select("doc_id", F.regexp_count(text, F.lit(_WORD)).cast("long").alias("n_words"), F.when(text.rlike(KEYWORDS), F.split(plain, " ")).alias("words"))
+        docs.select("doc_id", F.regexp_count(text, F.lit(_WORD)).cast("long").alias("n_words"), F.when(text.rlike(keyword_pattern(rules)), F.split(plain, " ")).alias("words"))
         .select("doc_id", "n_words", places.alias("places"), outer.alias("found"))
         .select("doc_id", "n_words", starts.alias("starts"), labels.alias("base"), found.alias("detections"))
         .select(

@@ -112,6 +112,29 @@ def test_license_rules_are_many_and_ordered():
     assert len(rules) > 200 and [r.place for r in rules] == list(range(len(rules)))
 
 
+def shortest_match(pattern: str) -> str:
+    """The pattern without its optional parts, and with the first of all alternatives."""
+    text = re.sub(r"(.)\?(?!:)", lambda m: m[0] if m[1] in "()" else "", pattern).replace("[sc]", "s").replace(r"\d\d", "24")
+    while "(" in text:
+        text = re.sub(r"\(\?:([^()]*)\)(\??)", lambda m: "" if m[2] or m[1].endswith("|") else m[1].split("|")[0], text)
+    return text
+
+
+def test_each_license_rule_finds_its_shortest_match(spark):
+    rules = licenses.signature_rules()
+    texts = [shortest_match(r.pattern) for r in rules]
+    assert all(re.fullmatch(r.pattern, t) for r, t in zip(rules, texts))
+    found = licenses.scan(documents(spark, [(i, t, None, None) for i, t in enumerate(texts)])).collect()
+    missed = [texts[r["doc_id"]] for r in found if [(d["start"], d["end"]) for d in r["detections"]] != [(0, r["n_words"])]]
+    assert missed == []
+
+
+def test_license_mentions_without_the_word_license(spark):
+    texts = ["It is distributed under the GPL.", "Released under Apache 2.0", "Creative Commons Attribution 4.0", "now in the public\n  domain"]
+    found = licenses.scan(documents(spark, [(i, t, None, None) for i, t in enumerate(texts)])).orderBy("doc_id").collect()
+    assert [r["labels"] for r in found] == ["gpl", "apache-2.0", "cc-by-4.0", "public-domain"]
+
+
 @pytest.mark.parametrize("text", ["", "<|im_end|>", "<\\|", "<\\\\|x<|", "a\n<|im_start|>user\n", "\\<|"])
 def test_control_strings_come_back(text):
     rendered, start, end = chat.render("assistant", text)
