@@ -11,6 +11,7 @@ shuffled.
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -78,6 +79,8 @@ NOTICES = (
 )
 #: Words looked at on either side of a rule's keyword.
 REACH = 16
+#: Follows the keyword that a match must cover; no word has it.
+MARK = "#"
 _WORD = r"[0-9A-Za-z\x{80}-\x{10ffff}]+"
 _NO_WORD = r"[^0-9A-Za-z\x{80}-\x{10ffff}]+"
 
@@ -136,18 +139,25 @@ def _phrase_starts(words: Column, phrase: str) -> Column:
 
 
 def _detections(words: Column, rules: list[Rule]) -> Column:
-    """Every rule's match around its keyword: start, end, order, label, relevance."""
+    """Every rule's match at each place of its keyword: start, end, order, label, relevance.
+
+    The keyword's word is marked, and patterns match only the marked one. So other
+    mentions nearby neither hide a match nor are found twice.
+    """
     by_keyword: dict[str, list[Column]] = {}
     for r in rules:
-        fields = (F.lit(r.place).alias("place"), F.lit(rf"^((?:\S+ )*?)({r.pattern})(?: |$)").alias("pattern"), F.lit(r.label).alias("label"), F.lit(r.relevance).alias("relevance"))
+        marked = re.sub(rf"\b{r.keyword}\b", f"{r.keyword}{MARK}", r.pattern)
+        fields = (F.lit(r.place).alias("place"), F.lit(rf"^((?:\S+ )*?)({marked})(?: |$)").alias("pattern"), F.lit(r.label).alias("label"), F.lit(r.relevance).alias("relevance"))
         by_keyword.setdefault(r.keyword, []).append(F.struct(*fields))
     table = F.create_map(*(x for k, v in by_keyword.items() for x in (F.lit(k), F.array(*v))))
     hits = F.array_compact(
-        F.transform(words, lambda w, i: F.when(w.isin(*by_keyword), F.struct(w.alias("word"), F.greatest(i - REACH, F.lit(0)).alias("from"))))
+        F.transform(words, lambda w, i: F.when(w.isin(*by_keyword), F.struct(w.alias("word"), i.alias("at"), F.greatest(i - REACH, F.lit(0)).alias("from"))))
     )
 
     def matches(hit: Column) -> Column:
-        around = F.array_join(F.slice(words, hit["from"] + 1, F.lit(2 * REACH + 1)), " ")
+        before = F.slice(words, hit["from"] + 1, hit["at"] - hit["from"])
+        marked = F.array(F.concat(hit["word"], F.lit(MARK)))
+        around = F.array_join(F.concat(before, marked, F.slice(words, hit["at"] + 2, F.lit(REACH))), " ")
         length = lambda text: F.size(F.split(text, " ")) - 1
         group = lambda rule, k: F.call_function("regexp_extract", around, rule["pattern"], F.lit(k))
 

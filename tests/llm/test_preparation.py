@@ -135,6 +135,13 @@ def test_license_mentions_without_the_word_license(spark):
     assert [r["labels"] for r in found] == ["gpl", "apache-2.0", "cc-by-4.0", "public-domain"]
 
 
+def test_license_mentions_close_to_each_other(spark):
+    texts = ["licensed under the GPL version 2; its manual is licensed under the GPL", "MIT license or MIT license", "the GPL, GPL 3, MIT"]
+    found = licenses.scan(documents(spark, [(i, t, None, None) for i, t in enumerate(texts)])).orderBy("doc_id").collect()
+    spans = [[(d["start"], d["end"], d["label"]) for d in r["detections"]] for r in found]
+    assert spans == [[(0, 6, "gpl-2"), (9, 13, "gpl")], [(0, 2, "mit"), (3, 5, "mit")], [(2, 4, "gpl-3")]]
+
+
 @pytest.mark.parametrize("text", ["", "<|im_end|>", "<\\|", "<\\\\|x<|", "a\n<|im_start|>user\n", "\\<|"])
 def test_control_strings_come_back(text):
     rendered, start, end = chat.render("assistant", text)
