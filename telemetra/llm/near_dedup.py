@@ -37,14 +37,17 @@ from telemetra.llm.text import mixed, slices, windows, word_hashes
 SHINGLE_WORDS = 5
 #: Least similarity of linked texts, in percent.
 SIMILARITY = 85
-#: Minwise hashes of a text; a sketch has one byte of each.
-COORDINATES = 64
-#: Independent trees. A pair at the least similarity is parted in one with a chance of
-#: 15 % at each level, so ten trees lose it with a chance of 1e-8 at one level and of
-#: 1e-4 at four.
-TREES = 10
 #: Most texts in a node that is compared exhaustively, and most levels of a tree.
 NODE_TEXTS, LEVELS = 256, 5
+#: Independent trees: those that all texts enter, and all. A pair at the least similarity is
+#: parted in one with a chance of 15 % at each level. Ten trees lose it with a chance of
+#: 3e-6 at two levels, but of 3e-3 at five. Texts in nodes that are still large after two
+#: levels therefore enter the other trees as well; all seventeen lose a pair with a chance of
+#: 5e-5 at five levels.
+FIRST_TREES, TREES = 10, 17
+#: Minwise hashes of a text, one for each level of each tree, and how many of them give a
+#: byte to its sketch.
+COORDINATES, SKETCH = TREES * LEVELS, 64
 #: Agreeing sketch bytes of a pair that is looked at on full sets. A pair at the least
 #: similarity has 54 on average and fewer than 42 with a chance of 1e-4.
 SKETCH_MATCHES = 42
@@ -98,7 +101,7 @@ def describe_sets(docs: DataFrame) -> DataFrame:
                 columns = (
                     digests,
                     [None if m is None else m.astype("<u4").tobytes() for m in minima],
-                    [None if m is None else m.astype(np.uint8).tobytes() for m in minima],
+                    [None if m is None else m[:SKETCH].astype(np.uint8).tobytes() for m in minima],
                 )
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(map(len, sets), pa.int64()), *(pa.array(c, pa.binary()) for c in columns)],
@@ -108,14 +111,14 @@ def describe_sets(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(describe, schema)
 
 
-def branch(rows: DataFrame, level: int) -> DataFrame:
+def branch(rows: DataFrame, level: int, trees: range) -> DataFrame:
     """The node of each text at a level of its tree: ``doc_id``, ``tree``, ``node``.
 
-    At level 0 ``rows`` has ``doc_id`` and ``minwise``, and each text enters all trees.
+    At level 0 ``rows`` has ``doc_id`` and ``minwise``, and each text enters all ``trees``.
     Further down it has the ``tree`` and ``node`` that a text comes from as well.
     """
-    # The coordinates that a tree branches by, one for each level.
-    order = np.array([np.random.default_rng(tree).permutation(COORDINATES)[:LEVELS] for tree in range(TREES)])
+    # The coordinates that a tree branches by, one for each level; no two trees share any.
+    order = np.arange(TREES * LEVELS).reshape(TREES, LEVELS)
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,7 +126,7 @@ def branch(rows: DataFrame, level: int) -> DataFrame:
                 continue
             minima = np.frombuffer(b"".join(batch.column("minwise").to_pylist()), "<u4").reshape(-1, COORDINATES)
             each = np.arange(len(minima))
-            for start in range(TREES) if level == 0 else [None]:
+            for start in trees if level == 0 else [None]:
                 tree = batch.column("tree").to_numpy() if start is None else np.full(len(minima), start, np.int32)
                 above = batch.column("node").to_numpy().view(np.uint64) if start is None else mixed(tree.astype(np.uint64) + np.uint64(1))
                 node = mixed(above * np.uint64(0x9E3779B97F4A7C15) + minima[each, order[tree, level]])
@@ -173,7 +176,7 @@ def compare_nodes(nodes: DataFrame) -> DataFrame:
         found = []
         for start, size in zip(starts[sizes > 1].tolist(), sizes[sizes > 1].tolist()):
             part = table.slice(start, size)
-            sketches = np.frombuffer(b"".join(part.column("sketch").to_pylist()), np.uint8).reshape(size, COORDINATES)
+            sketches = np.frombuffer(b"".join(part.column("sketch").to_pylist()), np.uint8).reshape(size, SKETCH)
             found += sketch_links(part.column("doc_id").to_numpy(), sketches)
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
@@ -181,8 +184,11 @@ def compare_nodes(nodes: DataFrame) -> DataFrame:
     return nodes.repartition("node").sortWithinPartitions("node").select("doc_id", "node", "sketch").mapInArrow(compare, "a long, b long")
 
 
-def candidate_links(representatives: DataFrame) -> DataFrame:
-    """Links whose connected components hold every similar pair.
+def tree_links(representatives: DataFrame, starting: DataFrame | None, trees: range) -> tuple[list[DataFrame], DataFrame | None]:
+    """Candidate links that ``trees`` find, and the texts in large nodes after two levels.
+
+    The trees start with the ids in ``starting``, or with all. The second result is None if no node is
+    that large.
 
     Texts that are alone in a node are done with there. Only ids and nodes are shuffled
     to find that out; sketches follow for the texts that are left. Nodes that are still
@@ -190,9 +196,11 @@ def candidate_links(representatives: DataFrame) -> DataFrame:
     are all linked to the first, without a look at their sketches, which adds candidates
     and drops none.
     """
-    rows, found = representatives.select("doc_id", "minwise"), []
+    minwise = representatives.select("doc_id", "minwise")
+    rows = minwise if starting is None else minwise.join(starting, "doc_id", "left_semi")
+    found, deep = [], None
     for level in range(LEVELS):
-        nodes = written(branch(rows, level))
+        nodes = written(branch(rows, level, trees))
         sizes = written(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")).where("n > 1"))
         members = written(joined_with_groups(nodes, sizes, "node"))
         small = members.where(F.col("n") <= NODE_TEXTS).select("doc_id", "node")
@@ -200,9 +208,19 @@ def candidate_links(representatives: DataFrame) -> DataFrame:
         large = members.where(F.col("n") > NODE_TEXTS)
         if large.isEmpty():
             break
+        if level == 1:
+            deep = large.select("doc_id")
         if level == LEVELS - 1:
             found.append(large.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
-        rows = large.select("doc_id", "tree", "node").join(representatives.select("doc_id", "minwise"), "doc_id")
+        rows = large.select("doc_id", "tree", "node").join(minwise, "doc_id")
+    return found, deep
+
+
+def candidate_links(representatives: DataFrame) -> DataFrame:
+    """Links whose connected components hold every similar pair, as far as ``TREES`` tells."""
+    found, deep = tree_links(representatives, None, range(FIRST_TREES))
+    if deep is not None:
+        found += tree_links(representatives, deep, range(FIRST_TREES, TREES))[0]
     return reduce(DataFrame.union, found)
 
 

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from telemetra.llm import exact_dedup, near_dedup, substring_dedup
@@ -94,6 +95,21 @@ def test_near_groups_match_brute_force(spark, corpus, monkeypatch, settings):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in found} == brute_components(corpus)
 
 
+def test_trees_keep_similar_pairs_down_to_their_last_level(spark, monkeypatch):
+    """Pairs of sets with 85 % in common, in nodes that all count as large."""
+    monkeypatch.setattr(near_dedup, "NODE_TEXTS", 1)
+    pairs, r = 8_000, np.random.default_rng(1)
+    rows = []
+    for i in range(pairs):
+        shingles = r.integers(0, 2**64, 200, np.uint64)
+        for doc_id, own in ((2 * i, shingles[:185]), (2 * i + 1, shingles[15:])):
+            minima = near_dedup.minhashes(own)
+            rows.append((doc_id, minima.astype("<u4").tobytes(), minima[:64].astype(np.uint8).tobytes()))
+    links = near_dedup.candidate_links(spark.createDataFrame(rows, "doc_id long, minwise binary, sketch binary"))
+    joined = links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct().where("a % 2 = 0 AND b = a + 1").count()
+    assert pairs - joined <= pairs * 1e-4
+
+
 def test_near_duplicates_of_rows_without_id(spark):
     found = near_dedup.near_duplicates(frame(spark, [(None, "a b c d e f"), (4, "a b c d e f")])).collect()
     assert sorted((r["doc_id"] or 0, r["component_id"], r["kept"]) for r in found) == [(0, None, True), (4, 4, True)]
