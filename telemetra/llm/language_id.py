@@ -93,10 +93,25 @@ class LanguageModel:
         return language, sure * lowest[language]
 
 
+def labelled(docs: DataFrame) -> DataFrame:
+    """Rows that a model can learn from."""
+    return docs.where("text is not null and lang is not null and doc_id is not null")
+
+
+def has_letter(column: str) -> Column:
+    """Whether a text has a letter; false for null."""
+
+    @F.pandas_udf("boolean")
+    def search(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(t and _LETTER.search(t)) for t in texts], dtype=bool)
+
+    return search(column)
+
+
 def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """A model from at most ``sample_rows`` rows of ``docs`` with text and lang."""
-    labelled = docs.where("text is not null and lang is not null and doc_id is not null")
-    chosen = F.broadcast(bounded_sample(labelled.select("doc_id"), "doc_id", sample_rows).distinct())
+    known = labelled(docs)
+    chosen = F.broadcast(bounded_sample(known.select("doc_id"), "doc_id", sample_rows).distinct())
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,7 +120,7 @@ def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("lang"), pa.array(rows, pa.binary())], names=["doc_id", "lang", "row"])
 
     found = (
-        labelled.join(chosen, "doc_id")
+        known.join(chosen, "doc_id")
         .select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text")
         .mapInArrow(featurise, "doc_id long, lang string, row binary")
         .toPandas()
