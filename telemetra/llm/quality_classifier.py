@@ -6,8 +6,9 @@ loss is fitted on these values by dual coordinate descent.
 
 N-grams run over the outline of a text: capitals, other letters, digits and white
 space each become one sign for a run of any length, and marks stand for themselves.
-That carries over to words that the sample lacks. Runs of equal words and the number
-of words (by powers of two) count as n-grams of their own.
+That carries over to words that the sample lacks. Single words and pairs of words tell
+texts of the same outline apart. Runs of equal words and the number of words (by powers
+of two) count as n-grams of their own.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ from telemetra.llm.text import mixed, slices, windows, word_hashes
 SAMPLE_ROWS = 10_000
 #: Signs in the n-grams of a text's outline.
 SIZES = (1, 2, 3, 5, 7)
-#: Buckets for n-grams (a power of two).
-FEATURES = 1 << 14
+#: Words in the n-grams of its wording.
+WORD_SIZES = (1, 2)
+#: Buckets for n-grams (a power of two, 1 << 16 at most).
+FEATURES = 1 << 16
 #: Added to the number of texts with an n-gram.
 SMOOTHING = 1.0
 
@@ -53,6 +56,7 @@ def ngrams(texts: list[str | None]) -> list[np.ndarray]:
             signs = signs[np.concatenate(([True], (signs[1:] != signs[:-1]) | (signs[1:] > _SPACE)))]
         outline = mixed(signs.astype(np.uint64) + np.uint64(1))
         found = [windows(outline, k) + np.uint64(k) for k in SIZES]
+        found += [windows(words, k) + np.uint64(100 + k) for k in WORD_SIZES]
         same, k = words[1:] == words[:-1], 0
         while same.any() and k < len(_REPEATS):
             found.append(_REPEATS[k : k + 1])

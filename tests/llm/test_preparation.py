@@ -81,6 +81,16 @@ def test_quality_of_held_out_texts(corpus, labels):
     assert all(r["predicted"] == (r["doc_id"] < 200) for r in found)
 
 
+def test_quality_of_texts_that_differ_in_wording_alone(spark):
+    """Made-up words; good and bad texts have the same outline and number of words."""
+    r = random.Random(2)
+    vocabulary = [[f"{a}{b}{c}" for a in start for b in "aeiou" for c in "lmnrst"] for start in ("bd", "kp")]
+    rows = [(i, " ".join(r.sample(vocabulary[i % 2], 30)), None, None) for i in range(200)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    found = quality_classifier.classify(documents(spark, rows).drop("score"), labels, F.col("doc_id") < 120).where("doc_id >= 120").collect()
+    assert all(x["predicted"] == x["doc_id"] % 2 for x in found)
+
+
 def test_quality_without_labels_or_rows(corpus, labels):
     docs = corpus.drop("score")
     assert {r["score"] for r in quality_classifier.classify(docs, labels.where("false"), F.lit(True)).collect()} == {0.5}
