@@ -7,7 +7,7 @@ with a null drops the row, as in SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.schemas import CORE, FRAME_COLUMNS
@@ -48,9 +48,32 @@ CHARGING_CODES = (1, 2, 4)
 PILE_CODES = (1, 4)
 
 
+def is_alert() -> Column:
+    return F.col("alarm_level") > 0
+
+
+def is_running() -> Column:
+    return F.col("car_status") == RUNNING
+
+
+def is_charging() -> Column:
+    return F.col("charge_status").isin(*CHARGING_CODES)
+
+
+def is_discharging() -> Column:
+    """Driving on electric power and not charging."""
+    return is_running() & (F.col("execution_mode") != FUEL_MODE) & (F.col("charge_status") == NOT_CHARGING)
+
+
+def electric_columns() -> list[Column]:
+    """The electric columns, with insulation resistance widened to 64 bits."""
+    widened = F.col("insulation_resistance").cast("long").alias("insulation_resistance")
+    return [widened if c == "insulation_resistance" else F.col(c) for c in ELECTRIC_COLUMNS]
+
+
 def alerts(frames: DataFrame) -> DataFrame:
     """Frames carrying an alert: ``alarm_level > 0``, all 58 fields."""
-    return frames.where(F.col("alarm_level") > 0).select(*ALERT_COLUMNS)
+    return frames.where(is_alert()).select(*ALERT_COLUMNS)
 
 
 def battery_temperatures(frames: DataFrame) -> DataFrame:
@@ -60,33 +83,17 @@ def battery_temperatures(frames: DataFrame) -> DataFrame:
 
 def motors(frames: DataFrame) -> DataFrame:
     """Motor lists of running vehicles."""
-    return frames.where(F.col("car_status") == RUNNING).select(*MOTOR_COLUMNS)
-
-
-def _electric(frames: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    return frames.select(
-        "vin",
-        "timestamp",
-        "voltage",
-        "electric_current",
-        F.col("insulation_resistance").cast("long").alias("insulation_resistance"),
-        *(extra or []),
-    )
+    return frames.where(is_running()).select(*MOTOR_COLUMNS)
 
 
 def charging(frames: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Charging frames (status 1, 2 or 4); insulation widened to 64 bits."""
-    return _electric(frames.where(F.col("charge_status").isin(*CHARGING_CODES)), extra)
+    return frames.where(is_charging()).select(*electric_columns(), *(extra or []))
 
 
 def discharging(frames: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Frames driving on electric power and not charging."""
-    cond = (
-        (F.col("car_status") == RUNNING)
-        & (F.col("execution_mode") != FUEL_MODE)
-        & (F.col("charge_status") == NOT_CHARGING)
-    )
-    return _electric(frames.where(cond), extra)
+    return frames.where(is_discharging()).select(*electric_columns(), *(extra or []))
 
 
 def cell_voltages(frames: DataFrame, at_pile: bool = False) -> DataFrame:
@@ -113,4 +120,21 @@ def battery_electrics(frames: DataFrame) -> DataFrame:
 
 def driving(frames: DataFrame) -> DataFrame:
     """Running frames with the core fields (distance)."""
-    return frames.where(F.col("car_status") == RUNNING).select(*DRIVING_COLUMNS)
+    return frames.where(is_running()).select(*DRIVING_COLUMNS)
+
+
+def destinations() -> dict[str, tuple[Column, list[Column]]]:
+    """For each destination of the detail streams, which frames it takes and their columns."""
+    every = F.lit(True)
+    columns = lambda names: [F.col(c) for c in names]
+    return {
+        "dwd_alert_warn": (is_alert(), columns(ALERT_COLUMNS)),
+        "dwd_temp_battery": (every, columns(BATTERY_TEMPERATURE_COLUMNS)),
+        "dwd_temp_motor": (is_running(), columns(MOTOR_COLUMNS)),
+        "dwd_electric_charging": (is_charging(), electric_columns()),
+        "dwd_electric_discharging": (is_discharging(), electric_columns()),
+        "dwd_electric_charge_pile": (every, columns(CELL_VOLTAGE_COLUMNS)),
+        "dwd_energy_charge": (every, columns(ENERGY_COLUMNS)),
+        "dwd_trip_journey": (is_running(), columns(DRIVING_COLUMNS)),
+        "dwd_electric_battery": (every, columns(ENERGY_COLUMNS)),
+    }

@@ -123,25 +123,73 @@ def date_code_table(changes: DataFrame) -> DataFrame:
     return sync_dimension(change_images(changes, "car_date_code"), "dic_id", ["dic_code", "code_date"])
 
 
-def register_history(changes: DataFrame) -> DataFrame:
-    """Register state per vehicle from each capture instant on.
-
-    One row per (id, ``valid_from``): the state after every envelope captured
-    at or before ``valid_from``, with ``present`` false once deleted. Capture
-    instants need not follow log order; the state is still the log-ordered
-    fold of the envelopes captured by then.
+def register_history(images: DataFrame) -> DataFrame:
+    """Register state per vehicle from each instant on at which it changes.
+
+    ``images`` are those of ``change_images``. One row per (id, ``valid_from``): the
+    state after every envelope captured at or before ``valid_from``, with ``present``
+    false once deleted. Capture instants need not follow log order; the state is still
+    the log-ordered fold of the envelopes captured by then. Envelopes without a capture
+    instant are left out, and so are instants that change nothing.
     """
-    images = change_images(changes, "car_info")
-    w = (
-        Window.partitionBy("id")
-        .orderBy("src_ts")
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    captured = images.where(F.col("src_ts").isNotNull())
+    by_id = Window.partitionBy("id").orderBy("src_ts")
+    w = by_id.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     running = [agg.over(w).alias(n) for n, agg in state_aggregates(DIM5)]
-    h = images.select("id", "src_ts", *running)
-    h = h.dropDuplicates(["id", "src_ts"])
+    h = captured.select("id", "src_ts", *running).dropDuplicates(["id", "src_ts"])
     present, cols = _present_state("id", DIM5)
-    return h.select(*cols, F.col("src_ts").alias("valid_from"), present.alias("present"))
+    h = h.select(*cols, F.col("src_ts").alias("valid_from"), present.alias("present"))
+    state = F.struct("present", *DIM5)
+    before = F.lag(state).over(Window.partitionBy("id").orderBy("valid_from"))
+    return h.withColumn("_same", state.eqNullSafe(before)).where("not _same").drop("_same")
+
+
+def register_spans(history: DataFrame) -> DataFrame:
+    """Each vehicle's unbroken spans of equal attributes: ``valid_from`` (included) to
+    ``valid_to`` (excluded; null while the span lasts)."""
+    until = F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from"))
+    return history.withColumn("_to", until).where("present").select(
+        "id",
+        *DIM5,
+        F.timestamp_millis("valid_from").alias("valid_from"),
+        F.timestamp_millis("_to").alias("valid_to"),
+    )
+
+
+def field_changes(changes: DataFrame) -> DataFrame:
+    """Every field that the change log writes to a dimension table, whatever its name.
+
+    One row per envelope and non-null field: ``sink_table``, ``row_key``, ``field``,
+    ``value`` as text, and ``seq``. A delete gives one row without a field. Images that
+    are no JSON object or have no key are skipped.
+    """
+    fields = F.map_entries(F.map_filter(F.from_json("data", "map<string,string>"), lambda k, v: v.isNotNull()))
+    nothing = F.lit(None).cast("string")
+    deleted = F.array(F.struct(nothing.alias("key"), nothing.alias("value")))
+    return normalise_changes(changes).where(F.col("row_key").isNotNull()).select(
+        "sink_table", "row_key", "seq", F.inline(F.when(F.col("op") == "d", deleted).otherwise(fields)).alias("field", "value")
+    )
+
+
+def fold_fields(writes: DataFrame) -> DataFrame:
+    """The newest value of each field, and the newest delete of each key.
+
+    Fields written before their key's last delete go. The result can be folded again
+    together with later or repeated writes, in any order.
+    """
+    newest = writes.groupBy("sink_table", "row_key", "field").agg(
+        F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq")
+    )
+    deleted = F.max(F.when(F.col("field").isNull(), F.col("seq"))).over(Window.partitionBy("sink_table", "row_key"))
+    kept = F.col("field").isNull() | F.col("_deleted").isNull() | (F.col("seq") > F.col("_deleted"))
+    return newest.withColumn("_deleted", deleted).where(kept).drop("_deleted")
+
+
+def wide_dimension(fields: DataFrame, sink_table: str, key: str, columns: list[str]) -> DataFrame:
+    """One row per key of a dimension table from its folded fields."""
+    rows = fields.where((F.col("sink_table") == sink_table) & F.col("field").isNotNull())
+    values = [F.max(F.when(F.col("field") == c, F.col("value"))).alias(c) for c in columns]
+    return rows.groupBy(F.col("row_key").alias(key)).agg(*values)
 
 
 def enrich_as_of(summary: DataFrame, history: DataFrame, attrs: list[str], at: str = "edt") -> DataFrame:
@@ -208,10 +256,9 @@ def compact_changelog(changes: DataFrame) -> DataFrame:
 
 
 def decode(table: DataFrame, dictionary: DataFrame, code: str = "dic_code") -> DataFrame:
-    """Add ``dic_name`` by exact code; the code dictionary is small and fixed
-    (it does not grow with the fleet), so it is broadcast."""
+    """Add ``dic_name`` by exact code."""
     d = dictionary.select(F.col("dic_code").alias("_code"), F.col("info.dic_name").alias("dic_name"))
-    return table.join(F.broadcast(d), table[code] == d["_code"], "left").drop("_code")
+    return table.join(d, table[code] == d["_code"], "left").drop("_code")
 
 
 def register_diff(snapshot: DataFrame, current: DataFrame, attrs: list[str] = DIM5) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.timefmt import minutes
 from telemetra.operators import windows
-from telemetra.operators.dimensions import enrich_as_of, register_history
+from telemetra.operators.dimensions import change_images, enrich_as_of, register_history
 from telemetra.plans import summaries as cols
 from telemetra.schemas import DIM3, DIM5
 from telemetra.sources import tables
@@ -36,7 +36,7 @@ def _live(spark: SparkSession, data_dir: str, delay_ms: int) -> DataFrame:
 
 
 def _at_close(spark: SparkSession, data_dir: str, summary: DataFrame, attrs: list[str]) -> DataFrame:
-    history = register_history(tables.car_changes(spark, data_dir))
+    history = register_history(change_images(tables.car_changes(spark, data_dir), "car_info"))
     return enrich_as_of(summary, history, attrs, at="edt")
 
 

@@ -24,7 +24,8 @@ NOT_OBJECT = "not_object"
 NO_VIN = "no_vin"
 
 
-def _classify(value: Column) -> Column:
+def rejection_reason(value: Column) -> Column:
+    """Why a message is no telemetry frame; null for one that is."""
     return (
         F.when(~is_json(value), F.lit(NOT_JSON))
         .when(~is_object(value), F.lit(NOT_OBJECT))
@@ -36,14 +37,14 @@ def quarantine(messages: DataFrame) -> DataFrame:
     """Rejected messages with ``reason``; tombstones are skipped."""
     m = messages.where(F.col("value").isNotNull())
     return m.select(
-        "kafka_partition", "kafka_offset", "value", _classify(F.col("value")).alias("reason")
+        "kafka_partition", "kafka_offset", "value", rejection_reason(F.col("value")).alias("reason")
     ).where(F.col("reason").isNotNull())
 
 
 def accepted(messages: DataFrame) -> DataFrame:
     """Messages that are JSON objects with a string vin."""
     m = messages.where(F.col("value").isNotNull())
-    return m.where(_classify(F.col("value")).isNull())
+    return m.where(rejection_reason(F.col("value")).isNull())
 
 
 def parse_frames(messages: DataFrame, schema: T.StructType = FRAME_SCHEMA) -> DataFrame:

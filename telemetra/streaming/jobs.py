@@ -1,4 +1,4 @@
-"""Structured Streaming jobs for the nine window summaries and the register.
+"""Structured Streaming jobs for the nine window summaries.
 
 Pipeline of a summary job::
 
@@ -6,14 +6,12 @@ Pipeline of a summary job::
       → job filter → per-vehicle state (applyInPandasWithState, arrival order)
       → watermark on the event time of all arrived frames, also those that the
         filter drops → tumbling window per vehicle (append)
-      → foreachBatch: attach register attributes from a fresh read of the
-        register, load into the day-partitioned table replacing by key
+      → foreachBatch: attach the register attributes valid when each window ended,
+        load into the day-partitioned table replacing by key
 
 The load id of a micro-batch is the time of its load, so a job with a new checkpoint
 overwrites nothing, and a retried batch replaces the rows of the failed attempt key by
-key. The register job folds each batch of change
-envelopes into the previous state and publishes a new snapshot folder per
-batch; readers take the newest complete snapshot, never one being written.
+key.
 """
 
 from __future__ import annotations
@@ -29,13 +27,13 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from telemetra.functions.motors import mean_current, motor_fold_columns
 from telemetra.operators import details
-from telemetra.operators.dimensions import state_aggregates, change_images
+from telemetra.operators.dimensions import enrich_as_of
 from telemetra.operators.frames import FP1, FP2, fingerprint
 from telemetra.schemas import DIM3, DIM5, FRAME_SCHEMA
 from telemetra.sources import summary_store
-from telemetra.sources.dimension_store import latest_snapshot, publish_snapshot
 from telemetra.sources.messages import accepted
 from telemetra.streaming import state as rules
+from telemetra.streaming.dimension_sync import history_of
 from telemetra.streaming.replay import CLOCK_FAULT_MS
 
 READINGS_SCHEMA = T.StructType([*FRAME_SCHEMA.fields, T.StructField("ingest_time", T.TimestampType())])
@@ -272,90 +270,27 @@ def start_summary(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Run summary ``name`` continuously and load each micro-batch's closed
-    windows into ``table_path``, replacing by key."""
+    windows into ``table_path``, replacing by key.
+
+    ``register_root`` is where ``dimension_sync`` keeps the vehicle register. Windows
+    get the attributes that were valid when they ended.
+    """
     spec = _specs(30 * 60_000)[name]
     rows = summary_rows(source, name)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        out = batch
+        out = batch.persist()
         if spec.attrs and register_root is not None:
-            reg = latest_snapshot(batch.sparkSession, register_root)
-            out = out.join(
-                reg.select(F.col("id").alias("_id"), *spec.attrs), F.col("vin") == F.col("_id"), "left"
-            ).drop("_id")
+            history = history_of(batch.sparkSession, register_root, batch.select(F.col("vin").alias("id")))
+            out = enrich_as_of(batch, history, spec.attrs)
         summary_store.write_load(out, table_path, load_id=summary_store.load_number())
+        batch.unpersist()
 
     writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "3 seconds"}))
     return writer.foreachBatch(load).start()
 
 
-def merge_register_state(previous: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Fold a batch of change envelopes into the per-vehicle register state.
-
-    The state keeps, per id, the last seq, the last delete seq and each
-    attribute with the seq that wrote it; merging is associative, so a
-    redelivered envelope changes nothing.
-    """
-    batch = change_images(changes, "car_info")
-    aggs = [agg.alias(n) for n, agg in state_aggregates(DIM5)]
-    fresh = batch.groupBy("id").agg(*aggs)
-    if previous is None:
-        return fresh
-    both = previous.unionByName(fresh)
-    merged = [F.max("_last_seq").alias("_last_seq"), F.max("_last_del").alias("_last_del")]
-    for a in DIM5:
-        merged.append(F.max_by(F.col(a), F.col(f"_seq_{a}")).alias(a))
-        merged.append(F.max(f"_seq_{a}").alias(f"_seq_{a}"))
-    return both.groupBy("id").agg(*merged)
-
-
-def register_from_state(state_df: DataFrame) -> DataFrame:
-    last_del = F.col("_last_del")
-    present = last_del.isNull() | (F.col("_last_seq") > last_del)
-    return state_df.where(present).select(
-        "id",
-        *[F.when(last_del.isNull() | (F.col(f"_seq_{a}") > last_del), F.col(a)).alias(a) for a in DIM5],
-    )
-
-
-def start_register_sync(
-    spark: SparkSession,
-    changes: DataFrame,
-    state_root: str,
-    register_root: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Keep the vehicle register current from a change-log stream.
-
-    Each batch folds its envelopes into the state of the previous batch and
-    writes state and register as new ``snapshot=<number>`` folders; a
-    retried batch rewrites its own folders only, and a new checkpoint counts
-    on from the newest snapshot.
-    """
-    first = summary_store.first_number(spark, state_root, "snapshot", checkpoint)
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        number = first + batch_id
-        s = batch.sparkSession
-        previous = None
-        try:
-            prior = s.read.parquet(state_root).where(F.col("snapshot") < number)
-            newest = prior.agg(F.max("snapshot").alias("snapshot"))
-            previous = prior.join(newest, on="snapshot", how="left_semi").drop("snapshot")
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-        publish_snapshot(merge_register_state(previous, batch), state_root, number)
-        stored = s.read.parquet(state_root).where(F.col("snapshot") == number).drop("snapshot")
-        publish_snapshot(register_from_state(stored), register_root, number)
-
-    writer = changes.writeStream.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"processingTime": "3 seconds"}))
-    return writer.foreachBatch(load).start()
-
-
 def start_detail_publisher(
     spark: SparkSession,
     source: DataFrame,

@@ -68,8 +68,19 @@ def test_newest_snapshot_reads_one_folder(spark, tmp_path):
     for n in range(3):
         dimension_store.publish_snapshot(spark.range(n + 1), str(tmp_path), n)
     newest = dimension_store.latest_snapshot(spark, str(tmp_path))
-    assert newest.count() == 3 and len(newest.inputFiles()) >= 1
-    assert "(snapshot" in newest._jdf.queryExecution().toString() and "= 2)" in newest._jdf.queryExecution().toString()
+    assert newest.count() == 3 and all("snapshot=2/" in name for name in newest.inputFiles())
+    # A snapshot that is still being written doesn't count yet.
+    (tmp_path / "snapshot=3").mkdir()
+    assert dimension_store.latest_snapshot(spark, str(tmp_path)).count() == 3
+    assert dimension_store.latest_snapshot(spark, str(tmp_path), before=2).count() == 2
+
+
+def test_a_writer_removes_only_its_own_old_snapshots(spark, tmp_path):
+    dimension_store.publish_snapshot(spark.range(1), str(tmp_path), 0)
+    writer = dimension_store.SnapshotWriter(str(tmp_path), keep=2)
+    for n in (1, 2, 3, 3, 4):
+        writer.publish(spark.range(n), n)
+    assert dimension_store.snapshot_numbers(spark, str(tmp_path)) == [0, 3, 4]
 
 
 def test_arrival_slices_are_a_minute_long(spark):
