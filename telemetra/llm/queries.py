@@ -16,9 +16,11 @@ from telemetra.llm import (
     mixing,
     near_dedup,
     packing,
+    pieces,
     quality_classifier,
     quality_rules,
     substring_dedup,
+    whitening,
 )
 from telemetra.llm.store import held_out
 
@@ -77,3 +79,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when strings that occur again are removed."""
     return substring_dedup.remove_repeats(table(spark, folder, "documents"), with_bytes=False)
+
+
+def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's piece ids, and of the text that they decode to."""
+    return pieces.piece_digests(table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along their eight main axes, at unit variance."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
