@@ -22,6 +22,11 @@ def window_start_ms(ts_ms: Column, size_ms: int) -> Column:
     return ts_ms - F.pmod(ts_ms, F.lit(size_ms))
 
 
+def window_end_ms(ts_ms: Column, size_ms: int) -> Column:
+    """End of the epoch-aligned window of length ``size_ms`` holding ts."""
+    return window_start_ms(ts_ms, size_ms) + F.lit(size_ms)
+
+
 def window_bounds(ts_ms: Column, size_ms: int) -> list[Column]:
     """``stt``, ``edt`` (timestamps) and ``cur_date`` (UTC day of stt)."""
     start = window_start_ms(ts_ms, size_ms)

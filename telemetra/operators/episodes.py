@@ -159,7 +159,7 @@ def charge_onsets(
     )
     fast = F.col("electric_current") > fast_current
     return x.select(
-        *f.columns,
+        *[c for c in f.columns if c not in (FP1, FP2)],
         "charge_cycles",
         F.when(fast, 0).otherwise(F.col("charge_cycles")).alias("charge_slow_cycles"),
         F.when(fast, F.col("charge_cycles")).otherwise(0).alias("charge_fast_cycles"),

@@ -62,6 +62,7 @@ def latch_onsets(
         fire = candidate & (F.coalesce(F.col("_before"), F.lit(0)) == 0)
         return x.withColumn(out, fire.cast("int")).drop("_state", "_before")
 
+    columns = [c for c in df.columns if c not in (distinct_on or [])]
     x = df.withColumn("_rearm", F.when(rearm, F.lit(1)).otherwise(F.lit(0)).cast("long"))
     x = x.withColumn("_cand", F.coalesce(candidate, F.lit(False)))
     x = ordered_scan(
@@ -69,10 +70,11 @@ def latch_onsets(
     )
     ek = [*keys, "_ep"]
     # The chain needs several passes over the candidates and the final flags
-    # one more over all rows: materialise the narrow scanned rows once.
-    x = cut_lineage(x)
+    # one more over all rows: materialise the scanned rows once, without the
+    # fingerprints that have done their work.
+    x = cut_lineage(x.drop(*(distinct_on or [])))
     if order[0] != event_time:
-        return _chain_in_sequence(x, ek, order, event_time, ttl, out).select(*df.columns, out)
+        return _chain_in_sequence(x, ek, order, event_time, ttl, out).select(*columns, out)
 
     cands = x.where(F.col("_cand")).select(*ek, F.col(time_col).alias("_t")).distinct()
     # An episode whose candidates all lie within ``ttl`` of its first one only
@@ -101,7 +103,7 @@ def latch_onsets(
         how="left",
     )
     fire = F.col("_cand") & F.col("_first_at_t") & F.coalesce(F.col("_fire_hit"), F.lit(False))
-    return flagged.select(*df.columns, fire.cast("int").alias(out))
+    return flagged.select(*columns, fire.cast("int").alias(out))
 
 
 def trigger_chain(

@@ -9,9 +9,9 @@ attributes are attached after aggregation (``dimensions.enrich``).
 Empty windows give no row; a window whose flags are all 0 does.
 
 Every summary also runs in arrival order for the continuous jobs: pass
-``live=True`` on frames carrying ``_arrival`` and ``watermark``
-(``streaming.replay``). State then follows arrival order, and rows whose
-window has closed under the watermark feed the state but no window.
+frames carrying ``_arrival`` and the table of window closings as ``live``
+(``streaming.replay``). State then follows arrival order, and rows that arrive
+after their window has closed feed the state but no window.
 """
 
 from __future__ import annotations
@@ -20,11 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.functions.motors import mean_current, motor_fold_columns
-from telemetra.functions.timefmt import minutes, window_bounds, window_start_ms
+from telemetra.functions.timefmt import minutes, window_bounds, window_end_ms
 from telemetra.operators import details, episodes
 
 ARRIVAL = "_arrival"
-LIVE_COLUMNS = [ARRIVAL, "watermark"]
+# Columns of the table of closings: a window's end, and the last arrival (epoch µs) that
+# still counts for it.
+WINDOW_END, CLOSED = "_window_end", "_closed"
 
 ALERT_WINDOW = minutes(30)
 BATTERY_HEAT_WINDOW = minutes(30)
@@ -42,29 +44,43 @@ def tumble(
     size_ms: int,
     measures: list[Column],
     keys: list[Column] | None = None,
-    live: bool = False,
+    live: DataFrame | None = None,
 ) -> DataFrame:
     """Group ``rows`` by window of ``timestamp`` and ``vin`` (plus ``keys``).
 
-    With ``live``, rows whose window ends at or before their watermark are
-    left out.
+    With ``live``, rows that arrive after their window has closed are left out.
     """
-    if live:
-        end = window_start_ms(F.col("timestamp"), size_ms) + F.lit(size_ms)
-        rows = rows.where(~F.coalesce(end <= F.col("watermark"), F.lit(False)))
+    if live is not None:
+        rows = in_time(rows, live, size_ms)
     groups = [*window_bounds(F.col("timestamp"), size_ms), F.col("vin"), *(keys or [])]
     return rows.groupBy(*groups).agg(*measures)
 
 
-def _rule_args(live: bool) -> dict:
-    return {"keep": ["watermark"], "seq": [ARRIVAL]} if live else {}
+def flag_late(rows: DataFrame, closings: DataFrame, size_ms: int, out: str) -> DataFrame:
+    """Add ``out``: whether a row arrives after its window has closed.
+
+    ``closings`` has one row per window end, so it is small next to the rows whatever
+    the fleet's size.
+    """
+    ended = rows.withColumn(WINDOW_END, window_end_ms(F.col("timestamp"), size_ms))
+    late = F.coalesce(F.col(ARRIVAL) > F.col(CLOSED), F.lit(False))
+    return ended.join(closings, WINDOW_END, "left").select(*rows.columns, late.alias(out))
+
+
+def in_time(rows: DataFrame, closings: DataFrame, size_ms: int) -> DataFrame:
+    """Rows that arrive before their window is closed."""
+    return flag_late(rows, closings, size_ms, "_late").where("not _late").drop("_late")
+
+
+def _rule_args(live: DataFrame | None) -> dict:
+    return {} if live is None else {"seq": [ARRIVAL]}
 
 
-def _live_columns(live: bool) -> list[str]:
-    return LIVE_COLUMNS if live else []
+def _live_columns(live: DataFrame | None) -> list[str]:
+    return [] if live is None else [ARRIVAL]
 
 
-def alert_counts(frames: DataFrame, size_ms: int = ALERT_WINDOW, live: bool = False) -> DataFrame:
+def alert_counts(frames: DataFrame, size_ms: int = ALERT_WINDOW, live: DataFrame | None = None) -> DataFrame:
     """New alerts per vehicle, alarm level (as text) and window."""
     k = episodes.alert_onsets(frames, **_rule_args(live))
     return tumble(
@@ -76,7 +92,7 @@ def alert_counts(frames: DataFrame, size_ms: int = ALERT_WINDOW, live: bool = Fa
     )
 
 
-def battery_heat(frames: DataFrame, size_ms: int = BATTERY_HEAT_WINDOW, live: bool = False) -> DataFrame:
+def battery_heat(frames: DataFrame, size_ms: int = BATTERY_HEAT_WINDOW, live: DataFrame | None = None) -> DataFrame:
     """Highest battery temperature and overheating onsets per window."""
     k = episodes.overheat_onsets(frames, **_rule_args(live))
     return tumble(
@@ -90,7 +106,7 @@ def battery_heat(frames: DataFrame, size_ms: int = BATTERY_HEAT_WINDOW, live: bo
     )
 
 
-def motor_rows(frames: DataFrame, live: bool = False) -> DataFrame:
+def motor_rows(frames: DataFrame, live: DataFrame | None = None) -> DataFrame:
     """Running frames with a non-empty motor list, folded per frame."""
     m = frames.where(F.col("car_status") == details.RUNNING).where(
         F.col("vin").isNotNull() & F.col("timestamp").isNotNull() & (F.size("motor_list") > 0)
@@ -98,7 +114,7 @@ def motor_rows(frames: DataFrame, live: bool = False) -> DataFrame:
     return m.select("vin", "timestamp", *motor_fold_columns(), *_live_columns(live))
 
 
-def motor_heat(frames: DataFrame, size_ms: int = MOTOR_HEAT_WINDOW, live: bool = False) -> DataFrame:
+def motor_heat(frames: DataFrame, size_ms: int = MOTOR_HEAT_WINDOW, live: DataFrame | None = None) -> DataFrame:
     """Motor and controller temperature maxima and sums over all motors."""
     return tumble(
         motor_rows(frames, live),
@@ -114,7 +130,7 @@ def motor_heat(frames: DataFrame, size_ms: int = MOTOR_HEAT_WINDOW, live: bool =
     )
 
 
-def mean_current_rows(frames: DataFrame, live: bool = False) -> DataFrame:
+def mean_current_rows(frames: DataFrame, live: DataFrame | None = None) -> DataFrame:
     """Running frames with two leading motors, and their mean current."""
     m = frames.where(F.col("car_status") == details.RUNNING).where(
         F.col("vin").isNotNull() & F.col("timestamp").isNotNull()
@@ -124,7 +140,7 @@ def mean_current_rows(frames: DataFrame, live: bool = False) -> DataFrame:
     ).where(F.col("mean_current").isNotNull())
 
 
-def motor_current(frames: DataFrame, size_ms: int = MOTOR_CURRENT_WINDOW, live: bool = False) -> DataFrame:
+def motor_current(frames: DataFrame, size_ms: int = MOTOR_CURRENT_WINDOW, live: DataFrame | None = None) -> DataFrame:
     """Sum of the two-motor mean currents and the number of frames summed."""
     return tumble(
         mean_current_rows(frames, live),
@@ -137,7 +153,7 @@ def motor_current(frames: DataFrame, size_ms: int = MOTOR_CURRENT_WINDOW, live:
     )
 
 
-def _electric_totals(rows: DataFrame, size_ms: int, live: bool = False) -> DataFrame:
+def _electric_totals(rows: DataFrame, size_ms: int, live: DataFrame | None = None) -> DataFrame:
     rows = rows.where(
         F.col("vin").isNotNull()
         & F.col("timestamp").isNotNull()
@@ -158,13 +174,13 @@ def _electric_totals(rows: DataFrame, size_ms: int, live: bool = False) -> DataF
     )
 
 
-def charge_totals(frames: DataFrame, size_ms: int = CHARGE_WINDOW, live: bool = False) -> DataFrame:
+def charge_totals(frames: DataFrame, size_ms: int = CHARGE_WINDOW, live: DataFrame | None = None) -> DataFrame:
     """Sums of voltage, current and insulation and the count while charging."""
     rows = details.charging(frames, extra=_live_columns(live))
     return _electric_totals(rows, size_ms, live)
 
 
-def discharge_totals(frames: DataFrame, size_ms: int = DISCHARGE_WINDOW, live: bool = False) -> DataFrame:
+def discharge_totals(frames: DataFrame, size_ms: int = DISCHARGE_WINDOW, live: DataFrame | None = None) -> DataFrame:
     """The same totals while driving on electric power."""
     rows = details.discharging(frames, extra=_live_columns(live))
     return _electric_totals(rows, size_ms, live)
@@ -174,7 +190,7 @@ def voltage_spread(
     frames: DataFrame,
     size_ms: int = VOLTAGE_WINDOW,
     ttl_ms: int | None = episodes.LATCH_TTL_MS,
-    live: bool = False,
+    live: DataFrame | None = None,
 ) -> DataFrame:
     """Highest cell voltage, window spread (max - min) and over-voltage onsets."""
     args = _rule_args(live)
@@ -196,7 +212,7 @@ def charge_cycles(
     frames: DataFrame,
     size_ms: int = CYCLE_WINDOW,
     ttl_ms: int | None = episodes.LATCH_TTL_MS,
-    live: bool = False,
+    live: DataFrame | None = None,
 ) -> DataFrame:
     """Charge-cycle starts per window, split fast and slow."""
     k = episodes.charge_onsets(frames, ttl_ms=ttl_ms, **_rule_args(live))
@@ -212,7 +228,7 @@ def charge_cycles(
     )
 
 
-def distance(frames: DataFrame, size_ms: int = DISTANCE_WINDOW, live: bool = False) -> DataFrame:
+def distance(frames: DataFrame, size_ms: int = DISTANCE_WINDOW, live: DataFrame | None = None) -> DataFrame:
     """Odometer high-water mark and distance gained per window."""
     k = episodes.odometer_deltas(frames, **_rule_args(live))
     return tumble(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetra.functions.timefmt import utc_day
-from telemetra.operators import reports, windows
+from telemetra.operators import cells, reports, windows
 from telemetra.operators.dimensions import enrich
 from telemetra.plans import summaries
 from telemetra.plans.common import frames, keyed_frames, register
@@ -233,21 +233,20 @@ def _quantiles(col: Column, qs: list[float]) -> Column:
 
 
 def battery_temperature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median, p95 and p99 of the highest battery temperature per
-    day and power type."""
+    """Median, p95 and p99 of the highest battery temperature per day and power type.
+
+    Frames are counted per temperature before the register is joined, so that a busy
+    vehicle adds a few rows only; the counts then give the ranks.
+    """
     f = _day_frames(spark, data_dir).where(F.col("max_temperature").isNotNull())
-    f = _power_type(f.select("vin", "cur_date", "max_temperature"), register(spark, data_dir))
-    g = f.groupBy("cur_date", "power_type").agg(
-        F.count(F.lit(1)).alias("frames"),
-        _quantiles(F.col("max_temperature"), [0.5, 0.95, 0.99]).alias("_q"),
-    )
-    return g.select(
-        "cur_date",
-        "power_type",
-        "frames",
-        F.col("_q")[0].alias("p50"),
-        F.col("_q")[1].alias("p95"),
-        F.col("_q")[2].alias("p99"),
+    counted = f.groupBy("vin", "cur_date", "max_temperature").agg(F.count(F.lit(1)).alias("n"))
+    group = ["cur_date", "power_type"]
+    each = _power_type(counted, register(spark, data_dir)).groupBy(*group, "max_temperature").agg(F.sum("n").alias("n"))
+    by_group = Window.partitionBy(*group)
+    ranked = each.withColumn("_up_to", F.sum("n").over(by_group.orderBy("max_temperature"))).withColumn("_all", F.sum("n").over(by_group))
+    quantile = lambda q: F.min(F.when(F.col("_up_to") >= F.ceil(F.col("_all") * q), F.col("max_temperature")))
+    return ranked.groupBy(*group).agg(
+        F.sum("n").alias("frames"), quantile(0.5).alias("p50"), quantile(0.95).alias("p95"), quantile(0.99).alias("p99")
     )
 
 
@@ -282,3 +281,14 @@ def alert_level_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     from telemetra.operators import episodes
 
     return episodes.level_escalations(keyed_frames(spark, data_dir))
+
+
+def weak_cell_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle and battery cell, its average voltage beside its pack's, and how often it
+    was the lowest: cells that fall behind show first here."""
+    return cells.cell_averages(frames(spark, data_dir))
+
+
+def fault_codes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, component and fault code, the frames and vehicles that reported it."""
+    return cells.fault_code_counts(frames(spark, data_dir, F.col("timestamp").isNotNull()))

@@ -215,16 +215,17 @@ def _specs(ttl_ms: int) -> dict[str, SummarySpec]:
 SUMMARIES = tuple(_specs(30 * 60_000))
 
 
-def summary_rows(source: DataFrame, name: str, ttl_ms: int = 30 * 60_000) -> DataFrame:
+def summary_rows(source: DataFrame, name: str, ttl_ms: int = 30 * 60_000, clean: bool = False) -> DataFrame:
     """The windowed summary ``name`` over a stream of landed frames (before
-    register attributes).
+    register attributes). With ``clean``, the stream has no repeated frames
+    (``streaming.clean_frames``), and this job needs to remember none.
 
     Every arrived frame advances the watermark, also one that the summary's filter
     drops. Such frames join the rows as bare times, and go after the watermark. Spark
     compares a micro-batch with the watermark that the batch before it began with, so a
     frame may still count when its window closed only one batch earlier.
     """
-    frames = arrived(source)
+    frames = without_faults(source) if clean else arrived(source)
     spec = _specs(ttl_ms)[name]
     rows = spec.rows(frames)
     if spec.rule is not None:
@@ -268,22 +269,23 @@ def start_summary(
     checkpoint: str,
     register_root: str | None = None,
     trigger: dict | None = None,
+    clean: bool = False,
 ) -> StreamingQuery:
     """Run summary ``name`` continuously and load each micro-batch's closed
     windows into ``table_path``, replacing by key.
 
     ``register_root`` is where ``dimension_sync`` keeps the vehicle register. Windows
-    get the attributes that were valid when they ended.
+    get the attributes that were valid when they ended. For ``clean`` see ``summary_rows``.
     """
     spec = _specs(30 * 60_000)[name]
-    rows = summary_rows(source, name)
+    rows = summary_rows(source, name, clean=clean)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         out = batch.persist()
         if spec.attrs and register_root is not None:
             history = history_of(batch.sparkSession, register_root, batch.select(F.col("vin").alias("id")))
             out = enrich_as_of(batch, history, spec.attrs)
-        summary_store.write_load(out, table_path, load_id=summary_store.load_number())
+        summary_store.write_load(out, table_path, summary_store.load_number(batch.sparkSession, table_path))
         batch.unpersist()
 
     writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
