@@ -27,12 +27,13 @@ from pyspark.sql import functions as F
 
 from telemetra.llm.store import written
 from telemetra.llm.text import slices
+from telemetra.llm.word_memory import WordMemory
 
 #: Tokens in a sequence.
 SEQUENCE = 4096
 #: The id that ends each document.
 END_ID = 1
-#: Words of which a task remembers the tokens.
+#: Words of which a task remembers the tokens, in each of two generations.
 REMEMBERED_WORDS = 600_000
 #: Parts into which pieces of one length are dealt for ranking.
 RANK_PARTS = 64
@@ -50,55 +51,42 @@ class WordTokens:
 
     #: Words encoded at once, and what stands between them meanwhile.
     GROUP, MARK = 1000, "\x00"
-
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.mark_id = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
-        self.known: dict[str, bytes] = {"": b""}
+        self.known = WordMemory(self._learn, REMEMBERED_WORDS)
+        #: Words after which a mark can't stand alone, since it may be joined to their end.
+        self.open: set[str] = set()
 
-    def _encode_new(self, words: list[str]) -> None:
+    def _learn(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
         """Encode words joined to longer texts, which costs less for each."""
-        plain = [w for w in words if self.MARK not in w]
-        if len(self.mark_id) != 1 or len(plain) < len(words):
-            odd = [w for w in words if self.MARK in w] if len(self.mark_id) == 1 else words
-            for word, found in zip(odd, self.tokenizer.encode_batch_fast(odd, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-            if odd is words:
-                return
+        self.open.update(w for w in words if w and not w[-1].isalnum() and w not in (".", ","))
+        plain = [w for w in words if self.MARK not in w] if len(self.mark_id) == 1 else []
+        odd = [w for w in words if self.MARK in w] if plain else words
+        for word, found in zip(odd, self.tokenizer.encode_batch_fast(odd, add_special_tokens=False)):
+            yield word, np.array(found.ids, "<u4").tobytes()
         groups = [plain[i : i + self.GROUP] for i in range(0, len(plain), self.GROUP)]
         joined = [f" {self.MARK} ".join(g) for g in groups]
         for group, found in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
             ids = np.array(found.ids, "<u4")
             marks, data = np.flatnonzero(ids == self.mark_id[0]) * 4, ids.tobytes()
             starts, stops = [0, *(marks + 4).tolist()], [*marks.tolist(), len(data)]
-            self.known.update(zip(group, (data[a:b] for a, b in zip(starts, stops))))
-
-    def _learn(self, words: set[str]) -> None:
-        parts = []
-        for word in words:
-            stem = word.rstrip(",.!")
-            if stem[-1:].isalnum():
-                tail = word[len(stem) :]
-                parts.append((word, stem.lower() if stem.isascii() and stem.isalpha() else stem, tail))
-            else:
-                parts.append((word, word, ""))
-        needed = {p for _, stem, tail in parts for p in (stem, tail)}
-        self._encode_new(list(needed.difference(self.known)))
-        for word, stem, tail in parts:
-            self.known[word] = self.known[stem] + self.known[tail]
+            yield from zip(group, (data[a:b] for a, b in zip(starts, stops)))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        seen = set().union(*words)
-        new = seen.difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            # Words that come again here are the frequent ones; the others go.
-            self.known = {w: self.known[w] for w in seen.difference(new)} | {"": b""}
-        if new:
-            self._learn(new)
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        if len(self.open) > REMEMBERED_WORDS:
+            self.known, self.open = WordMemory(self._learn, REMEMBERED_WORDS), set()
+        # Marks at the end of words become words, so that fewer different ones are left.
+        plain = [f"{t} ".replace("\n", " ") if t else "" for t in texts]
+        words = [t.replace(". ", " . ").replace(", ", " , ").split(" ") for t in plain]
+        known = self.known.results(set().union(*words))
+        for i, found in enumerate(words):
+            if not self.open.isdisjoint(found):
+                words[i] = plain[i].split(" ")
+                known.update(self._learn([*set(words[i]).difference(known)]))
+        return [b"".join(map(known.__getitem__, w)) for w in words]
 
 
 @lru_cache(maxsize=1)
@@ -198,12 +186,47 @@ class Completions:
         return best
 
 
+def best_fit_plan(counts: dict[int, int], sequence: int = SEQUENCE) -> list[tuple[list[int], int]]:
+    """A plan by best fit: each piece, longest first, goes where it leaves the least room.
+
+    Equal sequences are filled together. One that has just taken a piece is the best fit
+    for the next one of that length, so it takes as many as it can at once.
+    """
+    rooms: dict[int, list[tuple[list[int], int]]] = {}
+    for length in sorted(counts, reverse=True):
+        left = counts[length]
+        for room in sorted(r for r in rooms if r >= length):
+            fits, waiting = room // length, rooms.pop(room)
+            while waiting and left:
+                filling, times = waiting.pop()
+                whole = min(times, left // fits)
+                parts = [(fits, whole)]
+                if whole < times and left - whole * fits:
+                    parts.append((left - whole * fits, 1))
+                for pieces, n in parts:
+                    if n:
+                        rooms.setdefault(room - pieces * length, []).append((filling + [length] * pieces, n))
+                        left, times = left - pieces * n, times - n
+                if times:
+                    waiting.append((filling, times))
+            if waiting:
+                rooms.setdefault(room, []).extend(waiting)
+            if not left:
+                break
+        fits = sequence // length
+        for pieces, n in ((fits, left // fits), (left % fits, 1)):
+            if pieces and n:
+                rooms.setdefault(sequence - pieces * length, []).append(([length] * pieces, n))
+    return [group for groups in rooms.values() for group in groups]
+
+
 def plan_sequences(counts: dict[int, int], sequence: int = SEQUENCE) -> list[tuple[list[int], int]]:
     """Fillings (lists of lengths) and to how many sequences each applies.
 
     ``counts`` has the number of pieces by length. All pieces are placed, and each
     filling uses up the pieces of one length or more, so that the work depends on
-    the number of lengths and not on that of pieces.
+    the number of lengths and not on that of pieces. If best fit needs fewer sequences
+    in all, its plan is taken.
     """
     state, plan = Completions(counts, sequence), []
     while length := state.longest(sequence):
@@ -215,7 +238,7 @@ def plan_sequences(counts: dict[int, int], sequence: int = SEQUENCE) -> list[tup
         for x, n in each.items():
             state.left[x] -= n * times
         plan.append((filling, times))
-    return plan
+    return min(plan, best_fit_plan(counts, sequence), key=lambda p: sum(times for _, times in p))
 
 
 def place_pieces(pieces: DataFrame, sequence: int = SEQUENCE, rank_parts: int = RANK_PARTS) -> DataFrame:

@@ -280,3 +280,21 @@ def test_fillings_are_as_few_as_an_exhaustive_search_finds():
         assert sorted(x for filling, n in plan for x in filling * n) == sorted(sizes)
         worse += sum(n for _, n in plan) - fewest(sizes, 30)
     assert worse <= 2
+
+
+@pytest.mark.parametrize("low, high", [(1300, 1800), (600, 4000), (1, 4096), (1, 60)])
+def test_plans_are_never_worse_than_best_fit(low, high):
+    draw = random.Random(low)
+    lengths = sorted((draw.randint(low, high) for _ in range(1500)), reverse=True)
+    rooms = []  # one by one, as best fit is defined
+    for length in lengths:
+        fitting = [room for room in rooms if room >= length]
+        if fitting:
+            rooms.remove(min(fitting))
+        rooms.append((min(fitting) if fitting else packing.SEQUENCE) - length)
+    counts = {x: lengths.count(x) for x in set(lengths)}
+    by_fit, plan = packing.best_fit_plan(counts), packing.plan_sequences(counts)
+    assert sum(times for _, times in by_fit) == len(rooms) >= sum(times for _, times in plan)
+    for found in (by_fit, plan):
+        assert all(sum(filling) <= packing.SEQUENCE for filling, _ in found)
+        assert {x: sum(f.count(x) * n for f, n in found) for x in counts} == counts
