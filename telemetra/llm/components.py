@@ -2,23 +2,75 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.llm.store import written
 
+#: Links that a task contracts at once.
+CHUNK_LINKS = 500_000
+
+
+def contract(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same components with one link for each id but the smallest of its component."""
+    ids, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    x, y = ends[: len(a)], ends[len(a) :]
+    low = np.arange(len(ids))
+    while True:
+        new, least = low.copy(), np.minimum(low[x], low[y])
+        np.minimum.at(new, low[x], least)
+        np.minimum.at(new, low[y], least)
+        while (new[new] != new).any():
+            new = new[new]
+        if (new == low).all():
+            break
+        low = new
+    linked = low != np.arange(len(ids))
+    return ids[linked], ids[low[linked]]
+
+
+def _contracted(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with the components that each task finds among its own contracted."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+
+        def send() -> pa.RecordBatch:
+            found = contract(*(np.concatenate([b.column(c).to_numpy() for b in held]) for c in ("a", "b")))
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], names=["a", "b"])
+
+        for batch in batches:
+            held.append(batch)
+            n += batch.num_rows
+            if n >= CHUNK_LINKS:
+                yield send()
+                held, n = [], 0
+        if n:
+            yield send()
+
+    return pairs.select("a", "b").mapInArrow(run, "a long, b long")
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (the smallest id reachable) for each linked id.
 
     ``links`` has the long columns ``a`` and ``b``. Each round points every id and its
     neighbours at the smallest id among them: first the greater neighbours, then the
-    smaller ones. Paths shrink to stars in few rounds. Only aggregated minima and
-    pairs are shuffled, and each round starts from a written table.
+    smaller ones. Before that, each task contracts what its own links join, which leaves few
+    rounds. Only aggregated minima and pairs are shuffled, and each round starts from a
+    written table.
     """
-    pairs = written(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
+    pairs = written(_contracted(written(links.where("a <> b").select("a", "b"))))
     while True:
+        # Done when every id is linked to one smaller id only, which has no link itself.
+        ends = pairs.selectExpr("inline(array(struct(a id, b low, 0 down), struct(b id, cast(null as long) low, 1 down)))")
+        each = ends.groupBy("id").agg(F.min("low").alias("low"), F.max("low").alias("high"), F.max("down").alias("down"))
+        if each.where("low <> high or low is not null and down = 1").isEmpty():
+            return pairs.selectExpr("inline(array(struct(a id, b component), struct(b id, b component)))").distinct()
         # Greater neighbours, from both ends of a pair, get the smallest neighbour.
         both = pairs.union(pairs.select("b", "a"))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
@@ -27,11 +79,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Smaller neighbours get it too.
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
-        pairs = written(small.where("a <> b").distinct())
-        # Hashes add up to the same number exactly if no pair has changed.
-        now = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return pairs.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component")).union(
-                pairs.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
-            )
-        before = now
+        pairs = written(_contracted(written(small.where("a <> b").distinct())))
