@@ -89,17 +89,9 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     text; where rows share both, the longest stays.
     """
     digest, key = F.sha2(squeezed(F.col("text")), 256), F.coalesce(F.col("doc_id").cast("long"), F.lit(-1))
-    kept = (
-        exact_duplicates(docs)
-        .where("kept")
-        .select(key.alias("_key"), F.col("text_sha256").alias("_digest"))
-    )
-    length = F.char_length(F.coalesce("text", F.lit("")))
-    first = Window.partitionBy("_key", "_digest").orderBy(length.desc(), F.col("doc_id").asc_nulls_last())
-    return (
-        docs.withColumns({"_key": key, "_digest": digest})
-        .join(kept, ["_key", "_digest"])
-        .withColumn("_place", F.row_number().over(first))
-        .where("_place = 1")
-        .select(*docs.columns)
-    )
+    kept = exact_duplicates(docs).where("kept").select(key.alias("key"), F.col("text_sha256").alias("digest"))
+    # Whole rows travel as one column, so that no column of theirs can clash.
+    rows = docs.select(key.alias("key"), digest.alias("digest"), F.struct(*docs.columns).alias("row"))
+    length = F.char_length(F.coalesce("row.text", F.lit("")))
+    first = Window.partitionBy("key", "digest").orderBy(length.desc(), F.col("row.doc_id").asc_nulls_last())
+    return rows.join(kept, ["key", "digest"]).withColumn("place", F.row_number().over(first)).where("place = 1").select("row.*")

@@ -10,7 +10,6 @@ classified whole.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -42,7 +41,6 @@ SAMPLE_ROWS = 4_000
 #: Buckets for byte triples (a power of two).
 FEATURES = 1 << 12
 
-_LETTER = re.compile(r"[^\W\d_]")
 _SHIFT = np.uint32(32 - (FEATURES.bit_length() - 1))
 
 
@@ -75,7 +73,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language of a whole text, and how sure that is, from 0 to 1."""
-        if not text or not self.families or not _LETTER.search(text):
+        if not text or not self.families or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         row = np.append(8 * triple_frequencies(text), 1.0)
         margins = self.family_weights @ row
@@ -103,7 +101,7 @@ def has_letter(column: str) -> Column:
 
     @F.pandas_udf("boolean")
     def search(texts: pd.Series) -> pd.Series:
-        return pd.Series([bool(t and _LETTER.search(t)) for t in texts], dtype=bool)
+        return pd.Series([any(map(str.isalpha, t or "")) for t in texts], dtype=bool)
 
     return search(column)
 

@@ -105,7 +105,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Q
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("quality"), pa.array(rows, pa.binary())], names=["doc_id", "quality", "row"])
 
     found = (
-        docs.join(chosen, "doc_id")
+        docs.select("doc_id", "text").join(chosen, "doc_id")
         .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality"), "text")
         .mapInArrow(featurise, "doc_id long, quality int, row binary")
         .toPandas()

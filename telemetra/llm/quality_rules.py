@@ -168,7 +168,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> t
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "quality", "shares"]).filter(passed)
 
     rows = (
-        docs.join(chosen, "doc_id")
+        docs.select("doc_id", "text").join(chosen, "doc_id")
         .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality"), "text")
         .mapInArrow(shares, "doc_id long, quality int, shares array<double>")
         .toPandas()
