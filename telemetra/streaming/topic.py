@@ -34,13 +34,14 @@ def deal_messages(messages: DataFrame) -> DataFrame:
     message that is no telemetry frame goes unchanged to ``quarantine``, with its
     ``reason`` and a null ``vin``. Null messages are skipped.
     """
+    # As a generator's row, the frame is parsed once and not again for each field that is read.
     typed = messages.where(F.col("value").isNotNull()).select(
         "kafka_partition",
         "kafka_offset",
         "value",
         rejection_reason(F.col("value")).alias("reason"),
-        F.from_json("value", FRAME_SCHEMA).alias("_frame"),
-    ).select("kafka_partition", "kafka_offset", "value", "reason", "_frame.*")
+        F.inline(F.array(F.from_json("value", FRAME_SCHEMA))),
+    )
 
     def published(name, vin, message):
         return F.struct(F.lit(name).alias("destination"), vin.alias("vin"), message.alias("message"))
