@@ -2,8 +2,9 @@
 
 Base rules reject very short texts and texts that repeat themselves. Further
 statistics of a text go to an isolation forest: random splits of random statistics
-part an unusual text from the others after few steps, so a short mean path marks an
-anomaly. Labelled texts fix the path length from which a text is rejected.
+part an unusual text from good ones after few steps, so a short mean path marks an
+anomaly. Labelled texts fix the path length from which a text is rejected; no
+statistic has a limit of its own.
 
 The forest is fitted on a bounded sample; every text is measured and scored whole.
 """
@@ -28,22 +29,14 @@ WINDOW = 8
 SYMBOLS = "#*$%&|<>"
 #: Labelled texts that fit the forest and its threshold.
 SAMPLE_ROWS = 6_000
-#: Trees, and texts that each tree splits.
-TREES, TREE_ROWS = 100, 256
-#: Share of good labelled texts that the threshold may reject at most.
-MAX_GOOD_REJECTED = 0.002
+#: Trees, good texts that each tree splits, and most splits on a path.
+TREES, TREE_ROWS, DEPTH = 100, 2_048, 12
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-#: What the forest splits: shares of a text, and what prose has at most of each.
-#: They count in whole multiples of that, so that prose is alike in all of them and
-#: splits part it from the rest instead of from its own longest tail.
-ALLOWED = {
-    "symbols": 0.05,  # of the characters in words
-    "capitals": 0.2,
-    "exclamations": 0.2,  # of the words
-    "doubled": 0.15,  # words that repeat the one before
-    "duplicate_lines": 0.4,  # of the lines
-}
+#: What the forest splits, each from 0 to 1: symbols and capitals among the characters
+#: in words, exclamation marks and repeats of the word before for each word, and lines
+#: that came before. As square roots, since most differences lie near 0.
+SHARES = ("symbols", "capitals", "exclamations", "doubled", "duplicate_lines")
 
 
 def repeated_words(words: np.ndarray, size: int = WINDOW) -> int:
@@ -65,10 +58,10 @@ def repeated_words(words: np.ndarray, size: int = WINDOW) -> int:
 
 
 def measure(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """``COUNTS`` and the multiples of ``ALLOWED`` of each text, one row for each."""
+    """``COUNTS`` and the roots of ``SHARES`` of each text, one row for each."""
     data = [(t or "").encode() for t in texts]
     hashes, sizes = word_hashes(data)
-    counts, shares = np.zeros((len(texts), len(COUNTS)), np.int64), np.zeros((len(texts), len(ALLOWED)))
+    counts, shares = np.zeros((len(texts), len(COUNTS)), np.int64), np.zeros((len(texts), len(SHARES)))
     at = 0
     for i, (text, raw, n) in enumerate(zip(texts, data, sizes.tolist())):
         words, at = hashes[at : at + n], at + n
@@ -88,7 +81,7 @@ def measure(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
             (words[1:] == words[:-1]).sum() / n,
             duplicates / len(lines),
         )
-    return counts, np.floor(shares / np.array([*ALLOWED.values()]))
+    return counts, np.sqrt(np.minimum(shares, 1))
 
 
 def base_failed(counts: np.ndarray) -> np.ndarray:
@@ -97,40 +90,43 @@ def base_failed(counts: np.ndarray) -> np.ndarray:
 
 
 class IsolationForest:
-    """Random trees over rows of numbers; unusual rows end after few splits.
+    """Random trees over rows of numbers from 0 to 1; unusual rows end after few splits.
+
+    A split may fall anywhere in the space that a node covers, not only between its rows.
+    So rows unlike all that the forest was fitted on are parted from them early, even
+    where those are all alike.
 
     Trees are stored level by level: node ``k`` has the children ``2k+1`` and
     ``2k+2``. A node that ends a path holds its length, with the mean depth of a
     random tree over the rows that were left there added.
     """
 
-    def __init__(self, rows: np.ndarray, trees: int = TREES, tree_rows: int = TREE_ROWS, seed: int = 7) -> None:
+    def __init__(self, rows: np.ndarray, trees: int = TREES, tree_rows: int = TREE_ROWS, depth: int = DEPTH, seed: int = 7) -> None:
         random = np.random.default_rng(seed)
-        self.depth = int(np.ceil(np.log2(max(min(tree_rows, len(rows)), 2))))
-        nodes = 2 ** (self.depth + 1) - 1
+        self.depth, nodes = depth, 2 ** (depth + 1) - 1
         self.column = np.full((trees, nodes), -1, np.int64)
         self.split, self.path = np.zeros((trees, nodes)), np.zeros((trees, nodes))
+        each = min(tree_rows, len(rows))
         for tree in range(trees):
-            chosen = rows[random.choice(len(rows), min(tree_rows, len(rows)), replace=False)] if len(rows) else rows
-            self._grow(random, tree, 0, 0, chosen)
-        self.usual = max(self.mean_path(min(tree_rows, len(rows))), 1e-9)
+            chosen = rows[random.choice(len(rows), each, replace=False)] if each else rows
+            self._grow(random, tree, 0, 0, chosen, np.zeros(rows.shape[1]), np.ones(rows.shape[1]))
+        self.usual = max(self.mean_path(each), 1.0)
 
     @staticmethod
     def mean_path(n: int) -> float:
         """Mean length of an unsuccessful search in a random tree of ``n`` rows."""
         return 0.0 if n < 2 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n if n > 2 else 1.0
 
-    def _grow(self, random: np.random.Generator, tree: int, node: int, depth: int, rows: np.ndarray) -> None:
-        spread = np.flatnonzero(rows.max(0) > rows.min(0)) if len(rows) > 1 else []
-        if depth == self.depth or not len(spread):
+    def _grow(self, random: np.random.Generator, tree: int, node: int, depth: int, rows: np.ndarray, least: np.ndarray, most: np.ndarray) -> None:
+        if depth == self.depth or len(rows) < 2:
             self.path[tree, node] = depth + self.mean_path(len(rows))
             return
-        column = int(random.choice(spread))
-        split = random.uniform(rows[:, column].min(), rows[:, column].max())
+        column = int(random.integers(len(least)))
+        split = random.uniform(least[column], most[column])
         self.column[tree, node], self.split[tree, node] = column, split
-        low = rows[:, column] <= split
-        self._grow(random, tree, 2 * node + 1, depth + 1, rows[low])
-        self._grow(random, tree, 2 * node + 2, depth + 1, rows[~low])
+        low, here = rows[:, column] <= split, np.arange(len(least)) == column
+        self._grow(random, tree, 2 * node + 1, depth + 1, rows[low], least, np.where(here, split, most))
+        self._grow(random, tree, 2 * node + 2, depth + 1, rows[~low], np.where(here, split, least), most)
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         """From near 0 (usual) to 1 (isolated at once)."""
@@ -147,14 +143,27 @@ class IsolationForest:
         return 2.0 ** (-total / len(self.path) / self.usual)
 
 
+def threshold(scores: np.ndarray, good: np.ndarray) -> float:
+    """The score that parts good from bad texts with the smallest sum of both error rates.
+
+    It lies in the middle of the gap that it falls into. Without texts of both kinds it is
+    1, which no score exceeds.
+    """
+    if good.all() or not good.any():
+        return 1.0
+    levels = np.unique(scores)
+    lost = 1 - np.searchsorted(np.sort(scores[good]), levels, "right") / good.sum()
+    missed = np.searchsorted(np.sort(scores[~good]), levels, "right") / (~good).sum()
+    best = int((lost + missed).argmin())
+    return float(levels[best : best + 2].mean())
+
+
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[IsolationForest, float]:
     """A forest, and the score above which a text is rejected.
 
-    Both come from at most ``sample_rows`` labelled texts, less those that the base
-    rules reject. The threshold rejects as
-    many texts labelled 0 as it can while losing no more than
-    ``MAX_GOOD_REJECTED`` of those labelled 1. Without labelled texts nothing is
-    rejected beyond the base rules.
+    Both come from at most ``sample_rows`` labelled texts, less those that the base rules
+    reject. The forest learns from the texts labelled 1, the ``threshold`` from all.
+    Without texts of both labels nothing is rejected beyond the base rules.
     """
     marks = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     chosen = F.broadcast(bounded_sample(marks, "doc_id", sample_rows))
@@ -174,12 +183,10 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> t
         .toPandas()
         .sort_values("doc_id", kind="stable")
     )
-    data = np.array(rows["shares"].tolist()).reshape(len(rows), len(ALLOWED))
-    forest = IsolationForest(data)
-    scores, good = forest.score(data), rows["quality"].to_numpy() == 1
-    if not good.any():
-        return forest, 1.0
-    return forest, float(np.quantile(scores[good], 1 - MAX_GOOD_REJECTED, method="higher"))
+    data = np.array(rows["shares"].tolist()).reshape(len(rows), len(SHARES))
+    good = rows["quality"].to_numpy() == 1
+    forest = IsolationForest(data[good])
+    return forest, threshold(forest.score(data), good)
 
 
 def apply_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:

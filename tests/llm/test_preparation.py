@@ -75,6 +75,32 @@ def test_rules_keep_prose_and_reject_symbols(corpus, labels):
     assert found[300]["base_failed"] and found[303]["base_failed"]
 
 
+def test_forest_weighs_all_statistics_together():
+    """Made-up shares: good texts have few of each; no single share gives the last row away."""
+    r = np.random.default_rng(3)
+    good, bad = np.sqrt(r.beta(1, 60, (2000, 5))), np.sqrt(r.beta(1, 60, (200, 5)))
+    bad[:, 0] = np.sqrt(r.uniform(0.2, 0.6, 200))
+    forest = quality_rules.IsolationForest(good[:1000])
+    known = np.concatenate([good[:1000], bad[:100]])
+    most = quality_rules.threshold(forest.score(known), np.arange(1100) < 1000)
+    assert (forest.score(good[1000:]) > most).mean() < 0.02 and (forest.score(bad[100:]) > most).mean() > 0.98
+    usual = np.sqrt(np.full(5, 0.01))
+    alone = np.where(np.eye(5, dtype=bool), np.sqrt(0.09), usual)
+    assert (forest.score(alone) <= most).all() and forest.score(np.full((1, 5), np.sqrt(0.09)))[0] > most
+
+
+def test_rejections_of_held_out_texts(corpus, labels):
+    known = labels.where("doc_id % 2 = 0")
+    found = quality_rules.apply_rules(corpus, known).where("doc_id % 2 = 1 and doc_id < 230 and not base_failed").collect()
+    assert found and all(r["kept"] == (r["doc_id"] < 200) for r in found)
+
+
+def test_threshold_without_both_labels():
+    assert quality_rules.threshold(np.array([0.4, 0.9]), np.array([True, True])) == 1
+    assert quality_rules.threshold(np.zeros(0), np.zeros(0, bool)) == 1
+    assert quality_rules.threshold(np.array([0.2, 0.4, 0.8]), np.array([True, True, False])) == pytest.approx(0.6)
+
+
 def test_quality_of_held_out_texts(corpus, labels):
     held = F.col("doc_id") % 3 == 1
     found = quality_classifier.classify(corpus.drop("score"), labels, ~held).where("doc_id % 3 = 1 and doc_id < 300").collect()
