@@ -34,6 +34,7 @@ NAMES = (
     ("agpl", "affero", "(?:gnu )?affero(?: general public)?", "1 0|3 0|3"),
     ("agpl", "agpl", "(?:gnu )?agpl", "1 0|3 0|3"),
     ("lgpl", "lesser", "(?:gnu )?lesser(?: general public)?", "2 1|3 0|3"),
+    ("lgpl", "library", "(?:gnu )?library general public", "2 0|2"),
     ("lgpl", "lgpl", "(?:gnu )?lgpl", "2 0|2 1|3 0|3"),
     ("gpl", "general", "(?:gnu )?general public", "1 0|1|2 0|2|3 0|3"),
     ("gpl", "gpl", "(?:gnu )?gpl", "1 0|1|2 0|2|3 0|3"),
@@ -46,7 +47,7 @@ NAMES = (
     ("artistic", "artistic", "(?:perl )?artistic", "1 0|2 0"),
     ("boost", "boost", "boost(?: software)?", "1 0"),
     ("zlib", "zlib", "zlib(?: libpng)?", ""),
-    ("python", "python", "python(?: software foundation)?", "2 0"),
+    ("python", "python", "python software foundation", "2 0"),
     ("postgresql", "postgresql", "postgresql", ""),
     ("unlicense", "unlicense", "unlicense", ""),
     ("wtfpl", "wtfpl", "wtfpl", ""),
@@ -70,6 +71,28 @@ NAMES = (
 _GRANT = "(?:licen[sc]ed|released|distributed|available|published|provided|covered) (?:under|by) (?:the )?(?:terms of (?:the )?)?"
 _LICENSE = "(?: public)?(?: licen[sc]e)?(?: international)?"
 _VERSION = "(?: version| v|)"
+#: What the texts of licenses say, mostly in their first sentence: label, keyword, pattern.
+TEXTS = (
+    ("mit", "obtaining", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("boost-1.0", "obtaining", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("isc", "fee", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that"),
+    ("0bsd", "fee", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("hpnd", "fee", "permission to use copy modify and distribute this software and its documentation for any purpose(?: and)? without fee is hereby granted"),
+    ("postgresql", "agreement", "for any purpose without fee and without a written agreement is hereby granted"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software must display"),
+    ("zlib", "anyone", "permission is granted to anyone to use this software for any purpose"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("cc0", "deed", "the person who associated a work with this deed has dedicated the work to the public domain"),
+    ("python", "python", f"{_GRANT}python licen[sc]e"),
+)
+#: Licenses whose notice gives the version after their publisher: label, name, versions.
+PUBLISHED = (
+    ("gpl", "gnu general public license", "1|2|3"),
+    ("lgpl", "gnu lesser general public license", "2 1|3"),
+    ("lgpl", "gnu library general public license", "2"),
+    ("agpl", "gnu affero general public license", "3"),
+)
 #: Notices that name no license: label, keyword, pattern, relevance.
 NOTICES = (
     ("reserved", "reserved", "(?:all|some|no) rights(?: are)? reserved", 0.8),
@@ -106,12 +129,19 @@ def signature_rules() -> list[Rule]:
         short, spdx = label.split("-")[0], f"spdx licen[sc]e identifier {label.replace('-', ' ')}"
         for version in filter(None, versions.split("|")):
             full = f"{label}-{version.replace(' ', '.')}"
-            found.append((keyword, f"{_GRANT}{name}{_LICENSE}{_VERSION} {version}", full, 1.0))
+            found.append((keyword, f"{_GRANT}{name}{_LICENSE}{_VERSION} v?{version}", full, 1.0))
             found.append((short, f"{spdx} {version}", full, 1.0))
-            found.append((keyword, f"{name}{_LICENSE}{_VERSION} {version}", full, 0.9))
+            found.append((keyword, f"{name}{_LICENSE}{_VERSION} v?{version}", full, 0.9))
         found.append((keyword, f"{_GRANT}{name}{_LICENSE}", label, 0.9))
         found.append((short, spdx, label, 0.9))
         found.append((keyword, f"{name} (?:public )?licen[sc]e", label, 0.7))
+    for label, name, versions in PUBLISHED:
+        for version in versions.split("|"):
+            full = f"{label}-{version.replace(' ', '.')}"
+            notice = f"{name} as published by the free software foundation(?: either)? version {version}(?: of the license)?"
+            found.append(("foundation", f"{notice} or at your option any later version", f"{full}-or-later", 1.0))
+            found.append(("foundation", notice, full, 1.0))
+    found += [(keyword, pattern, label, 1.0) for label, keyword, pattern in TEXTS]
     found += [(keyword, pattern, label, relevance) for label, keyword, pattern, relevance in NOTICES]
     return [Rule(place, *rule) for place, rule in enumerate(dict.fromkeys(found))]
 

@@ -178,6 +178,44 @@ def test_license_mentions_close_to_each_other(spark):
     assert spans == [[(0, 6, "gpl-2"), (9, 13, "gpl")], [(0, 2, "mit"), (3, 5, "mit")], [(2, 4, "gpl-3")]]
 
 
+#: How common licenses and their notices begin, and the labels that they get.
+OPENINGS = {
+    "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal": "mit",
+    "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:": "bsd",
+    "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above": "isc",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.": "0bsd",
+    "Apache License\n Version 2.0, January 2004\n http://www.apache.org/licenses/": "apache-2.0",
+    "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": "gpl,gpl-3",
+    "modify it under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.": "gpl,gpl-3-or-later",
+    "modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License.": "gpl,lgpl-2.1",
+    "subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0",
+    "made available under the terms of the Eclipse Public License v1.0": "epl-1.0",
+    "This is free and unencumbered software released into the public domain.": "unlicense",
+    "The python license of the zoo is for any person obtaining a copy of the key for a fee.": "",
+}
+
+
+def test_license_texts_and_notices(spark):
+    long = "word " * 200_000 + next(iter(OPENINGS))
+    found = licenses.scan(documents(spark, [(i, t, None, None) for i, t in enumerate([*OPENINGS, long])])).orderBy("doc_id").collect()
+    assert [r["labels"] for r in found] == [*OPENINGS.values(), "mit"]
+    assert licenses.scan(documents(spark, [(0, "", None, None)]).where("false")).count() == 0
+
+
+def test_license_phrases_match_a_plain_search(spark):
+    r = random.Random(4)
+    words = [w for p in licenses.PHRASES for w in p.split()] + ["CC", "É"]
+    texts = ["".join(r.choice(words) + r.choice([" ", "-", ", "]) for _ in range(r.choice([1, 5, 60]))) for _ in range(150)]
+    want = []
+    for text in texts:
+        plain = re.findall("[^\\x00-/:-`{-\\x7f]+", text.replace("CC", "cc"))
+        places = [(i, label) for i in range(len(plain)) for p, label in licenses.PHRASES.items() if plain[i : i + len(p.split())] == p.split()]
+        starts = [i for i, _ in places] or [None]
+        want.append((len(plain), len(places), min(starts), max(starts), ",".join(sorted({x for _, x in places}))))
+    found = licenses.scan(documents(spark, [(i, t, None, None) for i, t in enumerate(texts)])).orderBy("doc_id").collect()
+    assert [tuple(x)[1:6] for x in found] == want and any(n for _, n, *_ in want)
+
+
 @pytest.mark.parametrize("text", ["", "<|im_end|>", "<\\|", "<\\\\|x<|", "a\n<|im_start|>user\n", "\\<|"])
 def test_control_strings_come_back(text):
     rendered, start, end = chat.render("assistant", text)
