@@ -195,10 +195,14 @@ def live_summary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _consumed(spark: SparkSession, data_dir: str, start) -> str:
-    """Let a continuous job consume the landed readings in the order of their files, into
-    a new folder under the session's checkpoint folder; returns that folder."""
+    """Let a continuous job consume the landed readings, into a new folder under the
+    session's checkpoint folder; returns that folder.
+
+    All files that have landed make up one batch. So they share all tasks, the job's state
+    is written once, and the order in which the files are listed doesn't matter.
+    """
     root = f"{checkpoint_dir(spark).rstrip('/')}/stream-{uuid.uuid4().hex}"
-    source = tables.read_stream(spark, data_dir, "readings", jobs.READINGS_SCHEMA, maxFilesPerTrigger="1")
+    source = tables.read_stream(spark, data_dir, "readings", jobs.READINGS_SCHEMA)
     start(source, f"{root}/table", f"{root}/checkpoint").awaitTermination()
     return f"{root}/table"
 
