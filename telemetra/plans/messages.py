@@ -40,10 +40,11 @@ def reading_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def telemetry_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the continuous publisher sends to each destination for the whole raw topic.
 
-    Runs the stream into a new folder under the session's checkpoint folder.
+    Runs the stream into a new folder under the session's checkpoint folder. All files that
+    have landed make up one batch, which all tasks share.
     """
     root = f"{checkpoint_dir(spark).rstrip('/')}/topic-{uuid.uuid4().hex}"
-    source = tables.read_stream(spark, data_dir, "telemetry_messages", MESSAGES_SCHEMA, maxFilesPerTrigger="1")
+    source = tables.read_stream(spark, data_dir, "telemetry_messages", MESSAGES_SCHEMA)
     topic.start_topic_publisher(
         spark, source, f"{root}/published", f"{root}/checkpoint", trigger={"availableNow": True}
     ).awaitTermination()

@@ -73,6 +73,14 @@ def test_topic_reaches_each_destination_once(spark, tmp_path):
     assert topic.read_destinations(spark, f"{tmp_path}/out").count() == len(found)
 
 
+def test_all_landed_messages_make_up_one_batch(spark, tmp_path):
+    for part in (MESSAGES[:2], MESSAGES[2:4], MESSAGES[4:]):
+        spark.createDataFrame(part, message_plans.MESSAGES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/telemetry_messages.parquet")
+    published = message_plans.telemetry_topic_stream(spark, str(tmp_path))
+    assert {r.kafka_offset for r in published.select("kafka_offset").collect()} == {0, 2, 3, 4, 5}
+    assert len({name.split("/batch=")[1].split("/")[0] for name in published.inputFiles()}) == 1
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_topic_rows_equal_the_detail_streams(spark, sf001, odd, folder):
     data = odd if folder == "odd" else sf001
