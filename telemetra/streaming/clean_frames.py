@@ -1,14 +1,15 @@
 """Repeated frames dropped once, before any summary job reads them.
 
 A frame is a repeat if an equal one arrived at most ``ttl`` before it. Equal frames have
-the same vehicle and timestamp, so the state is kept per vehicle and minute of timestamp:
-a few frames each, also for a vehicle that sends a large share of all telemetry. It is
-dropped when ``ttl`` has passed without a frame, so the state stops growing.
+the same timestamp and fingerprint, so the state is kept per hour of timestamp and part of
+the fingerprints. The parts are of equal size, also if one vehicle sends a large share of all
+telemetry, and few enough that each call has many frames to look at. A state is dropped when ``ttl`` has passed without a frame, so the state stops growing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ from telemetra.operators.frames import FP1, FP2, fingerprint
 from telemetra.schemas import FRAME_COLUMNS, FRAME_SCHEMA
 
 HOUR_MS = 3_600_000
+#: Parts into which the frames of an hour are dealt by their fingerprint.
+PARTS = 256
 
 
 def without_repeats(source: DataFrame, ttl_ms: int = HOUR_MS, disorder: str = "1 minute") -> DataFrame:
@@ -30,13 +33,12 @@ def without_repeats(source: DataFrame, ttl_ms: int = HOUR_MS, disorder: str = "1
     """
     # Python sees the fingerprint and arrival only; the frame travels as one text.
     packed = source.withWatermark("ingest_time", disorder).select(
-        "vin",
-        F.floor(F.col("timestamp") / 60_000).alias("minute"),
+        F.floor(F.col("timestamp") / HOUR_MS).alias("hour"),
         "ingest_time",
         F.unix_micros("ingest_time").alias("arrival"),
         *fingerprint(),
         F.to_json(F.struct(*FRAME_COLUMNS)).alias("frame"),
-    )
+    ).withColumn("part", F.pmod(FP1, F.lit(PARTS)))
 
     def first_ones(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
@@ -44,27 +46,31 @@ def without_repeats(source: DataFrame, ttl_ms: int = HOUR_MS, disorder: str = "1
             return
         firsts, seconds, times = state.get if state.exists else ([], [], [])
         last = dict(zip(zip(firsts, seconds), times))
-        rows = pd.concat(list(parts), ignore_index=True).sort_values("arrival", kind="stable")
+        found = [[c.tolist() for _, c in part[["arrival", FP1, FP2, "frame"]].items()] for part in parts]
+        rows = sorted((row for part in found for row in zip(*part)), key=itemgetter(0))
         new = []
-        for arrival, *frame in zip(rows["arrival"].tolist(), rows[FP1].tolist(), rows[FP2].tolist()):
-            before = last.get(tuple(frame))
-            new.append(before is None or arrival - before > 1000 * ttl_ms)
-            last[tuple(frame)] = arrival
+        for arrival, first, second, frame in rows:
+            before = last.get((first, second))
+            if before is None or arrival - before > 1000 * ttl_ms:
+                new.append((arrival, frame))
+            last[first, second] = arrival
         newest = max(last.values())
         last = {frame: t for frame, t in last.items() if newest - t <= 1000 * ttl_ms}
         state.update(([a for a, _ in last], [b for _, b in last], list(last.values())))
         state.setTimeoutTimestamp(newest // 1000 + ttl_ms + 1)
-        yield rows.loc[new, ["arrival", "frame"]]
+        if new:
+            yield pd.DataFrame(new, columns=["arrival", "frame"])
 
-    kept = packed.groupBy("vin", "minute").applyInPandasWithState(
+    kept = packed.groupBy("hour", "part").applyInPandasWithState(
         first_ones,
         "arrival long, frame string",
         "firsts array<long>, seconds array<long>, times array<long>",
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
-    typed = kept.select(F.from_json("frame", FRAME_SCHEMA).alias("_frame"), F.timestamp_micros("arrival").alias("ingest_time"))
-    return typed.select("_frame.*", "ingest_time")
+    # As a generator's row, the frame is parsed once and not again for each of its fields.
+    typed = kept.select(F.inline(F.array(F.from_json("frame", FRAME_SCHEMA))), F.timestamp_micros("arrival").alias("ingest_time"))
+    return typed.select(*FRAME_COLUMNS, "ingest_time")
 
 
 def start_clean_frames(
