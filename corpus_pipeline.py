@@ -43,8 +43,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of each document's tokens in the training sequences."""
-    return packing.pack(docs)
+    """Each document's tokens and their place in the training sequences."""
+    return packing.pack(docs, digest_only=False)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

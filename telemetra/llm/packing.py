@@ -299,6 +299,8 @@ def packed_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def pack(docs: DataFrame, tokenizer_path: str | None = None, sequence: int = SEQUENCE) -> DataFrame:
-    """Where each piece of each document goes; ids are given as their CRC-32."""
-    return place_pieces(written(tokenised_pieces(docs, tokenizer_path, sequence, digest_only=True)), sequence)
+def pack(
+    docs: DataFrame, tokenizer_path: str | None = None, sequence: int = SEQUENCE, digest_only: bool = True
+) -> DataFrame:
+    """Where each piece of each document goes; with ``digest_only``, ids are given as their CRC-32 alone."""
+    return place_pieces(written(tokenised_pieces(docs, tokenizer_path, sequence, digest_only)), sequence)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from telemetra.llm import packing
 
 
 def test_stages_hand_on_what_they_keep(spark, tmp_path):
@@ -29,6 +30,8 @@ def test_stages_hand_on_what_they_keep(spark, tmp_path):
     assert left[3] <= left[2] and len(left[3]) > 40
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {x["doc_id"] for x in packed.collect()} == left[3]
+    sequences = packing.packed_sequences(packed).collect()
+    assert sequences and all(len(x["ids"]) == 4 * x["length"] for x in sequences)
 
 
 def test_documents_stay_if_no_language_is_known(spark):
