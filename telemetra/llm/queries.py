@@ -44,8 +44,11 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """What the training mix takes of each document, and when."""
-    return mixing.mix(table(spark, folder, "documents"))
+    """What the training mix takes of each document, and when, in the order of training.
+
+    Documents come by their first reading; those that the mix leaves out come last.
+    """
+    return mixing.mix(table(spark, folder, "documents")).orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
-from telemetra.llm import packing
+from telemetra.llm import packing, queries
 
 
 def test_stages_hand_on_what_they_keep(spark, tmp_path):
@@ -38,3 +38,10 @@ def test_documents_stay_if_no_language_is_known(spark):
     rows = [(1, "plain words", None), (2, "été", None), (3, "12 ?", None), (4, None, None), (None, "more words", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r["text"] for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {"plain words", "été", "more words"}
+
+
+def test_mix_comes_in_the_order_of_training(spark, tmp_path):
+    rows = [(i, "word " * (i % 7), f"s{i % 3}") for i in range(90)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    firsts = [min(r["positions"], default=2) for r in queries.source_mix(spark, str(tmp_path)).collect()]
+    assert len(firsts) == 90 and firsts == sorted(firsts) and firsts[0] < 1 < firsts[-1]
