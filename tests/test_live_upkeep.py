@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from telemetra.operators.frames import dedup_with_arrival
 from telemetra.plans import loads, messages, streams, summaries
 from telemetra.schemas import FRAME_COLUMNS
 from telemetra.sources import dimension_store, summary_store, tables
@@ -170,3 +172,36 @@ def test_audit_agrees_with_the_summaries(spark, sf0001):
             missing = sum(k not in live for k in keys)
             assert found[name, day] == (len(keys), missing, sum(k in live and live[k] != full[k] for k in keys))
     assert sum(missing + changed for _, missing, changed in found.values()) > 0
+
+
+def test_landed_frames_are_read_in_whatever_order_their_files_come(spark, tmp_path):
+    at = lambda minute: dt.datetime.fromtimestamp(BASE_MS / 1000 + 60 * minute, dt.timezone.utc)
+    for minute in (6000, 3000, 0, 30):
+        rows = [dict(frame("V1", 60 * (minute if minute != 30 else 0)), ingest_time=at(minute))]
+        part = spark.createDataFrame(rows, jobs.READINGS_SCHEMA).coalesce(1)
+        part.write.mode("append").parquet(f"{tmp_path}/readings.parquet")
+    found = streams.clean_frames_stream(spark, str(tmp_path)).collect()
+    assert sorted(round((r.ingest_time.timestamp() - BASE_MS / 1000) / 60) for r in found) == [0, 3000, 6000]
+    assert streams.vehicle_latest_state_stream(spark, str(tmp_path)).count() == 1
+    # One batch for all files: the empty board and the one that replaced it.
+    folders = [p for p in Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("stream-*/table") if (p / "snapshot=0").exists()]
+    assert len([*max(folders, key=lambda p: p.stat().st_mtime).glob("snapshot=*")]) == 2
+
+
+def test_staged_loads_make_one_file_each(spark, tmp_path):
+    rows = spark.range(4000).selectExpr("cast(id % 40 as long) load_id", "concat('V', id) vin", "id")
+    more = {"alert_count": "alert_level string, alert_ct long", "motor_heat": ", ".join(f"{c} long" for c in summary_store.MOTOR_TIES[:5])}
+    for name, extra in more.items():
+        rest = [f"cast(null as {kind}) {c}" for c, kind in (x.split() for x in extra.split(", "))]
+        rest += [f"cast(null as string) {c}" for c in summary_store.ALERT_TIES[1:]]
+        table = rows.selectExpr("load_id", "vin", "date'2025-06-01' cur_date", "timestamp_seconds(id) stt", "timestamp_seconds(id + 1) edt", *rest)
+        table.repartition(8).write.parquet(f"{tmp_path}/{name}_loads.parquet")
+    found = loads.summary_store_upkeep(spark, str(tmp_path)).collect()
+    assert {tuple(r)[2:] for r in found} == {(40, 4000, 4000, 39)} and len(found) == 2
+    root = max(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("upkeep-*"), key=lambda p: p.stat().st_mtime)
+    assert len([*root.glob("alert_count/*/*/*.parquet")]) == 40
+
+
+def test_frames_are_dealt_to_more_tasks_than_read_them(spark, sf0001):
+    read = tables.readings(spark, sf0001).repartition(20)
+    assert dedup_with_arrival(read).rdd.getNumPartitions() == 80
