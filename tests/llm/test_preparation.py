@@ -362,3 +362,19 @@ def test_plans_are_never_worse_than_best_fit(low, high):
     for found in (by_fit, plan):
         assert all(sum(filling) <= packing.SEQUENCE for filling, _ in found)
         assert {x: sum(f.count(x) * n for f, n in found) for x in counts} == counts
+
+
+def test_forest_learns_from_every_labelled_text(spark):
+    """Made-up texts, more than a sample would take: the forest equals one fitted on all of them here."""
+    r = random.Random(8)
+    texts = [" ".join(r.choices(["Plain", "words", "here!", "a|b", "and", "there"], k=24)) for _ in range(7000)]
+    labels = spark.createDataFrame([(i, int(i % 10 > 0)) for i in range(7000)], "doc_id long, quality int")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts, shares = quality_rules.measure(texts)
+    passed, good = ~quality_rules.base_failed(counts), np.arange(7000) % 10 > 0
+    forest = quality_rules.IsolationForest(shares[passed & good])
+    scores = forest.score(shares)
+    most = quality_rules.threshold(scores[passed], good[passed])
+    found = sorted(quality_rules.apply_rules(docs, labels).collect())
+    assert [x["anomaly"] for x in found] == scores.tolist()
+    assert [x["kept"] for x in found] == (passed & (scores <= most)).tolist()
