@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from telemetra.llm.linear import hinge_weights, logistic
 from telemetra.llm.store import bounded_sample
 from telemetra.llm.text import slices
+from telemetra.session import small_batches
 
 #: Families by language code; a language that is not listed is its own family.
 FAMILIES = {
@@ -135,6 +136,7 @@ def predictor(docs: DataFrame, learn_from: Column, sample_rows: int = SAMPLE_ROW
     the text alone. A text that is null or has no letter, and every text if there is
     nothing to learn from, gives ``und`` with score 0.
     """
+    small_batches(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(fit(docs.where(learn_from), sample_rows))
 
     @F.pandas_udf("lang_pred string, score double")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.session import checkpoint_dir
+from telemetra.session import checkpoint_dir, small_batches
 
 
 def written(df: DataFrame) -> DataFrame:
@@ -19,6 +19,7 @@ def written(df: DataFrame) -> DataFrame:
     Later plans start from the files, so a lost executor costs a reread and
     never a recomputation, and each of them reads only the columns it needs.
     """
+    small_batches(df.sparkSession)
     path = f"{checkpoint_dir(df.sparkSession)}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

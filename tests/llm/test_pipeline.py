@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from telemetra.llm import packing, queries
 
@@ -45,3 +48,13 @@ def test_mix_comes_in_the_order_of_training(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
     firsts = [min(r["positions"], default=2) for r in queries.source_mix(spark, str(tmp_path)).collect()]
     assert len(firsts) == 90 and firsts == sorted(firsts) and firsts[0] < 1 < firsts[-1]
+
+
+def test_stages_hand_over_long_texts_in_small_parts(spark):
+    """Made-up texts of 100 kB: none of the batches that Python gets has more than a few MB."""
+    docs = spark.range(200).select("id", F.repeat(F.lit("word "), 20_000).alias("text")).coalesce(1)
+    sizes = lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches)
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    corpus_pipeline.known_language(spark, docs.selectExpr("id as doc_id", "text", "'en' as lang"), "")
+    found = [r["size"] for r in docs.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 20_000_000 and max(found) < 5_000_000
