@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.session import checkpoint_dir, small_batches
+from telemetra.session import small_batches, stored
 
 
 def written(df: DataFrame) -> DataFrame:
@@ -20,9 +19,7 @@ def written(df: DataFrame) -> DataFrame:
     never a recomputation, and each of them reads only the columns it needs.
     """
     small_batches(df.sparkSession)
-    path = f"{checkpoint_dir(df.sparkSession)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored(df)
 
 
 def bounded_sample(df: DataFrame, by: str, rows: int) -> DataFrame:

@@ -29,7 +29,7 @@ from telemetra.operators.scan import (
     Scan,
     ordered_scan,
 )
-from telemetra.session import cut_lineage
+from telemetra.session import cut_lineage, stored
 
 
 def latch_onsets(
@@ -72,11 +72,14 @@ def latch_onsets(
     # The chain needs several passes over the candidates and the final flags
     # one more over all rows: materialise the scanned rows once, without the
     # fingerprints that have done their work.
-    x = cut_lineage(x.drop(*(distinct_on or [])))
+    x = stored(x.drop(*(distinct_on or [])))
+    # Only candidates can trigger; the other rows need neither the sort nor the join.
+    others = x.where(~F.col("_cand")).select(*columns, F.lit(0).alias(out))
+    x = x.where(F.col("_cand"))
     if order[0] != event_time:
-        return _chain_in_sequence(x, ek, order, event_time, ttl, out).select(*columns, out)
+        return _chain_in_sequence(x, ek, order, event_time, ttl, out).select(*columns, out).union(others)
 
-    cands = x.where(F.col("_cand")).select(*ek, F.col(time_col).alias("_t")).distinct()
+    cands = x.select(*ek, F.col(time_col).alias("_t")).distinct()
     # An episode whose candidates all lie within ``ttl`` of its first one only
     # triggers once; only longer episodes need the chain.
     spans = cands.groupBy(*ek).agg(F.min("_t").alias("_t"), F.max("_t").alias("_last"))
@@ -89,7 +92,7 @@ def latch_onsets(
 
     # Among candidates sharing a timestamp only the first in order can trigger.
     first = (
-        Window.partitionBy(*ek, time_col, "_cand").orderBy(*order[1:])
+        Window.partitionBy(*ek, time_col).orderBy(*order[1:])
         if len(order) > 1
         else None
     )
@@ -102,8 +105,8 @@ def latch_onsets(
         on=[*ek, time_col],
         how="left",
     )
-    fire = F.col("_cand") & F.col("_first_at_t") & F.coalesce(F.col("_fire_hit"), F.lit(False))
-    return flagged.select(*columns, fire.cast("int").alias(out))
+    fire = F.col("_first_at_t") & F.coalesce(F.col("_fire_hit"), F.lit(False))
+    return flagged.select(*columns, fire.cast("int").alias(out)).union(others)
 
 
 def trigger_chain(
@@ -138,8 +141,9 @@ def trigger_chain(
         ["_at", "_kind", "_c"],
         [Scan(MIN_AFTER, "_c", "_nxt")],
     )
+    # Candidates without a next one end their chain and need no place in the table.
     jump = cut_lineage(
-        lookup.where(F.col("_kind") == 0).select(*ek, F.col("_src").alias(node), "_nxt")
+        lookup.where((F.col("_kind") == 0) & F.col("_nxt").isNotNull()).select(*ek, F.col("_src").alias(node), "_nxt")
     )
 
     parts = [cands.groupBy(*ek).agg(F.min(node).alias(node))]
@@ -147,7 +151,6 @@ def trigger_chain(
         reached = _union(parts)
         step = (
             reached.join(jump, on=[*ek, node], how="inner")
-            .where(F.col("_nxt").isNotNull())
             .select(*ek, F.col("_nxt").alias(node))
         )
         step = cut_lineage(step)
@@ -159,7 +162,7 @@ def trigger_chain(
             F.col("a._nxt") == F.col(f"b.{node}")
         ]
         jump = cut_lineage(
-            a.join(b, on=cond, how="left").select(
+            a.join(b, on=cond, how="inner").select(
                 *[F.col(f"a.{k}").alias(k) for k in ek],
                 F.col(f"a.{node}").alias(node),
                 F.col("b._nxt").alias("_nxt"),
@@ -177,7 +180,8 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def _chain_in_sequence(
     x: DataFrame, ek: list[str], order: list[str], event_time: str, ttl: int, out: str
 ) -> DataFrame:
-    """Triggers when rows are taken in an order other than event time.
+    """Triggers among the candidates ``x`` when rows are taken in an order other than
+    event time.
 
     Event times need not rise along the sequence, but a trigger never lies
     ``ttl`` or more below the largest event time before it in its episode
@@ -187,7 +191,7 @@ def _chain_in_sequence(
     coordinate, and the same chain walk applies with candidates keyed by
     their position in the sequence.
     """
-    cand = x.where(F.col("_cand")).select(*ek, *order)
+    cand = x.select(*ek, *order)
     cand = cand.withColumn("_pos", F.struct(*order))
     scanned = ordered_scan(
         cand, ek, order[0], order, [Scan(MAX_BEFORE, event_time, "_seen")]
@@ -215,8 +219,8 @@ def _chain_in_sequence(
     fires = fires.withColumn("_fire_hit", F.lit(True))
 
     rows = x.withColumn("_pos", F.struct(*order))
-    first = Window.partitionBy(*ek, "_pos", "_cand").orderBy(*order)
+    first = Window.partitionBy(*ek, "_pos").orderBy(*order)
     rows = rows.withColumn("_first_at_pos", F.row_number().over(first) == 1)
     rows = rows.join(fires, on=[*ek, "_pos"], how="left")
-    fire = F.col("_cand") & F.col("_first_at_pos") & F.coalesce(F.col("_fire_hit"), F.lit(False))
+    fire = F.col("_first_at_pos") & F.coalesce(F.col("_fire_hit"), F.lit(False))
     return rows.withColumn(out, fire.cast("int"))

@@ -20,10 +20,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Width of a time slice in the units of the slicing column (milliseconds).
-SLICE_MS = 60_000
-# Arrival order counts microseconds; its slices are a minute long as well.
-SLICE_WIDTHS = {"_arrival": 60_000_000}
+# Width of a time slice in the units of the slicing column (milliseconds). A vehicle
+# sends a few frames a minute: much shorter slices would hold hardly more than one row
+# each, and their summary would be nearly as long as the data.
+SLICE_MS = 600_000
+# Arrival order counts microseconds; its slices are ten minutes long as well.
+SLICE_WIDTHS = {"_arrival": 600_000_000}
 
 PREV = "prev"  # value on the previous row; null on the first row
 PREV_NONNULL = "prev_nonnull"  # last non-null value among earlier rows

@@ -21,7 +21,7 @@ from telemetra.operators.frames import first_arrivals
 from telemetra.plans import summaries as cols
 from telemetra.plans.backfill import SUMMARY_INPUTS
 from telemetra.schemas import DIM3, DIM5
-from telemetra.session import checkpoint_dir, cut_lineage
+from telemetra.session import checkpoint_dir, stored
 from telemetra.sources import tables
 from telemetra.sources.dimension_store import latest_snapshot
 from telemetra.streaming import clean_frames, fleet_board, jobs, replay
@@ -182,8 +182,7 @@ def live_summary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The log is read once; both sides of every summary start from its distinct frames.
     """
-    frames = first_arrivals(tables.readings(spark, data_dir)).select(*SUMMARY_INPUTS, "ingest_time")
-    frames = cut_lineage(frames)
+    frames = stored(first_arrivals(tables.readings(spark, data_dir)).select(*SUMMARY_INPUTS, "ingest_time"))
     arrived = replay.timed(frames)
     timings = dict.fromkeys(JOB_TIMING.values())
     closings = {timing: replay.closings(arrived, *timing) for timing in timings}

@@ -160,7 +160,9 @@ def test_audit_finds_planted_differences(spark):
 
 
 def test_audit_agrees_with_the_summaries(spark, sf0001):
-    found = {(r.summary, r.cur_date): (r.windows, r.missing, r.changed) for r in streams.live_summary_audit(spark, sf0001).collect()}
+    audit = streams.live_summary_audit(spark, sf0001)
+    assert audit.inputFiles()  # its frames lie in files, of which each summary reads its own columns
+    found = {(r.summary, r.cur_date): (r.windows, r.missing, r.changed) for r in audit.collect()}
     assert {s for s, _ in found} == set(streams.JOB_TIMING)
     for name in ("distance", "charge_totals"):
         key, hidden = ["stt", "vin"], {"edt", "trademark", "charge_type", "category"}
