@@ -16,6 +16,7 @@ most as many rows as a sequence has tokens, however large the corpus. So:
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -34,7 +35,7 @@ SEQUENCE = 4096
 #: The id that ends each document.
 END_ID = 1
 #: Words of which a task remembers the tokens, in each of two generations.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 #: Parts into which pieces of one length are dealt for ranking.
 RANK_PARTS = 64
 #: Partial fillings that the search looks at for one longest piece.
@@ -49,43 +50,41 @@ class WordTokens:
     those of its words in a row, and most words are known from earlier texts.
     """
 
-    #: Words encoded at once, and what stands between them meanwhile.
+    #: Words joined to one text to be encoded, and what stands between them meanwhile.
     GROUP, MARK = 1000, "\x00"
+    #: Such texts encoded at once. The tokenizer needs far more memory for tokens than their ids take.
+    GROUPS = 4
+    #: A mark that ends a word and follows a letter or digit, so that nothing joins it to the word.
+    LAST_MARK = re.compile(r"[.,](?<=[^\W_].)(?= )")
+
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.mark_id = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
         self.known = WordMemory(self._learn, REMEMBERED_WORDS)
-        #: Words after which a mark can't stand alone, since it may be joined to their end.
-        self.open: set[str] = set()
 
     def _learn(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
         """Encode words joined to longer texts, which costs less for each."""
-        self.open.update(w for w in words if w and not w[-1].isalnum() and w not in (".", ","))
         plain = [w for w in words if self.MARK not in w] if len(self.mark_id) == 1 else []
         odd = [w for w in words if self.MARK in w] if plain else words
-        for word, found in zip(odd, self.tokenizer.encode_batch_fast(odd, add_special_tokens=False)):
-            yield word, np.array(found.ids, "<u4").tobytes()
+        for i in range(0, len(odd), self.GROUP):
+            group = odd[i : i + self.GROUP]
+            for word, found in zip(group, self.tokenizer.encode_batch_fast(group, add_special_tokens=False)):
+                yield word, np.array(found.ids, "<u4").tobytes()
         groups = [plain[i : i + self.GROUP] for i in range(0, len(plain), self.GROUP)]
-        joined = [f" {self.MARK} ".join(g) for g in groups]
-        for group, found in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
-            ids = np.array(found.ids, "<u4")
-            marks, data = np.flatnonzero(ids == self.mark_id[0]) * 4, ids.tobytes()
-            starts, stops = [0, *(marks + 4).tolist()], [*marks.tolist(), len(data)]
-            yield from zip(group, (data[a:b] for a, b in zip(starts, stops)))
+        for i in range(0, len(groups), self.GROUPS):
+            joined = [f" {self.MARK} ".join(g) for g in groups[i : i + self.GROUPS]]
+            for group, found in zip(groups[i:], self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+                ids = np.array(found.ids, "<u4")
+                marks, data = np.flatnonzero(ids == self.mark_id[0]) * 4, ids.tobytes()
+                starts, stops = [0, *(marks + 4).tolist()], [*marks.tolist(), len(data)]
+                yield from zip(group, (data[a:b] for a, b in zip(starts, stops)))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        if len(self.open) > REMEMBERED_WORDS:
-            self.known, self.open = WordMemory(self._learn, REMEMBERED_WORDS), set()
         # Marks at the end of words become words, so that fewer different ones are left.
-        plain = [f"{t} ".replace("\n", " ") if t else "" for t in texts]
-        words = [t.replace(". ", " . ").replace(", ", " , ").split(" ") for t in plain]
+        words = [self.LAST_MARK.sub(r" \g<0>", f"{t} ".replace("\n", " ")).split(" ") if t else [] for t in texts]
         known = self.known.results(set().union(*words))
-        for i, found in enumerate(words):
-            if not self.open.isdisjoint(found):
-                words[i] = plain[i].split(" ")
-                known.update(self._learn([*set(words[i]).difference(known)]))
         return [b"".join(map(known.__getitem__, w)) for w in words]
 
 

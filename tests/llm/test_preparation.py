@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 import zlib
@@ -378,3 +379,11 @@ def test_forest_learns_from_every_labelled_text(spark):
     found = sorted(quality_rules.apply_rules(docs, labels).collect())
     assert [x["anomaly"] for x in found] == scores.tolist()
     assert [x["kept"] for x in found] == (passed & (scores <= most)).tolist()
+
+
+def test_marks_are_split_off_words_whatever_else_a_text_has():
+    tokens = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["Green, (blue). Red.. green. x_. 7, \u0915\u0940. , . end.", "a\x00b, c", "", None]
+    want = [tokens.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(x, "<u4").tolist() for x in tokens.encode(texts)] == want
+    assert "Green" in tokens.known.young and "Green," not in tokens.known.young
