@@ -58,19 +58,20 @@ def _contracted(pairs: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (the smallest id reachable) for each linked id.
 
-    ``links`` has the long columns ``a`` and ``b``. Each round points every id and its
-    neighbours at the smallest id among them: first the greater neighbours, then the
-    smaller ones. Before that, each task contracts what its own links join, which leaves few
-    rounds. Only aggregated minima and pairs are shuffled, and each round starts from a
-    written table.
+    ``links`` has the long columns ``a`` and ``b``. Each task contracts what its own links
+    join, and as soon as no more than ``CHUNK_LINKS`` are left, one task joins these. Until
+    then, each round points every id and its neighbours at the smallest id among them: first
+    the greater neighbours, then the smaller ones. Only aggregated minima and pairs are
+    shuffled, and each round starts from a written table.
     """
     pairs = written(_contracted(written(links.where("a <> b").select("a", "b"))))
-    while True:
+    while pairs.count() > CHUNK_LINKS:
+        pairs = written(_contracted(pairs))
         # Done when every id is linked to one smaller id only, which has no link itself.
         ends = pairs.selectExpr("inline(array(struct(a id, b low, 0 down), struct(b id, cast(null as long) low, 1 down)))")
         each = ends.groupBy("id").agg(F.min("low").alias("low"), F.max("low").alias("high"), F.max("down").alias("down"))
         if each.where("low <> high or low is not null and down = 1").isEmpty():
-            return pairs.selectExpr("inline(array(struct(a id, b component), struct(b id, b component)))").distinct()
+            break
         # Greater neighbours, from both ends of a pair, get the smallest neighbour.
         both = pairs.union(pairs.select("b", "a"))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
@@ -79,4 +80,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Smaller neighbours get it too.
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
-        pairs = written(_contracted(written(small.where("a <> b").distinct())))
+        pairs = written(small.where("a <> b").distinct())
+    else:
+        pairs = _contracted(pairs.coalesce(1))
+    return pairs.selectExpr("inline(array(struct(a id, b component), struct(b id, b component)))").distinct()

@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -111,11 +110,11 @@ def describe_sets(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(describe, schema)
 
 
-def branch(rows: DataFrame, level: int, trees: range) -> DataFrame:
-    """The node of each text at a level of its tree: ``doc_id``, ``tree``, ``node``.
+def branch(rows: DataFrame, levels: range) -> DataFrame:
+    """The nodes of each text in its trees: ``doc_id``, ``tree``, ``level``, ``node``, ``leaf``.
 
-    At level 0 ``rows`` has ``doc_id`` and ``minwise``, and each text enters all ``trees``.
-    Further down it has the ``tree`` and ``node`` that a text comes from as well.
+    ``rows`` has ``doc_id``, ``minwise`` and ``trees``, in which a bit is set for each tree that
+    the text enters. A node is named by the way to it; ``leaf`` is the last one at ``levels``.
     """
     # The coordinates that a tree branches by, one for each level; no two trees share any.
     order = np.arange(TREES * LEVELS).reshape(TREES, LEVELS)
@@ -124,15 +123,22 @@ def branch(rows: DataFrame, level: int, trees: range) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            minima = np.frombuffer(b"".join(batch.column("minwise").to_pylist()), "<u4").reshape(-1, COORDINATES)
-            each = np.arange(len(minima))
-            for start in trees if level == 0 else [None]:
-                tree = batch.column("tree").to_numpy() if start is None else np.full(len(minima), start, np.int32)
-                above = batch.column("node").to_numpy().view(np.uint64) if start is None else mixed(tree.astype(np.uint64) + np.uint64(1))
-                node = mixed(above * np.uint64(0x9E3779B97F4A7C15) + minima[each, order[tree, level]])
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(tree), pa.array(node.view(np.int64))], names=["doc_id", "tree", "node"])
-
-    return rows.mapInArrow(step, "doc_id long, tree int, node long")
+            all_minima = np.frombuffer(b"".join(batch.column("minwise").to_pylist()), "<u4").reshape(-1, COORDINATES)
+            entered = batch.column("trees").to_numpy()
+            for tree in range(TREES):
+                inside = np.flatnonzero(entered >> tree & 1)
+                if not len(inside):
+                    continue
+                ids, minima = batch.column("doc_id").take(pa.array(inside)), all_minima[inside]
+                node, nodes = np.full(len(inside), mixed(np.array([tree + 1], np.uint64))[0]), []
+                for level in range(levels.stop):
+                    node = mixed(node * np.uint64(0x9E3779B97F4A7C15) + minima[:, order[tree, level]])
+                    nodes.append(pa.array(node.view(np.int64)))
+                for level in levels:
+                    numbers = [pa.array(np.full(len(inside), x, np.int32)) for x in (tree, level)]
+                    yield pa.RecordBatch.from_arrays([ids, *numbers, nodes[level], nodes[-1]], names=["doc_id", "tree", "level", "node", "leaf"])
+
+    return rows.mapInArrow(step, "doc_id long, tree int, level int, node long, leaf long")
 
 
 def sketch_links(ids: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -184,44 +190,42 @@ def compare_nodes(nodes: DataFrame) -> DataFrame:
     return nodes.repartition("node").sortWithinPartitions("node").select("doc_id", "node", "sketch").mapInArrow(compare, "a long, b long")
 
 
-def tree_links(representatives: DataFrame, starting: DataFrame | None, trees: range) -> tuple[list[DataFrame], DataFrame | None]:
-    """Candidate links that ``trees`` find, and the texts in large nodes after two levels.
-
-    The trees start with the ids in ``starting``, or with all. The second result is None if no node is
-    that large.
+def shared_nodes(rows: DataFrame, levels: range) -> DataFrame:
+    """What ``branch`` returns for nodes of several texts, with their number ``n`` and the ``first``.
 
-    Texts that are alone in a node are done with there. Only ids and nodes are shuffled
-    to find that out; sketches follow for the texts that are left. Nodes that are still
-    large at the last level hold texts that agree in ``LEVELS`` coordinates. Their members
-    are all linked to the first, without a look at their sketches, which adds candidates
-    and drops none.
+    Texts that are alone in a node are done with there. Only ids and nodes are shuffled to
+    find that out; sketches follow for the texts that are left.
     """
-    minwise = representatives.select("doc_id", "minwise")
-    rows = minwise if starting is None else minwise.join(starting, "doc_id", "left_semi")
-    found, deep = [], None
-    for level in range(LEVELS):
-        nodes = written(branch(rows, level, trees))
-        sizes = written(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")).where("n > 1"))
-        members = written(joined_with_groups(nodes, sizes, "node"))
-        small = members.where(F.col("n") <= NODE_TEXTS).select("doc_id", "node")
-        found.append(compare_nodes(small.join(representatives.select("doc_id", "sketch"), "doc_id")))
-        large = members.where(F.col("n") > NODE_TEXTS)
-        if large.isEmpty():
-            break
-        if level == 1:
-            deep = large.select("doc_id")
-        if level == LEVELS - 1:
-            found.append(large.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
-        rows = large.select("doc_id", "tree", "node").join(minwise, "doc_id")
-    return found, deep
+    nodes = written(branch(rows, levels))
+    sizes = written(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")).where("n > 1"))
+    return written(joined_with_groups(nodes, sizes, "node"))
 
 
 def candidate_links(representatives: DataFrame) -> DataFrame:
-    """Links whose connected components hold every similar pair, as far as ``TREES`` tells."""
-    found, deep = tree_links(representatives, None, range(FIRST_TREES))
-    if deep is not None:
-        found += tree_links(representatives, deep, range(FIRST_TREES, TREES))[0]
-    return reduce(DataFrame.union, found)
+    """Links whose connected components hold every similar pair, as far as ``TREES`` tells.
+
+    All texts enter the first level of the first trees. Those in large nodes go through all
+    further levels at once, and are compared in the first node on their way that is small.
+    Nodes that are still large at the last level hold texts that agree in ``LEVELS``
+    coordinates. Their members are all linked to the first, without a look at their
+    sketches, which adds candidates and drops none.
+    """
+    texts, large = representatives.select("doc_id", "minwise"), F.col("n") > NODE_TEXTS
+    first_trees = (1 << FIRST_TREES) - 1
+    top = shared_nodes(texts.withColumn("trees", F.lit(first_trees)), range(1))
+    small = top.where(~large).select("doc_id", "node")
+    crowded = top.where(large).groupBy("doc_id").agg(F.expr("bit_or(shiftleft(1, tree))").alias("trees"))
+    if crowded.isEmpty():
+        return compare_nodes(small.join(representatives.select("doc_id", "sketch"), "doc_id"))
+    below = shared_nodes(texts.join(crowded, "doc_id"), range(1, LEVELS))
+    deep = below.where(large & (F.col("level") == 1)).select("doc_id")
+    if not deep.isEmpty():
+        others = texts.join(deep, "doc_id", "left_semi").withColumn("trees", F.lit((1 << TREES) - 1 - first_trees))
+        below = below.union(shared_nodes(others, range(LEVELS)))
+    reached = below.where(~large).groupBy("doc_id", "leaf").agg(F.min(F.struct("level", "node")).alias("least"))
+    small = small.union(reached.select("doc_id", "least.node"))
+    alike = below.where(large & (F.col("level") == LEVELS - 1)).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    return compare_nodes(small.join(representatives.select("doc_id", "sketch"), "doc_id")).union(alike)
 
 
 def set_links(ids: list[int], sets: list[np.ndarray], percent: int = SIMILARITY) -> Iterator[tuple[int, int]]:

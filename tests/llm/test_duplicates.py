@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from telemetra.llm import exact_dedup, near_dedup, substring_dedup
+from telemetra.llm import components, exact_dedup, near_dedup, store, substring_dedup
 from telemetra.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, _key string, row string"
@@ -110,6 +110,18 @@ def test_trees_keep_similar_pairs_down_to_their_last_level(spark, monkeypatch):
     assert pairs - joined <= pairs * 1e-4
 
 
+def test_large_nodes_go_through_all_levels_at_once(spark, monkeypatch):
+    """However many levels there are, texts that stay together take three passes of three tables."""
+    tables = []
+    monkeypatch.setattr(near_dedup, "NODE_TEXTS", 1)
+    monkeypatch.setattr(near_dedup, "written", lambda df: tables.append(df.columns) or store.written(df))
+    minima = near_dedup.minhashes(np.arange(1, 50, dtype=np.uint64) << np.uint64(32)).astype("<u4").tobytes()
+    texts = spark.createDataFrame([(i, minima, minima[:64]) for i in range(5)], "doc_id long, minwise binary, sketch binary")
+    links = near_dedup.candidate_links(texts).collect()
+    assert {r["a"] for r in links} == set(range(5)) and {r["b"] for r in links} == {0}
+    assert len(tables) == 9
+
+
 def test_near_duplicates_of_rows_without_id(spark):
     found = near_dedup.near_duplicates(frame(spark, [(None, "a b c d e f"), (4, "a b c d e f")])).collect()
     assert sorted((r["doc_id"] or 0, r["component_id"], r["kept"]) for r in found) == [(0, None, True), (4, 4, True)]
@@ -121,7 +133,10 @@ def test_near_duplicates_of_rows_that_share_an_id(spark):
     assert sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found) == [(2, 2, 2), (4, 2, 2), (4, 2, 2), (7, 2, 7), (9, 0, 9), (9, 2, 2)]
 
 
-def test_components_of_a_long_path(spark):
+@pytest.mark.parametrize("chunk", [components.CHUNK_LINKS, 4])
+def test_components_of_a_long_path(spark, monkeypatch, chunk):
+    """Also with more links than one task takes."""
+    monkeypatch.setattr(components, "CHUNK_LINKS", chunk)
     links = [(i, i + 1) for i in range(100, 160)] + [(7, 3), (3, 7), (5, 5), (9, 7)]
     random.Random(3).shuffle(links)
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
