@@ -19,7 +19,6 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 
 from telemetra.llm.store import written
 from telemetra.llm.text import slices
-from telemetra.llm.word_memory import WordMemory
+from telemetra.llm.word_memory import WordMemory, shared
 
 #: Tokens in a sequence.
 SEQUENCE = 4096
@@ -88,12 +87,6 @@ class WordTokens:
         return [b"".join(map(known.__getitem__, w)) for w in words]
 
 
-@lru_cache(maxsize=1)
-def word_tokens(path: str) -> WordTokens:
-    """One memory of words for all tasks that a Python worker runs."""
-    return WordTokens(path)
-
-
 def tokenised_pieces(
     docs: DataFrame, tokenizer_path: str | None = None, sequence: int = SEQUENCE, digest_only: bool = False
 ) -> DataFrame:
@@ -111,18 +104,18 @@ def tokenised_pieces(
     names = [x.split()[0] for x in schema.split(", ")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_tokens(path)
         types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-        for batch in batches:
-            for part, texts in slices(batch):
-                rows = []
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), words.encode(texts)):
-                    ids += end
-                    for at in range(0, len(ids), width):
-                        piece = ids[at : at + width]
-                        rows.append((doc_id, at // width, at // 4, len(piece) // 4, zlib.crc32(piece), piece))
-                columns = list(zip(*rows))[: len(names)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+        with shared(WordTokens, path) as words:
+            for batch in batches:
+                for part, texts in slices(batch):
+                    rows = []
+                    for doc_id, ids in zip(part.column("doc_id").to_pylist(), words.encode(texts)):
+                        ids += end
+                        for at in range(0, len(ids), width):
+                            piece = ids[at : at + width]
+                            rows.append((doc_id, at // width, at // 4, len(piece) // 4, zlib.crc32(piece), piece))
+                    columns = list(zip(*rows))[: len(names)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, schema)
 

@@ -19,7 +19,6 @@ import heapq
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.llm.text import slices
-from telemetra.llm.word_memory import WordMemory
+from telemetra.llm.word_memory import WordMemory, shared
 
 #: What stands for a space in pieces.
 SPACE = "▁"
@@ -197,12 +196,6 @@ class PieceModel:
         return self.decode_decimal(",".join(map(str, ids)))
 
 
-@lru_cache(maxsize=1)
-def piece_model(path: str) -> PieceModel:
-    """One model, with one memory of words, for all tasks that a Python worker runs."""
-    return PieceModel(path)
-
-
 def model_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -217,11 +210,11 @@ def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     file = model_path(path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = piece_model(file)
-        for batch in batches:
-            for part, texts in slices(batch):
-                ids = [np.array(x.split(","), np.int32) if x else np.zeros(0, np.int32) for x in model.encode_decimal(texts)]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"])
+        with shared(PieceModel, file) as model:
+            for batch in batches:
+                for part, texts in slices(batch):
+                    ids = [np.array(x.split(","), np.int32) if x else np.zeros(0, np.int32) for x in model.encode_decimal(texts)]
+                    yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
@@ -234,10 +227,10 @@ def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
     file = model_path(path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = piece_model(file)
-        for batch in batches:
-            texts = [model.decode(ids or []) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
+        with shared(PieceModel, file) as model:
+            for batch in batches:
+                texts = [model.decode(ids or []) for ids in batch.column("ids").to_pylist()]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
 
     return encoded.select(F.col("doc_id").cast("long").alias("doc_id"), "ids").mapInArrow(decode, "doc_id long, text string")
 
@@ -252,16 +245,16 @@ def piece_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = piece_model(file)
-        sha256 = lambda text: hashlib.sha256(text.encode()).hexdigest()
-        for batch in batches:
-            for part, texts in slices(batch):
-                ids = model.encode_decimal(texts)
-                columns = [
-                    pa.array([x.count(",") + 1 if x else 0 for x in ids], pa.int64()),
-                    pa.array([sha256(x) for x in ids], pa.string()),
-                    pa.array([sha256(model.decode_decimal(x)) for x in ids], pa.string()),
-                ]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        with shared(PieceModel, file) as model:
+            sha256 = lambda text: hashlib.sha256(text.encode()).hexdigest()
+            for batch in batches:
+                for part, texts in slices(batch):
+                    ids = model.encode_decimal(texts)
+                    columns = [
+                        pa.array([x.count(",") + 1 if x else 0 for x in ids], pa.int64()),
+                        pa.array([sha256(x) for x in ids], pa.string()),
+                        pa.array([sha256(model.decode_decimal(x)) for x in ids], pa.string()),
+                    ]
+                    yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(digest, schema)

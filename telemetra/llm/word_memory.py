@@ -1,8 +1,48 @@
-"""What a task has worked out for the words of its texts."""
+"""What tasks have worked out for the words of their texts."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import gc
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from threading import Timer
+
+import pyarrow as pa
+
+#: Seconds without use after which a Python worker gives up what its tasks share.
+IDLE_SECONDS = 5.0
+
+_shared: dict[tuple[Callable, str], object] = {}
+_timers: list[Timer] = []
+
+
+def _forget() -> None:
+    """Give up what is shared, and return its memory to the system."""
+    _shared.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
+@contextmanager
+def shared[T](make: Callable[[str], T], path: str) -> Iterator[T]:
+    """``make(path)``, once for all tasks that a Python worker runs one after another.
+
+    Spark keeps its workers for later jobs, which need the memory themselves. So what no
+    task has used for ``IDLE_SECONDS`` is given up.
+    """
+    while _timers:
+        _timers.pop().cancel()
+    # A task takes it out while it runs, so a late timer can't take it away.
+    found = _shared.pop((make, path), None) or make(path)
+    try:
+        yield found
+    finally:
+        _shared.clear()
+        _shared[make, path] = found
+        timer = Timer(IDLE_SECONDS, _forget)
+        timer.daemon = True
+        _timers.append(timer)
+        timer.start()
 
 
 class WordMemory:

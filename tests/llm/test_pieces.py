@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
+import weakref
 
 import pytest
 import sentencepiece
 
-from telemetra.llm import pieces
+from telemetra.llm import pieces, word_memory
 from telemetra.llm.word_memory import WordMemory
 
 ODD = [None, "", " ", "   ", "a  b ", "▁x ▁", "\x00a\nb\r\n", "ﬁ é é 日本𠮷", "_a_ x². <s></s><unk>", "the" * 20_000, " " * 3001 + "x"]
@@ -51,3 +53,21 @@ def test_word_memory_keeps_frequent_words():
     for i in range(100):
         assert {"often", f"w{i}"} <= memory.results({"often", f"w{i}"}).keys()
     assert learned.count("often") == 1 and len(memory.young) + len(memory.old) <= 24
+
+
+def test_idle_workers_give_up_what_their_tasks_share(monkeypatch):
+    class Model:
+        def __init__(self, path: str) -> None:
+            self.itself = self  # only the garbage collector can free it
+
+    monkeypatch.setattr(word_memory, "IDLE_SECONDS", 60.0)
+    with word_memory.shared(Model, "x") as model:
+        first = weakref.ref(model)
+    monkeypatch.setattr(word_memory, "IDLE_SECONDS", 0.05)
+    with word_memory.shared(Model, "x") as model:
+        assert model is first()
+    del model
+    end = time.monotonic() + 10
+    while first() is not None and time.monotonic() < end:
+        time.sleep(0.05)
+    assert first() is None
